@@ -161,10 +161,11 @@ def last_position(locations: DataFrame) -> DataFrame:
 def silent_vehicles(locations: DataFrame, gap_ms: int = 900_000) -> DataFrame:
     """Vehicles whose last fix is more than ``gap_ms`` before the fleet's latest fix.
 
-    The fleet maximum is a scalar subquery, so nothing is cross-joined.
+    The fleet maximum is a scalar subquery over the per-vehicle maxima (the
+    same exchange, reused), so nothing is cross-joined or scanned twice.
     """
-    reference_ts = locations.agg(F.max("ts")).scalar()
     last = locations.groupBy("vehicle_id").agg(F.max("ts").alias("last_ts"))
+    reference_ts = last.agg(F.max("last_ts")).scalar()
     return (last.withColumn("silent_ms", reference_ts - F.col("last_ts"))
             .where(F.col("silent_ms") > gap_ms)
             .select("vehicle_id", "last_ts", "silent_ms"))

@@ -83,12 +83,13 @@ def frequent_alert_vehicles_approx(spark: SparkSession, tables_dir: str, share:
     """Heavy hitters: vehicles raising more than ``share`` of all alerts.
 
     Per-vehicle counts combine map-side (a hot vehicle costs one partial
-    counter per task), and the total is a scalar subquery; the counts are
-    exact, which is within any approximation bound.
+    counter per task); the total is a scalar subquery over those counts,
+    whose exchange Spark reuses, so the alerts are computed once. The counts
+    are exact, which is within any approximation bound.
     """
-    a = common.alerts(spark, tables_dir)
-    total = a.agg(F.count(F.lit(1))).scalar()
-    per_vehicle = a.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("approx_alerts"))
+    per_vehicle = (common.alerts(spark, tables_dir).groupBy("vehicle_id")
+                   .agg(F.count(F.lit(1)).alias("approx_alerts")))
+    total = per_vehicle.agg(F.sum("approx_alerts")).scalar()
     return per_vehicle.where(F.col("approx_alerts") > total * F.lit(share))
 
 
