@@ -125,3 +125,47 @@ def with_run_number(df: DataFrame, key: str, order: Sequence[str], starts: Colum
     keyed = joined.select(*df.columns, (F.col("_before") + F.col("_local_runs")).alias(out_col))
     upto = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return keyed.unionByName(_null_key_rows(df, key, order, [F.sum(starts.cast("long")).over(upto).alias(out_col)]))
+
+
+def with_gap_runs(df: DataFrame, key: str, order: Sequence[str], gap: int, out_col: str,
+                  slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+    """Adds ``out_col``: the run number (1, 2, 3 per key in ``order``) where a
+    new run opens at a key's first row and wherever ``order[0]`` exceeds the
+    row before it by more than ``gap`` -- sessionization by a time gap.
+
+    One window pass per (key, slice) yields each row's local gap test and
+    running count; the per-slice summary (first and last time, local count)
+    decides whether each slice's first row opens a run and how many runs came
+    before it. One shuffle of the input, as in :func:`with_previous`.
+    """
+    order = list(order)
+    t, tie = order[0], order[-1]
+    sliced = with_slice(df.where(F.col(key).isNotNull()), t, slice_ms)
+    within = Window.partitionBy(key, SLICE).orderBy(*order)
+    step = F.col(t) - F.lag(t).over(within)
+    local = sliced.select(
+        "*",
+        F.lag(F.col(tie)).over(within).isNull().alias("_is_first"),
+        F.lead(F.col(tie)).over(within).isNull().alias("_is_last"),
+        F.sum(F.coalesce((step > gap).cast("long"), F.lit(0))).over(
+            within.rowsBetween(Window.unboundedPreceding, 0)).alias("_local_runs"),
+        F.first(t).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("_slice_first"),
+    )
+    across = Window.partitionBy(key).orderBy(SLICE)
+    prev_last = F.lag(t).over(across)
+    summary = local.where(F.col("_is_last")).select(
+        key, SLICE, "_local_runs",
+        (prev_last.isNull() | ((F.col("_slice_first") - prev_last) > gap)).cast("long").alias("_first_opens"))
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(
+        key, SLICE, "_first_opens",
+        F.coalesce(F.sum(F.col("_local_runs") + F.col("_first_opens")).over(earlier), F.lit(0)).alias("_before"))
+    joined = local.join(carried, [key, SLICE], "left")
+    keyed = joined.select(*df.columns,
+                          (F.col("_before") + F.col("_first_opens") + F.col("_local_runs")).alias(out_col))
+    plain = Window.partitionBy(key).orderBy(*order)
+    opens = (F.lag(t).over(plain).isNull() | ((F.col(t) - F.lag(t).over(plain)) > gap)).cast("long")
+    null_rows = (df.where(F.col(key).isNull()).withColumn("_opens", opens)
+                 .withColumn(out_col, F.sum("_opens").over(plain.rowsBetween(Window.unboundedPreceding, 0)))
+                 .drop("_opens"))
+    return keyed.unionByName(null_rows)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import haversine_km, usable_position
 from roadpulse.functions.timecols import event_time, whole_seconds
-from roadpulse.operators.ordered import DEFAULT_SLICE_MS, with_previous, with_prior_max, with_run_number
+from roadpulse.operators.ordered import DEFAULT_SLICE_MS, with_gap_runs, with_previous, with_prior_max
 
 SPEED_COLUMNS = ["seq", "vehicle_id", "latitude", "longitude", "prev_latitude", "prev_longitude",
                  "ts", "prev_ts", "speed_kmh"]
@@ -127,9 +127,7 @@ def trips(locations: DataFrame, gap_ms: int = 600_000, slice_ms: int = DEFAULT_S
     long trip of a chatty tracker is combined map-side.
     """
     base = locations.select("seq", "vehicle_id", "ts")
-    paired = with_previous(base, "vehicle_id", ["ts", "seq"], ["ts"], prefix="prev_", slice_ms=slice_ms)
-    opens = F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > gap_ms)
-    numbered = with_run_number(paired, "vehicle_id", ["ts", "seq"], opens, "trip_no", slice_ms=slice_ms)
+    numbered = with_gap_runs(base, "vehicle_id", ["ts", "seq"], gap_ms, "trip_no", slice_ms=slice_ms)
     return (numbered.groupBy("vehicle_id", "trip_no")
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("fixes"))
             .select("vehicle_id", F.col("trip_no").cast("int").alias("trip_no"), "start_ts", "end_ts", "fixes"))

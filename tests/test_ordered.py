@@ -49,3 +49,15 @@ def test_run_number(spark):
     ordered["run"] = (ordered["v"] < 20).astype(int).groupby(ordered["k"], dropna=False).cumsum()
     merged = got.merge(ordered[["seq", "run"]], on="seq", suffixes=("", "_exp"))
     assert len(merged) == len(pdf) and (merged["run"] == merged["run_exp"]).all()
+
+
+def test_gap_runs(spark):
+    from roadpulse.operators.ordered import with_gap_runs
+    pdf, df = sample(spark, seed=11)
+    got = with_gap_runs(df, "k", ["ts", "seq"], 400, "run", slice_ms=2500).toPandas()
+    ordered = pdf.sort_values(["ts", "seq"])
+    step = ordered.groupby("k", dropna=False)["ts"].diff()
+    opens = (step.isna() | (step > 400)).astype(int)
+    ordered["run"] = opens.groupby(ordered["k"], dropna=False).cumsum()
+    merged = got.merge(ordered[["seq", "run"]], on="seq", suffixes=("", "_exp"))
+    assert len(merged) == len(pdf) and (merged["run"] == merged["run_exp"]).all()
