@@ -17,8 +17,22 @@ def whole_seconds(ts: Column) -> Column:
 
 
 def hour_start(ts: Column) -> Column:
-    """Start of the UTC hour containing the instant ``ts`` milliseconds."""
-    return F.date_trunc("hour", F.timestamp_millis(ts))
+    """Start of the UTC hour containing the instant ``ts`` milliseconds.
+
+    Epoch arithmetic, so the result does not depend on the session time zone.
+    """
+    return window_start(ts, 3_600_000)
+
+
+def utc_day(ts: Column) -> Column:
+    """UTC calendar date of the instant ``ts`` milliseconds, in any session time zone."""
+    return F.date_from_unix_date(((ts - F.pmod(ts, F.lit(86_400_000))) / 86_400_000).cast("int"))
+
+
+def instant_hour_start(instant: Column) -> Column:
+    """Start of the UTC hour of a timestamp column, in any session time zone."""
+    micros = F.unix_micros(instant)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
 
 
 def window_start(ts: Column, width_ms: int) -> Column:

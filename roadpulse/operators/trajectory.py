@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import haversine_km, usable_position
-from roadpulse.functions.timecols import event_time, whole_seconds
+from roadpulse.functions.timecols import event_time, utc_day, whole_seconds
 from roadpulse.operators.ordered import DEFAULT_SLICE_MS, with_gap_runs, with_previous, with_prior_max
 
 SPEED_COLUMNS = ["seq", "vehicle_id", "latitude", "longitude", "prev_latitude", "prev_longitude",
@@ -143,7 +143,7 @@ def daily_distance(locations: DataFrame, slice_ms: int = DEFAULT_SLICE_MS) -> Da
     fixes = usable_fixes(locations)
     paired = with_previous(fixes, "vehicle_id", ["ts", "seq"], ["lat", "lon"], prefix="prev_", slice_ms=slice_ms)
     step = F.coalesce(haversine_km(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon")), F.lit(0.0))
-    day = F.to_date(event_time(F.col("ts")))
+    day = utc_day(F.col("ts"))
     return (paired.groupBy("vehicle_id", day.alias("day"))
             .agg(F.sum(step).alias("distance_km"), F.count(F.lit(1)).alias("fixes")))
 
