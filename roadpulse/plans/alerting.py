@@ -67,7 +67,7 @@ def alerts_per_type_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("alerts"), F.countDistinct("vehicle_id").alias("vehicles")))
 
 
-def distinct_alerting_vehicles_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+def distinct_alerting_vehicles_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Alerts and an approximate distinct-vehicle count per alert type and UTC hour.
 
     HyperLogLog++ sketches merge map-side, so the cardinality costs a fixed

@@ -73,3 +73,16 @@ def test_enrich_stream_equals_alert_job(spark, sf001):
 def test_location_index_stream_equals_batch_documents(spark, odd):
     from roadpulse.plans.trajectory import index_documents
     assert_same_rows(streams.location_index_stream(spark, odd).toPandas(), index_documents(spark, odd).toPandas())
+
+
+def test_live_last_position_equals_batch(spark, odd):
+    from roadpulse.plans.trajectory import last_known_position
+    assert_same_rows(streams.last_position_stream(spark, odd).toPandas(), last_known_position(spark, odd).toPandas())
+
+
+def test_distinct_vehicle_estimates_within_ten_percent(spark, sf001):
+    from roadpulse.plans.alerting import alerts_per_type_hourly, distinct_alerting_vehicles_approx
+    exact = {(r.hour_start, r.alert_type): r.vehicles for r in alerts_per_type_hourly(spark, sf001).collect()}
+    for r in distinct_alerting_vehicles_approx(spark, sf001).collect():
+        d = exact[(r.hour_start, r.alert_type)]
+        assert abs(r.approx_vehicles - d) <= 0.1 * d and r.approx_vehicles >= 1
