@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.plates import cyclic_pick, license_plate
 from roadpulse.operators.alerts import DETAIL_COLUMNS
 from roadpulse.operators.enrich import broadcast_if_small
-from roadpulse.operators.ordered import with_previous, with_run_number
+from roadpulse.operators.ordered import with_rank_and_next
 
 # Brands cycled through by the dimension seed, in the fleet's original order.
 DEFAULT_BRANDS = ("Renault", "Mercedes-Benz", "Volvo", "MAN", "Scania")
@@ -85,6 +85,8 @@ def earliest_per_vehicle(updates: DataFrame) -> DataFrame:
 
 # Sort key of the table row, which is in force before any update.
 _BEGINNING = -(2 ** 62)
+# Slice width of the version scan: one day of update time, in microseconds.
+_ONE_DAY_MICROS = 86_400_000_000
 
 
 def versions(dimension: DataFrame, updates: DataFrame) -> DataFrame:
@@ -94,8 +96,8 @@ def versions(dimension: DataFrame, updates: DataFrame) -> DataFrame:
     there is one; then the updates by updated_at (source 'update'). Exact
     repeats count once; of several rows for one instant, the smallest
     (brand, driver, plate), nulls first, stays. valid_to is the next
-    version's valid_from. Numbering and valid_to come from the sliced
-    ordered scans, so a vehicle with very many updates is spread over tasks.
+    version's valid_from. Numbering and valid_to come from one sliced
+    ordered scan, so a vehicle with very many updates is spread over tasks.
     """
     table_rows = dimension.select("vehicle_id", F.lit(None).cast("timestamp").alias("valid_from"),
                                   *DETAIL_COLUMNS, F.lit("table").alias("source"))
@@ -105,12 +107,11 @@ def versions(dimension: DataFrame, updates: DataFrame) -> DataFrame:
                            *[F.col("_d")[c].alias(c) for c in DETAIL_COLUMNS], F.lit("update").alias("source")))
     both = table_rows.unionByName(per_instant)
     start = F.coalesce(F.unix_micros(F.col("valid_from")), F.lit(_BEGINNING))
-    keyed = both.withColumn("_start", start).withColumn("_neg_start", -F.col("_start"))
-    numbered = with_run_number(keyed, "vehicle_id", ["_start"], F.lit(True), "version", slice_ms=86_400_000_000)
-    nexted = with_previous(numbered, "vehicle_id", ["_neg_start"], ["valid_from"], prefix="next_",
-                           slice_ms=86_400_000_000)
-    return nexted.select("vehicle_id", F.col("version").cast("int").alias("version"), "valid_from",
-                         F.col("next_valid_from").alias("valid_to"), *DETAIL_COLUMNS, "source")
+    keyed = both.withColumn("_start", start)
+    ranked = with_rank_and_next(keyed, "vehicle_id", ["_start"], "valid_from", "version", "valid_to",
+                                slice_ms=_ONE_DAY_MICROS)
+    return ranked.select("vehicle_id", F.col("version").cast("int").alias("version"), "valid_from", "valid_to",
+                         *DETAIL_COLUMNS, "source")
 
 
 def enrich_as_of(alerts: DataFrame, version_table: DataFrame, ts_col: str = "ts") -> DataFrame:

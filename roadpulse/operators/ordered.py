@@ -169,3 +169,37 @@ def with_gap_runs(df: DataFrame, key: str, order: Sequence[str], gap: int, out_c
                  .withColumn(out_col, F.sum("_opens").over(plain.rowsBetween(Window.unboundedPreceding, 0)))
                  .drop("_opens"))
     return keyed.unionByName(null_rows)
+
+
+def with_rank_and_next(df: DataFrame, key: str, order: Sequence[str], next_of: str, rank_col: str,
+                       next_col: str, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+    """Adds ``rank_col`` (1, 2, 3 per key in ``order``) and ``next_col`` (the
+    ``next_of`` value of the key's following row, null on its last row) in
+    one sliced pass: ranks continue from the row counts of earlier slices,
+    and a slice's last row takes the next slice's first value.
+    """
+    order = list(order)
+    t, tie = order[0], order[-1]
+    sliced = with_slice(df.where(F.col(key).isNotNull()), t, slice_ms)
+    within = Window.partitionBy(key, SLICE).orderBy(*order)
+    local = sliced.select(
+        "*",
+        F.row_number().over(within).alias("_local_rank"),
+        F.lead(F.col(next_of)).over(within).alias("_local_next"),
+        F.lead(F.col(tie)).over(within).isNull().alias("_is_last"),
+        F.first(F.col(next_of)).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("_slice_first"),
+    )
+    across = Window.partitionBy(key).orderBy(SLICE)
+    carried = local.where(F.col("_is_last")).select(
+        key, SLICE,
+        F.coalesce(F.sum("_local_rank").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+        F.lead("_slice_first").over(across).alias("_next_slice_first"))
+    joined = local.join(carried, [key, SLICE], "left")
+    keyed = joined.select(
+        *df.columns, (F.col("_before") + F.col("_local_rank")).alias(rank_col),
+        F.when(F.col("_is_last"), F.col("_next_slice_first")).otherwise(F.col("_local_next")).alias(next_col))
+    plain = Window.partitionBy(key).orderBy(*order)
+    null_rows = df.where(F.col(key).isNull()).select(
+        *df.columns, F.row_number().over(plain).alias(rank_col), F.lead(F.col(next_of)).over(plain).alias(next_col))
+    return keyed.unionByName(null_rows)

@@ -61,3 +61,16 @@ def test_gap_runs(spark):
     ordered["run"] = opens.groupby(ordered["k"], dropna=False).cumsum()
     merged = got.merge(ordered[["seq", "run"]], on="seq", suffixes=("", "_exp"))
     assert len(merged) == len(pdf) and (merged["run"] == merged["run_exp"]).all()
+
+
+def test_rank_and_next(spark):
+    from roadpulse.operators.ordered import with_rank_and_next
+    pdf, df = sample(spark, seed=13)
+    got = with_rank_and_next(df, "k", ["ts", "seq"], "v", "rank", "next_v", slice_ms=700).toPandas()
+    ordered = pdf.sort_values(["ts", "seq"])
+    ordered["rank"] = ordered.groupby("k", dropna=False).cumcount() + 1
+    ordered["next_v"] = ordered.groupby("k", dropna=False)["v"].shift(-1)
+    merged = got.merge(ordered[["seq", "rank", "next_v"]], on="seq", suffixes=("", "_exp"))
+    assert len(merged) == len(pdf) and (merged["rank"] == merged["rank_exp"]).all()
+    a, e = merged["next_v"].astype("float64"), merged["next_v_exp"].astype("float64")
+    assert ((a == e) | (a.isna() & e.isna())).all()
