@@ -16,7 +16,9 @@ def build_session(master: str | None = None, app_name: str = "roadpulse",
 
     UTC session time (all ``ts`` columns are epoch milliseconds read as UTC
     instants), adaptive execution with partition coalescing and skew-join
-    splitting, Arrow for pandas exchanges, and no web UI.
+    splitting, Arrow for pandas exchanges, streaming state in RocksDB (kept
+    on local disk and in checkpoints rather than on the JVM heap, so keyed
+    state such as seen-record sets can outgrow memory), and no web UI.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "roadpulse",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
