@@ -86,3 +86,25 @@ def test_distinct_vehicle_estimates_within_ten_percent(spark, sf001):
     for r in distinct_alerting_vehicles_approx(spark, sf001).collect():
         d = exact[(r.hour_start, r.alert_type)]
         assert abs(r.approx_vehicles - d) <= 0.1 * d and r.approx_vehicles >= 1
+
+
+def test_lagging_clock_kept_per_key_dropped_by_watermark(spark, tmp_path):
+    t0, hour = 1735722000000, 3_600_000
+    batches = [
+        [(1, 1, (40.0, -3.0), t0), (2, 1, (40.001, -3.0), t0 + 30_000)],
+        [(3, 1, (40.002, -3.0), t0 + 60_000)],
+        [(4, 2, (41.0, -3.0), t0 - hour), (5, 2, (41.001, -3.0), t0 - hour + 30_000)],
+    ]
+    tables = str(tmp_path / "in")
+    for rows in batches:
+        spark.createDataFrame(rows, SCHEMAS["vehicle_location"]).coalesce(1).write.mode("append") \
+            .parquet(f"{tables}/vehicle_location.parquet")
+    kept = {}
+    for policy in ("per_key", "watermark"):
+        out = str(tmp_path / policy)
+        s = speed_stream(stream_table(spark, tables, "vehicle_location", max_files_per_trigger=1), policy)
+        run_available(lambda: s.writeStream.foreachBatch(lambda b, i: write_batch(b, f"{out}/data", i))
+                      .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+        kept[policy] = sorted(r.seq for r in read_batches(spark, f"{out}/data", s.schema).collect())
+    assert kept["per_key"] == [1, 2, 3, 4, 5]
+    assert kept["watermark"] == [1, 2, 3]
