@@ -229,3 +229,19 @@ def sensor_window_stats(spark: SparkSession, tables_dir: str, width_ms: int = 60
                  F.max("engine_temperature").alias("max_temperature"),
                  F.avg("average_rpm").alias("avg_rpm"),
                  F.max("average_rpm").alias("max_rpm")))
+
+
+def alert_storms(spark: SparkSession, tables_dir: str, min_alerts: int = 10, width_ms: int = 600_000) -> DataFrame:
+    """Vehicles raising more than ``min_alerts`` alerts within one ten-minute
+    window, so notifications can be grouped instead of sent one by one.
+
+    Windows are fixed ``width_ms`` ranges of device time since the epoch.
+    Columns: vehicle_id, window_start, alerts, alert_types (distinct types
+    in the window), first_ts, last_ts. A count per (vehicle, window), so it
+    aggregates partially however chatty the vehicle.
+    """
+    a = common.alerts(spark, tables_dir)
+    return (a.groupBy("vehicle_id", window_start(F.col("ts"), width_ms).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("alerts"), F.countDistinct("alert_type").alias("alert_types"),
+                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+            .where(F.col("alerts") > min_alerts))

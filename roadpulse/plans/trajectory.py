@@ -10,6 +10,7 @@ from roadpulse.functions.timecols import event_time
 from roadpulse.operators import trajectory as traj
 from roadpulse.operators.alerts import SPEEDING
 from roadpulse.operators.enrich import enrich
+from roadpulse.operators.ordered import with_run_number
 from roadpulse.plans.common import dimension, locations, speeds
 from roadpulse.session import run_folder
 
@@ -154,3 +155,24 @@ def location_documents(locs: DataFrame) -> DataFrame:
 def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location records typed as search documents."""
     return location_documents(locations(spark, tables_dir))
+
+
+def vehicle_idle_periods(spark: SparkSession, tables_dir: str, idle_kmh: float = 5.0) -> DataFrame:
+    """Periods where a reporting vehicle stands still, for fleet utilisation.
+
+    An idle fix is a timed fix (not a vehicle's first, speed not null) slower
+    than ``idle_kmh``. A period is a maximal run of consecutive idle fixes in
+    (ts, seq) order; any other fix ends it. Each fix counts the non-idle
+    fixes up to it, a number shared by exactly one run, so one sliced scan and
+    a partial aggregate find every period. Columns: vehicle_id, start_seq,
+    start_ts, end_ts, fixes, idle_ms (end_ts - start_ts).
+    """
+    s = speeds(spark, tables_dir).select("seq", "vehicle_id", "ts", "prev_ts", "speed_kmh")
+    idle = F.coalesce(F.col("prev_ts").isNotNull() & (F.col("speed_kmh") < idle_kmh), F.lit(False))
+    numbered = with_run_number(s.withColumn("_idle", idle), "vehicle_id", ["ts", "seq"], ~F.col("_idle"),
+                               "_moving_before")
+    return (numbered.where(F.col("_idle")).groupBy("vehicle_id", "_moving_before")
+            .agg(F.min_by(F.struct("seq", "ts"), F.struct("ts", "seq")).alias("_start"),
+                 F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("fixes"))
+            .select("vehicle_id", F.col("_start.seq").alias("start_seq"), F.col("_start.ts").alias("start_ts"),
+                    "end_ts", "fixes", (F.col("end_ts") - F.col("_start.ts")).alias("idle_ms")))
