@@ -17,23 +17,27 @@ class Rule:
     """Raise ``alert_type`` when ``column`` is strictly above ``threshold``.
 
     The alert value is the reading truncated toward zero to an int. A null
-    or NaN reading raises nothing.
+    reading raises nothing; for a floating-point column (``floating``) NaN,
+    which Spark orders above every number, raises nothing either. Integer
+    rules stay plain comparisons, so they reach the Parquet scan.
     """
 
     alert_type: str
     column: str
     threshold: float
+    floating: bool = False
 
     def fires(self) -> Column:
         value = F.col(self.column)
-        return (value > F.lit(self.threshold)) & ~F.isnan(value.cast("double"))
+        above = value > F.lit(self.threshold)
+        return above & ~F.isnan(value) if self.floating else above
 
     def value(self) -> Column:
         return F.col(self.column).try_cast("int")
 
 
 # The fleet's alert thresholds: speed in km/h, engine temperature, average RPM.
-SPEEDING = Rule("EXCESSIVE_SPEED", "speed_kmh", 120)
+SPEEDING = Rule("EXCESSIVE_SPEED", "speed_kmh", 120, floating=True)
 OVERHEAT = Rule("ENGINE_OVERHEAT", "engine_temperature", 210)
 HIGH_RPM = Rule("EXCESSIVE_RPM", "average_rpm", 7500)
 SENSOR_RULES = (OVERHEAT, HIGH_RPM)
@@ -43,18 +47,23 @@ def detect(df: DataFrame, rules: Sequence[Rule], seq_col: str = "seq") -> DataFr
     """Apply several rules in one pass over ``df``.
 
     Each row yields one alert per firing rule (zero, one or more), with the
-    row's vehicle_id and ts and its ``seq`` as source_seq. The rules become
-    an array of optional structs that is filtered and exploded, so the input
-    is scanned once however many rules there are.
+    row's vehicle_id and ts and its ``seq`` as source_seq. Rows firing no
+    rule are dropped first by a disjunction of the rules, which reaches the
+    Parquet scan; the rest explode an array of optional alerts, one slot per
+    rule. The input is scanned once however many rules there are, and no
+    lambda functions are involved.
     """
-    candidates = F.array(*[
+    any_fires = None
+    for rule in rules:
+        any_fires = rule.fires() if any_fires is None else any_fires | rule.fires()
+    slots = F.array(*[
         F.when(rule.fires(), F.struct(F.lit(rule.alert_type).alias("alert_type"),
                                       rule.value().alias("alert_value")))
         for rule in rules
     ])
-    fired = F.filter(candidates, lambda a: a.isNotNull())
-    return (df.where(F.exists(candidates, lambda a: a.isNotNull()))
-            .select("vehicle_id", "ts", F.col(seq_col).alias("source_seq"), F.explode(fired).alias("_a"))
+    return (df.where(any_fires)
+            .select("vehicle_id", "ts", F.col(seq_col).alias("source_seq"), F.explode(slots).alias("_a"))
+            .where(F.col("_a").isNotNull())
             .select("vehicle_id", F.col("_a.alert_type").alias("alert_type"),
                     F.col("_a.alert_value").alias("alert_value"), "ts", "source_seq"))
 

@@ -71,11 +71,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/roadpulse/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local checks of existence."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop file system."""
     jvm = spark._jvm
@@ -92,4 +87,4 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-__all__ = ["build_session", "checkpoint_root", "run_folder", "path_exists", "is_directory", "local_path"]
+__all__ = ["build_session", "checkpoint_root", "run_folder", "path_exists", "is_directory"]

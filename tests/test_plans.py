@@ -51,3 +51,9 @@ def test_columns_are_pruned_at_the_scan(spark, sf001):
 
 def test_dimension_join_is_broadcast(spark, sf001, static_plans):
     assert "BroadcastHashJoin" in plan(alerting.alerts_enriched(spark, sf001))
+
+
+def test_sensor_rules_filter_at_the_scan(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    p = plan(alerting.sensor_alerts(spark, sf001))
+    assert re.search(r"PushedFilters: \[[^\]]*Or\(", p)
