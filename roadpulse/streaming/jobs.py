@@ -9,10 +9,24 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators.alerts import ALERT_COLUMNS, DETAIL_COLUMNS, sensor_alerts, speed_alerts
 from roadpulse.operators.enrich import enrich
+from roadpulse.sources.kafka import write_records
+from roadpulse.sources.topics import ALERT_FIELDS, ENRICHED_ALERT_FIELDS, encode_alert_records
 from roadpulse.streaming.sinks import run_available, write_batch
 from roadpulse.streaming.speed import speed_stream
 
 
+@dataclass(frozen=True)
+class KafkaTarget:
+    """Broker and client settings for publishing the keyed alert topics."""
+
+    servers: str
+    options: dict | None = None
+    alert_topic: str = "vehicle-alerts"
+    enriched_topic: str = "vehicle-alerts-enriched"
+    alert_schema_id: int = 1
+    enriched_schema_id: int = 2
+
+
 @dataclass(frozen=True)
 class AlertJobPaths:
     """Where one deployment of the alert job keeps its checkpoint and logs."""
@@ -37,7 +51,8 @@ def keyed(df: DataFrame) -> DataFrame:
 
 
 def start_fleet_alert_job(spark: SparkSession, locations: DataFrame, sensors: DataFrame, dimension: DataFrame,
-                          paths: AlertJobPaths, policy: str = "per_key", available_now: bool = True):
+                          paths: AlertJobPaths, policy: str = "per_key", available_now: bool = True,
+                          kafka: KafkaTarget | None = None):
     """Start the fleet alert job as one streaming query.
 
     Speeds keep the last accepted fix per vehicle as checkpointed state;
@@ -45,7 +60,9 @@ def start_fleet_alert_job(spark: SparkSession, locations: DataFrame, sensors: Da
     snapshot read at start (a stream-static join, no state). Each
     micro-batch is written twice from one cached result: the alert log and
     the enriched alert log, both keyed by vehicle_id, each batch to its own
-    folder so a retried batch replaces itself.
+    folder so a retried batch replaces itself. With ``kafka`` set, the same
+    batch is also published to the keyed alert topics as JSON keys and
+    framed Avro values (at least once, as Kafka producers are).
     """
     enriched = enrich(alert_stream(locations, sensors, policy), dimension)
 
@@ -54,6 +71,8 @@ def start_fleet_alert_job(spark: SparkSession, locations: DataFrame, sensors: Da
         try:
             write_batch(keyed(batch.select(*ALERT_COLUMNS)), paths.alert_log, batch_id)
             write_batch(keyed(batch.select(*ALERT_COLUMNS, *DETAIL_COLUMNS)), paths.enriched_log, batch_id)
+            if kafka is not None:
+                publish_alerts(batch, kafka)
         finally:
             batch.unpersist()
 
@@ -63,6 +82,15 @@ def start_fleet_alert_job(spark: SparkSession, locations: DataFrame, sensors: Da
     return writer.start()
 
 
+def publish_alerts(enriched_batch: DataFrame, kafka: KafkaTarget) -> None:
+    """Publish one batch of enriched alerts to both keyed alert topics."""
+    plain = encode_alert_records(enriched_batch, kafka.alert_topic, kafka.alert_schema_id, ALERT_FIELDS)
+    full = encode_alert_records(enriched_batch, kafka.enriched_topic, kafka.enriched_schema_id,
+                                ENRICHED_ALERT_FIELDS)
+    write_records(plain, kafka.servers, kafka.alert_topic, kafka.options)
+    write_records(full, kafka.servers, kafka.enriched_topic, kafka.options)
+
+
 def run_fleet_alert_job(spark: SparkSession, locations: DataFrame, sensors: DataFrame, dimension: DataFrame,
                         paths: AlertJobPaths, policy: str = "per_key") -> None:
     """Run the fleet alert job over everything available now, then stop."""
