@@ -6,7 +6,8 @@ slices, the window runs per (key, slice), and the little that crosses a slice
 border -- the last row, a running maximum, a count -- is carried over from a
 per-slice summary. The summary has one row per (key, slice), and its own
 window runs over slices, not rows. Results do not depend on the slice width;
-only task sizes do.
+only task sizes do. Rows without a key form one more group, sliced the same
+way.
 """
 
 from __future__ import annotations
@@ -40,10 +41,25 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], carry: Sequence
     the previous slice's last row from a window over slices and are joined
     back on (key, slice), so only that small side moves again.
     """
-    order = list(order)
-    carry = list(carry)
+    return _per_key(df, key, lambda part, k: _previous(part, k, list(order), list(carry), prefix, slice_ms))
+
+
+def _per_key(df: DataFrame, key: str, scan) -> DataFrame:
+    """Run ``scan(rows, key)`` on the keyed rows and, separately, on the rows
+    whose key is null under a constant stand-in key, so those form one group
+    that is sliced like any other. The null filter reaches the Parquet
+    reader, whose statistics skip row groups without null keys, and the
+    keyed branch keeps its shuffle to itself."""
+    keyed = scan(df.where(F.col(key).isNotNull()), key)
+    stand_in = "_null_key"
+    nulls = scan(df.where(F.col(key).isNull()).withColumn(stand_in, F.lit(0)), stand_in).drop(stand_in)
+    return keyed.unionByName(nulls)
+
+
+def _previous(df: DataFrame, key: str, order: list[str], carry: list[str], prefix: str,
+              slice_ms: int) -> DataFrame:
     tie = order[-1]
-    sliced = with_slice(df.where(F.col(key).isNotNull()), order[0], slice_ms)
+    sliced = with_slice(df, order[0], slice_ms)
     within = Window.partitionBy(key, SLICE).orderBy(*order)
     lagged = sliced.select(
         "*",
@@ -55,20 +71,11 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], carry: Sequence
     boundary = (lagged.where(F.col("_is_last"))
                 .select(key, SLICE, F.lag(F.struct(*[F.col(c).alias(c) for c in carry])).over(across).alias("_carry")))
     joined = lagged.join(boundary, [key, SLICE], "left")
-    keyed = joined.select(
+    return joined.select(
         *df.columns,
         *[F.when(F.col("_is_first"), F.col("_carry")[c]).otherwise(F.col(prefix + c)).alias(prefix + c)
           for c in carry],
     )
-    return keyed.unionByName(_null_key_rows(df, key, order, [
-        F.lag(c).over(Window.partitionBy(key).orderBy(*order)).alias(prefix + c) for c in carry]))
-
-
-def _null_key_rows(df: DataFrame, key: str, order: Sequence[str], extra: Sequence[Column]) -> DataFrame:
-    """Rows without a key form one group of their own. The filter reaches the
-    Parquet reader, whose statistics skip row groups that have no null key,
-    and the keyed branches stay free of it so their shuffle is shared."""
-    return df.where(F.col(key).isNull()).select(*df.columns, *extra)
 
 
 def with_prior_max(df: DataFrame, key: str, order_col: str, value_col: str, out_col: str,
@@ -81,7 +88,12 @@ def with_prior_max(df: DataFrame, key: str, order_col: str, value_col: str, out_
     ``slice_width`` rows. Per-slice maxima are carried forward with a running
     maximum over earlier slices.
     """
-    sliced = with_slice(df.where(F.col(key).isNotNull()), order_col, slice_width)
+    return _per_key(df, key, lambda part, k: _prior_max(part, k, order_col, value_col, out_col, slice_width))
+
+
+def _prior_max(df: DataFrame, key: str, order_col: str, value_col: str, out_col: str,
+               slice_width: int) -> DataFrame:
+    sliced = with_slice(df, order_col, slice_width)
     ordered = Window.partitionBy(key, SLICE).orderBy(order_col)
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
@@ -95,9 +107,7 @@ def with_prior_max(df: DataFrame, key: str, order_col: str, value_col: str, out_
     carried = (local.where(F.col("_is_last"))
                .select(key, SLICE, F.max("_upto_max").over(earlier).alias("_carry_max")))
     joined = local.join(carried, [key, SLICE], "left")
-    keyed = joined.select(*df.columns, F.greatest(F.col("_local_max"), F.col("_carry_max")).alias(out_col))
-    prior = Window.partitionBy(key).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    return keyed.unionByName(_null_key_rows(df, key, [order_col], [F.max(value_col).over(prior).alias(out_col)]))
+    return joined.select(*df.columns, F.greatest(F.col("_local_max"), F.col("_carry_max")).alias(out_col))
 
 
 def with_run_number(df: DataFrame, key: str, order: Sequence[str], starts: Column, out_col: str,
@@ -110,8 +120,12 @@ def with_run_number(df: DataFrame, key: str, order: Sequence[str], starts: Colum
     from the slice totals (the running sum on each slice's last row) summed
     over slices.
     """
-    order = list(order)
-    sliced = with_slice(df.where(F.col(key).isNotNull()), order[0], slice_ms).withColumn("_start", starts.cast("long"))
+    return _per_key(df, key, lambda part, k: _run_number(part, k, list(order), starts, out_col, slice_ms))
+
+
+def _run_number(df: DataFrame, key: str, order: list[str], starts: Column, out_col: str,
+                slice_ms: int) -> DataFrame:
+    sliced = with_slice(df, order[0], slice_ms).withColumn("_start", starts.cast("long"))
     ordered = Window.partitionBy(key, SLICE).orderBy(*order)
     local = sliced.select(
         "*",
@@ -122,9 +136,7 @@ def with_run_number(df: DataFrame, key: str, order: Sequence[str], starts: Colum
     carried = (local.where(F.col("_is_last"))
                .select(key, SLICE, F.coalesce(F.sum("_local_runs").over(earlier), F.lit(0)).alias("_before")))
     joined = local.join(carried, [key, SLICE], "left")
-    keyed = joined.select(*df.columns, (F.col("_before") + F.col("_local_runs")).alias(out_col))
-    upto = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return keyed.unionByName(_null_key_rows(df, key, order, [F.sum(starts.cast("long")).over(upto).alias(out_col)]))
+    return joined.select(*df.columns, (F.col("_before") + F.col("_local_runs")).alias(out_col))
 
 
 def with_gap_runs(df: DataFrame, key: str, order: Sequence[str], gap: int, out_col: str,
@@ -138,9 +150,12 @@ def with_gap_runs(df: DataFrame, key: str, order: Sequence[str], gap: int, out_c
     decides whether each slice's first row opens a run and how many runs came
     before it. One shuffle of the input, as in :func:`with_previous`.
     """
-    order = list(order)
+    return _per_key(df, key, lambda part, k: _gap_runs(part, k, list(order), gap, out_col, slice_ms))
+
+
+def _gap_runs(df: DataFrame, key: str, order: list[str], gap: int, out_col: str, slice_ms: int) -> DataFrame:
     t, tie = order[0], order[-1]
-    sliced = with_slice(df.where(F.col(key).isNotNull()), t, slice_ms)
+    sliced = with_slice(df, t, slice_ms)
     within = Window.partitionBy(key, SLICE).orderBy(*order)
     step = F.col(t) - F.lag(t).over(within)
     local = sliced.select(
@@ -161,14 +176,8 @@ def with_gap_runs(df: DataFrame, key: str, order: Sequence[str], gap: int, out_c
         key, SLICE, "_first_opens",
         F.coalesce(F.sum(F.col("_local_runs") + F.col("_first_opens")).over(earlier), F.lit(0)).alias("_before"))
     joined = local.join(carried, [key, SLICE], "left")
-    keyed = joined.select(*df.columns,
-                          (F.col("_before") + F.col("_first_opens") + F.col("_local_runs")).alias(out_col))
-    plain = Window.partitionBy(key).orderBy(*order)
-    opens = (F.lag(t).over(plain).isNull() | ((F.col(t) - F.lag(t).over(plain)) > gap)).cast("long")
-    null_rows = (df.where(F.col(key).isNull()).withColumn("_opens", opens)
-                 .withColumn(out_col, F.sum("_opens").over(plain.rowsBetween(Window.unboundedPreceding, 0)))
-                 .drop("_opens"))
-    return keyed.unionByName(null_rows)
+    return joined.select(*df.columns,
+                         (F.col("_before") + F.col("_first_opens") + F.col("_local_runs")).alias(out_col))
 
 
 def with_rank_and_next(df: DataFrame, key: str, order: Sequence[str], next_of: str, rank_col: str,
@@ -178,9 +187,14 @@ def with_rank_and_next(df: DataFrame, key: str, order: Sequence[str], next_of: s
     one sliced pass: ranks continue from the row counts of earlier slices,
     and a slice's last row takes the next slice's first value.
     """
-    order = list(order)
+    return _per_key(df, key, lambda part, k: _rank_and_next(part, k, list(order), next_of, rank_col, next_col,
+                                                            slice_ms))
+
+
+def _rank_and_next(df: DataFrame, key: str, order: list[str], next_of: str, rank_col: str, next_col: str,
+                   slice_ms: int) -> DataFrame:
     t, tie = order[0], order[-1]
-    sliced = with_slice(df.where(F.col(key).isNotNull()), t, slice_ms)
+    sliced = with_slice(df, t, slice_ms)
     within = Window.partitionBy(key, SLICE).orderBy(*order)
     local = sliced.select(
         "*",
@@ -196,10 +210,6 @@ def with_rank_and_next(df: DataFrame, key: str, order: Sequence[str], next_of: s
                    F.lit(0)).alias("_before"),
         F.lead("_slice_first").over(across).alias("_next_slice_first"))
     joined = local.join(carried, [key, SLICE], "left")
-    keyed = joined.select(
+    return joined.select(
         *df.columns, (F.col("_before") + F.col("_local_rank")).alias(rank_col),
         F.when(F.col("_is_last"), F.col("_next_slice_first")).otherwise(F.col("_local_next")).alias(next_col))
-    plain = Window.partitionBy(key).orderBy(*order)
-    null_rows = df.where(F.col(key).isNull()).select(
-        *df.columns, F.row_number().over(plain).alias(rank_col), F.lead(F.col(next_of)).over(plain).alias(next_col))
-    return keyed.unionByName(null_rows)

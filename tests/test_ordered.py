@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 import pandas as pd
 from pyspark.sql import functions as F
 
 from roadpulse.operators.ordered import with_previous, with_prior_max, with_run_number
 
 
-def sample(spark, n=3000, seed=7):
+def sample(spark, n=3000, seed=7, null_share=0.01):
     rng = np.random.default_rng(seed)
     key = np.where(rng.random(n) < 0.4, 1, rng.integers(2, 30, n))  # one hot key with 40% of the rows
     key = key.astype(object)
-    key[rng.random(n) < 0.01] = None
+    key[rng.random(n) < null_share] = None
     pdf = pd.DataFrame({"seq": np.arange(n, dtype="int64") * 3, "k": key,
                         "ts": rng.integers(0, 50_000, n).astype("int64"), "v": rng.integers(0, 100, n)})
     return pdf, spark.createDataFrame(pdf, "seq long, k long, ts long, v long")
 
 
-def test_previous_row(spark):
-    pdf, df = sample(spark)
+@pytest.mark.parametrize("null_share", [0.01, 0.4])
+def test_previous_row(spark, null_share):
+    pdf, df = sample(spark, null_share=null_share)
     got = with_previous(df, "k", ["ts", "seq"], ["v", "ts"], slice_ms=997).toPandas()
     ordered = pdf.sort_values(["ts", "seq"])
     ordered["prev_v"] = ordered.groupby("k", dropna=False)["v"].shift(1)
