@@ -108,3 +108,25 @@ def test_lagging_clock_kept_per_key_dropped_by_watermark(spark, tmp_path):
         kept[policy] = sorted(r.seq for r in read_batches(spark, f"{out}/data", s.schema).collect())
     assert kept["per_key"] == [1, 2, 3, 4, 5]
     assert kept["watermark"] == [1, 2, 3]
+
+
+def stream_alerts_in_batch(spark, tables):
+    """The alerts the streaming job must produce, computed in batch: speeds over
+    the fixes the stream accepts (newer than every earlier fix of the vehicle)."""
+    from roadpulse.operators.alerts import all_alerts
+    from roadpulse.sources.tables import read_sensors
+    locs = read_locations(spark, tables)
+    accepted = flag_late(locs, delay_ms=0).where(~F.col("late")).select("seq")
+    return all_alerts(vehicle_speed(locs.join(accepted, "seq")), read_sensors(spark, tables))
+
+
+def test_alert_job_equals_batch_composition(spark, odd):
+    from roadpulse.operators.enrich import enrich
+    expected = enrich(stream_alerts_in_batch(spark, odd), spark.read.parquet(f"{odd}/vehicle_description.parquet"))
+    assert_same_rows(streams.fleet_alert_job(spark, odd).toPandas(), expected.toPandas())
+
+
+def test_latest_alert_stream_equals_batch_latest(spark, odd):
+    from roadpulse.operators.alerts import latest_alert
+    expected = latest_alert(stream_alerts_in_batch(spark, odd))
+    assert_same_rows(streams.latest_alert_stream(spark, odd).toPandas(), expected.toPandas())
