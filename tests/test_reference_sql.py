@@ -7,20 +7,21 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from roadpulse.plans import alerting, dimension, logs, routes, topics, trajectory
+from roadpulse.plans import alerting, dimension, logs, operators, routes, topics, trajectory
 from tests.conftest import assert_same_rows
 
 PLANS = Path(trajectory.__file__).resolve().parent
 SQL = sorted(PLANS.glob("*.sql"))
-MODULES = (trajectory, alerting, logs, dimension, routes, topics)
+MODULES = (trajectory, alerting, logs, dimension, routes, topics, operators)
 TABLES = ("vehicle_location", "vehicle_info", "vehicle_description", "description_updates", "topic_records",
           "alert_changelog", "route_files")
 
 
 def job(name):
     for module in MODULES:
-        if hasattr(module, name):
-            return getattr(module, name)
+        fn = getattr(module, name, None)
+        if fn is not None and getattr(fn, "__module__", None) == module.__name__:
+            return fn
     raise LookupError(name)
 
 
