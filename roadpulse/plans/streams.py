@@ -24,7 +24,7 @@ from roadpulse.sources import topics as tp
 from roadpulse.sources.tables import stream_table
 from roadpulse.streaming import changelog as scl
 from roadpulse.streaming.jobs import AlertJobPaths, alert_stream, run_fleet_alert_job
-from roadpulse.streaming.sinks import latest_by_batch, read_batches, run_available, write_batch
+from roadpulse.streaming.sinks import latest_by_batch, read_batches, run_available, snapshot, write_batch
 from roadpulse.streaming.speed import speed_stream as stateful_speeds
 
 ALERT_SCHEMA = T.StructType([
@@ -109,7 +109,7 @@ def enrich_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "enrich_stream")
     alerts = alert_stream(stream_table(spark, tables_dir, "vehicle_location"),
                           stream_table(spark, tables_dir, "vehicle_info"))
-    enriched = enrich(alerts, common.dimension(spark, tables_dir))
+    enriched = enrich(alerts, snapshot(spark, common.dimension(spark, tables_dir), f"{root}/dimension"))
     _run_append(enriched, root)
     return read_batches(spark, f"{root}/data", enriched.schema).select(*ALERT_COLUMNS, *DETAIL_COLUMNS)
 
@@ -132,7 +132,8 @@ def latest_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_alert_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stateless path from engine readings to alert documents: rules, enrichment, typing, append."""
     root = run_folder(spark, "sensor_alert_index")
-    alerts = enrich(sensor_alerts(stream_table(spark, tables_dir, "vehicle_info")), common.dimension(spark, tables_dir))
+    dimension = snapshot(spark, common.dimension(spark, tables_dir), f"{root}/dimension")
+    alerts = enrich(sensor_alerts(stream_table(spark, tables_dir, "vehicle_info")), dimension)
     docs = alerts.select("vehicle_id", "alert_type", "alert_value", event_time(F.col("ts")).alias("ts"), "source_seq",
                          *DETAIL_COLUMNS)
     run_available(lambda: docs.writeStream.format("json").option("path", f"{root}/index")

@@ -11,7 +11,7 @@ from roadpulse.operators.alerts import ALERT_COLUMNS, DETAIL_COLUMNS, sensor_ale
 from roadpulse.operators.enrich import enrich
 from roadpulse.sources.kafka import write_records
 from roadpulse.sources.topics import ALERT_FIELDS, ENRICHED_ALERT_FIELDS, encode_alert_records
-from roadpulse.streaming.sinks import run_available, write_batch
+from roadpulse.streaming.sinks import run_available, snapshot, write_batch
 from roadpulse.streaming.speed import speed_stream
 
 
@@ -34,10 +34,12 @@ class AlertJobPaths:
     checkpoint: str
     alert_log: str
     enriched_log: str
+    dimension_snapshots: str
 
     @classmethod
     def under(cls, root: str) -> AlertJobPaths:
-        return cls(f"{root}/checkpoint", f"{root}/vehicle_alerts", f"{root}/vehicle_alerts_enriched")
+        return cls(f"{root}/checkpoint", f"{root}/vehicle_alerts", f"{root}/vehicle_alerts_enriched",
+                   f"{root}/dimension")
 
 
 def alert_stream(locations: DataFrame, sensors: DataFrame, policy: str = "per_key") -> DataFrame:
@@ -57,14 +59,15 @@ def start_fleet_alert_job(spark: SparkSession, locations: DataFrame, sensors: Da
 
     Speeds keep the last accepted fix per vehicle as checkpointed state;
     sensor rules are stateless; every alert is left-joined to a dimension
-    snapshot read at start (a stream-static join, no state). Each
+    snapshot written when the job starts (a stream-static join, no state). Each
     micro-batch is written twice from one cached result: the alert log and
     the enriched alert log, both keyed by vehicle_id, each batch to its own
     folder so a retried batch replaces itself. With ``kafka`` set, the same
     batch is also published to the keyed alert topics as JSON keys and
     framed Avro values (at least once, as Kafka producers are).
     """
-    enriched = enrich(alert_stream(locations, sensors, policy), dimension)
+    at_start = snapshot(spark, dimension, paths.dimension_snapshots)
+    enriched = enrich(alert_stream(locations, sensors, policy), at_start)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,18 @@ def latest_by_batch(df: DataFrame, key: str | list[str]) -> DataFrame:
     return best.select(*keys, *[F.col("_w")[c].alias(c) for c in rest])
 
 
+def snapshot(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` once to a new folder under ``root`` and read it back.
+
+    A stream-static join re-reads its static side at every micro-batch; a
+    snapshot fixes the table as it was when the stream started, and unlike a
+    cache it survives the loss of an executor.
+    """
+    folder = f"{root}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def run_available(writer_factory: Callable[[], StreamingQuery]) -> None:
     """Start a query built with ``trigger(availableNow=True)`` and wait for it.
 
