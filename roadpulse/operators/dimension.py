@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.plates import cyclic_pick, license_plate
 from roadpulse.operators.alerts import DETAIL_COLUMNS
-from roadpulse.operators.enrich import broadcast_if_small
 from roadpulse.operators.ordered import with_rank_and_next
 
 # Brands cycled through by the dimension seed, in the fleet's original order.
@@ -57,7 +56,7 @@ def insert_absent(existing: DataFrame, candidates: DataFrame, origin: str) -> Da
     win, so loading the same candidates again changes nothing.
     """
     keep = existing.select(*DIMENSION_COLUMNS, F.lit("existing").alias("origin"))
-    ids = broadcast_if_small(existing.select("vehicle_id"))
+    ids = existing.select("vehicle_id")
     new = (candidates.join(ids, "vehicle_id", "left_anti")
            .select(*DIMENSION_COLUMNS, F.lit(origin).alias("origin")))
     return keep.unionByName(new)
@@ -118,13 +117,12 @@ def enrich_as_of(alerts: DataFrame, version_table: DataFrame, ts_col: str = "ts"
     """Left-join each alert to the description version in force at its event time.
 
     An equi-join on vehicle_id with the interval as an extra condition, so
-    each alert matches at most one version. The versions are broadcast when
-    their estimated size allows; otherwise the join is shuffled and adaptive
-    execution splits a skewed vehicle.
+    each alert matches at most one version. Spark broadcasts the versions
+    when their size estimate allows; otherwise the join is shuffled and
+    adaptive execution splits a skewed vehicle.
     """
     t = F.timestamp_millis(F.col(ts_col))
-    v = broadcast_if_small(version_table.select(
-        F.col("vehicle_id").alias("_vid"), "valid_from", "valid_to", *DETAIL_COLUMNS))
+    v = version_table.select(F.col("vehicle_id").alias("_vid"), "valid_from", "valid_to", *DETAIL_COLUMNS)
     cond = ((F.col("vehicle_id") == F.col("_vid"))
             & (F.col("valid_from").isNull() | (F.col("valid_from") <= t))
             & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))

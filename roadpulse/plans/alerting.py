@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.text import match_key
 from roadpulse.functions.timecols import hour_start, window_start
 from roadpulse.operators import alerts as al
-from roadpulse.operators.enrich import broadcast_if_small, enrich
+from roadpulse.operators.enrich import enrich
 from roadpulse.operators.ordered import with_run_number
 from roadpulse.plans import common
 
@@ -106,7 +106,7 @@ def top_speeding_vehicles(spark: SparkSession, tables_dir: str, k: int = 10) ->
     top = per_vehicle.orderBy(F.desc("speeding_alerts"), F.asc("vehicle_id")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("speeding_alerts"), F.asc("vehicle_id"))).cast("int"))
-    dim = broadcast_if_small(common.dimension(spark, tables_dir).select("vehicle_id", "driver_name", "license_plate"))
+    dim = common.dimension(spark, tables_dir).select("vehicle_id", "driver_name", "license_plate")
     return (ranked.join(dim, "vehicle_id", "left")
             .select("rank", "vehicle_id", "speeding_alerts", "max_value", "driver_name", "license_plate"))
 
@@ -124,7 +124,7 @@ def alerts_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     per_vehicle = (common.alerts(spark, tables_dir).groupBy("vehicle_id", "alert_type")
                    .agg(F.count(F.lit(1)).alias("n")))
-    keys = broadcast_if_small(_dimension_keys(spark, tables_dir, "vehicle_brand", "brand_key"))
+    keys = _dimension_keys(spark, tables_dir, "vehicle_brand", "brand_key")
     joined = per_vehicle.join(keys, "vehicle_id", "left")
     return (joined.groupBy("brand_key", "alert_type")
             .agg(F.sum("n").alias("alerts"), F.countDistinct("vehicle_id").alias("vehicles")))
@@ -135,7 +135,7 @@ def alerts_per_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_vehicle = (common.alerts(spark, tables_dir).groupBy("vehicle_id")
                    .agg(F.count(F.lit(1)).alias("n"),
                         F.count(F.when(F.col("alert_type") == al.SPEEDING.alert_type, F.lit(1))).alias("n_speed")))
-    keys = (broadcast_if_small(_dimension_keys(spark, tables_dir, "driver_name", "driver_key"))
+    keys = (_dimension_keys(spark, tables_dir, "driver_name", "driver_key")
             .where(F.col("driver_key").isNotNull() & (F.col("driver_key") != "")))
     joined = per_vehicle.join(keys, "vehicle_id", "inner")
     return (joined.groupBy("driver_key")
@@ -184,7 +184,7 @@ def vehicle_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One overview row per reporting vehicle: fixes, readings, alerts, last activity, registration."""
     activity = _per_vehicle_activity(spark, tables_dir)
     alerts = common.alerts(spark, tables_dir).groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("alerts"))
-    known = broadcast_if_small(common.dimension(spark, tables_dir).select("vehicle_id", F.lit(True).alias("_known")))
+    known = common.dimension(spark, tables_dir).select("vehicle_id", F.lit(True).alias("_known"))
     return (activity.join(alerts, "vehicle_id", "left").join(known, "vehicle_id", "left")
             .select("vehicle_id", "fixes", "readings", F.coalesce("alerts", F.lit(0)).alias("alerts"), "last_ts",
                     F.coalesce("_known", F.lit(False)).alias("registered")))
@@ -193,7 +193,7 @@ def vehicle_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unregistered_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reporting vehicles without a dimension row, whose alerts stay unenriched."""
     activity = _per_vehicle_activity(spark, tables_dir)
-    known = broadcast_if_small(common.dimension(spark, tables_dir).select("vehicle_id"))
+    known = common.dimension(spark, tables_dir).select("vehicle_id")
     return (activity.join(known, "vehicle_id", "left_anti")
             .select("vehicle_id", F.col("fixes").alias("location_rows"), F.col("readings").alias("info_rows"),
                     "first_ts", "last_ts"))

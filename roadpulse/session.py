@@ -16,7 +16,7 @@ def build_session(master: str | None = None, app_name: str = "roadpulse",
 
     UTC session time (all ``ts`` columns are epoch milliseconds read as UTC
     instants), adaptive execution with partition coalescing and skew-join
-    splitting, Arrow for pandas exchanges, streaming state in RocksDB (kept
+    splitting, broadcast joins for sides Spark estimates under 64 MB, Arrow for pandas exchanges, streaming state in RocksDB (kept
     on local disk and in checkpoints rather than on the JVM heap, so keyed
     state such as seen-record sets can outgrow memory), and no web UI.
     """
@@ -28,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "roadpulse",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "64MB",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -71,20 +72,4 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/roadpulse/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any Hadoop file system."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a directory, on any Hadoop file system."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
-__all__ = ["build_session", "checkpoint_root", "run_folder", "path_exists", "is_directory"]
+__all__ = ["build_session", "checkpoint_root", "run_folder"]

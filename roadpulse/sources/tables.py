@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from roadpulse.session import is_directory
 
 POSITION = T.StructType([
     T.StructField("lat", T.DoubleType()),
@@ -107,6 +106,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if is_directory(spark, path):
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    if any(not f.rstrip("/").endswith(f"/{name}.parquet") for f in files):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))

@@ -5,13 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.session import path_exists
-
 BATCH_COLUMN = "batch_id"
 
 
@@ -31,9 +30,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Every batch written under ``root`` (with its batch_id), or an empty frame."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    if not path_exists(spark, root):
+    try:
+        return spark.read.schema(full).parquet(f"{root}/b*")
+    except AnalysisException:
+        # No batch folder yet: the stream has not written anything.
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(f"{root}/b*")
 
 
 def latest_by_batch(df: DataFrame, key: str | list[str]) -> DataFrame:
