@@ -5,6 +5,7 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -55,6 +56,8 @@ def _canon(v):
     if isinstance(v, pd.Timestamp):
         v = v.tz_localize(None) if v.tzinfo else v
         return v.isoformat()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime.combine(v, datetime.time()).isoformat()
     if isinstance(v, float) and v == int(v) and abs(v) < 2 ** 53:
         return int(v)
     if isinstance(v, dict):
