@@ -85,8 +85,8 @@ def with_prior_max(df: DataFrame, key: str, order_col: str, value_col: str, out_
 
     Slices are ranges of ``order_col`` of ``slice_width``; with a unique order
     column such as an arrival offset, no (key, slice) group can exceed
-    ``slice_width`` rows. Per-slice maxima are carried forward with a running
-    maximum over earlier slices.
+    ``slice_width`` rows. Per-slice maxima, a partial aggregate, are carried
+    forward with a running maximum over earlier slices.
     """
     return _per_key(df, key, lambda part, k: _prior_max(part, k, order_col, value_col, out_col, slice_width))
 
@@ -94,18 +94,11 @@ def with_prior_max(df: DataFrame, key: str, order_col: str, value_col: str, out_
 def _prior_max(df: DataFrame, key: str, order_col: str, value_col: str, out_col: str,
                slice_width: int) -> DataFrame:
     sliced = with_slice(df, order_col, slice_width)
-    ordered = Window.partitionBy(key, SLICE).orderBy(order_col)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.select(
-        "*",
-        F.max(value_col).over(before).alias("_local_max"),
-        F.max(value_col).over(upto).alias("_upto_max"),
-        F.lead(F.col(order_col)).over(ordered).isNull().alias("_is_last"),
-    )
+    before = Window.partitionBy(key, SLICE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_local_max", F.max(value_col).over(before))
     earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (local.where(F.col("_is_last"))
-               .select(key, SLICE, F.max("_upto_max").over(earlier).alias("_carry_max")))
+    carried = (sliced.groupBy(key, SLICE).agg(F.max(value_col).alias("_slice_max"))
+               .select(key, SLICE, F.max("_slice_max").over(earlier).alias("_carry_max")))
     joined = local.join(carried, [key, SLICE], "left")
     return joined.select(*df.columns, F.greatest(F.col("_local_max"), F.col("_carry_max")).alias(out_col))
 
@@ -117,8 +110,8 @@ def with_run_number(df: DataFrame, key: str, order: Sequence[str], starts: Colum
     numbered 1, 2, 3 from the rows that open it.
 
     Counts within a slice come from a running sum; counts of earlier slices
-    from the slice totals (the running sum on each slice's last row) summed
-    over slices.
+    from per-slice totals, a partial aggregate that combines map-side and
+    reads only the columns it needs.
     """
     return _per_key(df, key, lambda part, k: _run_number(part, k, list(order), starts, out_col, slice_ms))
 
@@ -126,15 +119,11 @@ def with_run_number(df: DataFrame, key: str, order: Sequence[str], starts: Colum
 def _run_number(df: DataFrame, key: str, order: list[str], starts: Column, out_col: str,
                 slice_ms: int) -> DataFrame:
     sliced = with_slice(df, order[0], slice_ms).withColumn("_start", starts.cast("long"))
-    ordered = Window.partitionBy(key, SLICE).orderBy(*order)
-    local = sliced.select(
-        "*",
-        F.sum("_start").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("_local_runs"),
-        F.lead(F.col(order[-1])).over(ordered).isNull().alias("_is_last"),
-    )
+    upto = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = sliced.withColumn("_local_runs", F.sum("_start").over(upto))
     earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (local.where(F.col("_is_last"))
-               .select(key, SLICE, F.coalesce(F.sum("_local_runs").over(earlier), F.lit(0)).alias("_before")))
+    carried = (sliced.groupBy(key, SLICE).agg(F.sum("_start").alias("_slice_runs"))
+               .select(key, SLICE, F.coalesce(F.sum("_slice_runs").over(earlier), F.lit(0)).alias("_before")))
     joined = local.join(carried, [key, SLICE], "left")
     return joined.select(*df.columns, (F.col("_before") + F.col("_local_runs")).alias(out_col))
 

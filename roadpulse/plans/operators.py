@@ -11,6 +11,7 @@ from roadpulse.functions.plates import license_plate as plate
 from roadpulse.functions.timecols import event_time as to_instant
 from roadpulse.functions.timecols import whole_seconds
 from roadpulse.operators.alerts import HIGH_RPM, OVERHEAT, detect, speed_alerts
+from roadpulse.operators.ordered import with_previous
 from roadpulse.operators.trajectory import flatten_location as flatten
 from roadpulse.operators.trajectory import previous_fix as with_previous_fix
 from roadpulse.plans import common
@@ -41,7 +42,8 @@ def haversine_km(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def elapsed_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole seconds between each fix and the vehicle's previous fix."""
-    p = with_previous_fix(flatten(common.locations(spark, tables_dir)))
+    fixes = common.locations(spark, tables_dir).select("seq", "vehicle_id", "ts")
+    p = with_previous(fixes, "vehicle_id", ["ts", "seq"], ["ts"])
     return p.select("seq", "vehicle_id",
                     (whole_seconds(F.col("ts")) - whole_seconds(F.col("prev_ts"))).alias("elapsed_seconds"))
 
