@@ -11,10 +11,10 @@ from roadpulse.functions.plates import cyclic_pick, license_plate
 from roadpulse.operators.alerts import DETAIL_COLUMNS
 from roadpulse.operators.ordered import with_rank_and_next
 
-# Brands cycled through by the dimension seed, in the fleet's original order.
+# Brands cycled through by the dimension seed, in seeding order.
 DEFAULT_BRANDS = ("Renault", "Mercedes-Benz", "Volvo", "MAN", "Scania")
 
-# Driver names cycled through by the dimension seed, in the fleet's original order.
+# Driver names cycled through by the dimension seed, in seeding order.
 DEFAULT_DRIVERS = (
     "Frieda Baldi", "Cherrita Gallaccio", "Matt Cleugh", "Dulciana Murfill", "Germayne Streetley",
     "Brenna Woolfall", "Gerhardt Tenbrug", "Hayley Tuma", "Winny Cadigan", "Bonnibelle Macek",

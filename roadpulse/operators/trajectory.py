@@ -42,8 +42,8 @@ def speed_kmh(lat, lon, prev_lat, prev_lon, ts, prev_ts, precision: str = "secon
 
     0 on a first fix (no previous ts); null when the elapsed time is zero or
     any coordinate is null; otherwise distance / elapsed seconds * 3600.
-    ``precision`` 'seconds' subtracts whole seconds of each timestamp (as the
-    fleet's SQL does); 'millis' uses the exact millisecond difference.
+    ``precision`` 'seconds' (the default) subtracts the whole seconds of each
+    timestamp; 'millis' uses the exact millisecond difference.
     """
     if precision == "seconds":
         elapsed = (whole_seconds(ts) - whole_seconds(prev_ts)).cast("double")
