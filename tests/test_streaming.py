@@ -130,3 +130,24 @@ def test_latest_alert_stream_equals_batch_latest(spark, odd):
     from roadpulse.operators.alerts import latest_alert
     expected = latest_alert(stream_alerts_in_batch(spark, odd))
     assert_same_rows(streams.latest_alert_stream(spark, odd).toPandas(), expected.toPandas())
+
+
+def test_changelog_stream_over_micro_batches(spark, odd, tmp_path):
+    from roadpulse.streaming import changelog as scl
+    raw = spark.read.parquet(f"{odd}/alert_changelog.parquet")
+    bounds = raw.agg(F.min("offset"), F.max("offset")).first()
+    width = (bounds[1] - bounds[0]) // 3 + 1
+    for k in range(3):
+        lo = bounds[0] + k * width
+        raw.where((F.col("offset") >= lo) & (F.col("offset") < lo + width)).coalesce(1).write.mode("append") \
+            .parquet(str(tmp_path / "in" / "alert_changelog.parquet"))
+    winners = scl.changelog_winners(stream_table(spark, str(tmp_path / "in"), "alert_changelog",
+                                                 max_files_per_trigger=1))
+    out = str(tmp_path / "out")
+    run_available(lambda: winners.writeStream.outputMode("update")
+                  .foreachBatch(lambda b, i: write_batch(b, f"{out}/data", i))
+                  .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    from roadpulse.streaming.sinks import latest_by_batch
+    final = scl.live_rows(latest_by_batch(read_batches(spark, f"{out}/data", winners.schema), "key_id"))
+    assert read_batches(spark, f"{out}/data", winners.schema).select("batch_id").distinct().count() == 3
+    assert_same_rows(final.toPandas(), cl.snapshot(raw).toPandas())
