@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.text import match_key
-from roadpulse.functions.timecols import hour_start, window_start
+from roadpulse.functions.timecols import hour_start, utc_day, window_start
 from roadpulse.operators import alerts as al
 from roadpulse.operators.enrich import enrich
 from roadpulse.operators.ordered import with_run_number
@@ -245,3 +245,25 @@ def alert_storms(spark: SparkSession, tables_dir: str, min_alerts: int = 10, wid
             .agg(F.count(F.lit(1)).alias("alerts"), F.countDistinct("alert_type").alias("alert_types"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
             .where(F.col("alerts") > min_alerts))
+
+
+def driver_speeding_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver scorecard: per normalized driver name and UTC day, the timed fixes,
+    those over the limit, their share, and the vehicles driven.
+
+    Fixes are first counted per (vehicle, day), so the dimension join and the
+    text normalization see one row per vehicle and day. Vehicles without a
+    dimension row or with a blank driver are left out.
+    """
+    s = common.speeds(spark, tables_dir).where(F.col("speed_kmh").isNotNull())
+    per_vehicle_day = (s.groupBy("vehicle_id", utc_day(F.col("ts")).alias("day"))
+                       .agg(F.count(F.lit(1)).alias("timed"),
+                            F.count(F.when(al.SPEEDING.fires(), F.lit(1))).alias("fast")))
+    keys = (_dimension_keys(spark, tables_dir, "driver_name", "driver_key")
+            .where(F.col("driver_key").isNotNull() & (F.col("driver_key") != "")))
+    joined = per_vehicle_day.join(keys, "vehicle_id", "inner")
+    return (joined.groupBy("driver_key", "day")
+            .agg(F.sum("timed").alias("timed_fixes"), F.sum("fast").alias("speeding_fixes"),
+                 F.countDistinct("vehicle_id").alias("vehicles"))
+            .select("driver_key", "day", "timed_fixes", "speeding_fixes",
+                    (F.col("speeding_fixes") / F.col("timed_fixes")).alias("speeding_share"), "vehicles"))
