@@ -6,8 +6,8 @@ slices, the window runs per (key, slice), and the little that crosses a slice
 border -- the last row, a running maximum, a count -- is carried over from a
 per-slice summary. The summary has one row per (key, slice), and its own
 window runs over slices, not rows. Results do not depend on the slice width;
-only task sizes do. Rows without a key form one more group, sliced the same
-way.
+only task sizes do. Keys with very many rows get narrower slices of their
+own, and rows without a key form one more group, sliced the same way.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Default slice width: one hour of device time (ts in epoch milliseconds).
 DEFAULT_SLICE_MS = 3_600_000
+# Keys with more rows than this get a narrower slice width of their own.
+DEFAULT_TARGET_ROWS = 1_000_000
 
 SLICE = "_slice"
 
@@ -29,8 +31,35 @@ def with_slice(df: DataFrame, order_col: str = "ts", width: int = DEFAULT_SLICE_
     return df.withColumn(SLICE, ((c - F.pmod(c, F.lit(width))) / width).cast("long"))
 
 
+def with_key_slice(df: DataFrame, key: str, order_col: str, width: int,
+                   target_rows: int | None = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Adds the slice of each row, with narrower slices for heavy keys.
+
+    Keys with more than ``target_rows`` rows get the width that splits their
+    span of ``order_col`` into about count / ``target_rows`` slices, so a
+    tracker that floods one hour is still spread over tasks. Only such keys
+    are listed, so that table has at most (rows / ``target_rows``) entries --
+    a bound that is broadcast onto the rows without shuffling them. Per-key
+    counts and spans are a partial aggregate over two columns. Rows sharing
+    one value of ``order_col`` always share a slice.
+    """
+    if not target_rows:
+        return with_slice(df, order_col, width)
+    c = F.col(order_col)
+    heavy = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_lo"),
+                                 F.max(order_col).alias("_hi"))
+             .where(F.col("_n") > target_rows)
+             .select(F.col(key).alias("_heavy_key"),
+                     F.greatest(F.lit(1), F.least(F.lit(width), ((F.col("_hi") - F.col("_lo") + 1) * target_rows
+                                                                 / F.col("_n")).cast("long"))).alias("_width")))
+    joined = df.join(F.broadcast(heavy), F.col(key) == F.col("_heavy_key"), "left")
+    w = F.coalesce(F.col("_width"), F.lit(width).cast("long"))
+    return joined.withColumn(SLICE, ((c - F.pmod(c, w)) / w).cast("long")).drop("_heavy_key", "_width")
+
+
 def with_previous(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
-                  prefix: str = "prev_", slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+                  prefix: str = "prev_", slice_ms: int = DEFAULT_SLICE_MS,
+                  target_rows: int | None = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Adds ``prefix + c`` for every ``c`` in ``carry``: the value on the row
     just before, per ``key``, in ``order`` (whose first column is the ``ts``
     used for slicing). The key's first row gets nulls. ``order`` must be a
@@ -41,7 +70,8 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], carry: Sequence
     the previous slice's last row from a window over slices and are joined
     back on (key, slice), so only that small side moves again.
     """
-    return _per_key(df, key, lambda part, k: _previous(part, k, list(order), list(carry), prefix, slice_ms))
+    return _per_key(df, key, lambda part, k: _previous(part, k, list(order), list(carry), prefix, slice_ms,
+                                                       target_rows))
 
 
 def _per_key(df: DataFrame, key: str, scan) -> DataFrame:
@@ -57,9 +87,9 @@ def _per_key(df: DataFrame, key: str, scan) -> DataFrame:
 
 
 def _previous(df: DataFrame, key: str, order: list[str], carry: list[str], prefix: str,
-              slice_ms: int) -> DataFrame:
+              slice_ms: int, target_rows: int | None) -> DataFrame:
     tie = order[-1]
-    sliced = with_slice(df, order[0], slice_ms)
+    sliced = with_key_slice(df, key, order[0], slice_ms, target_rows)
     within = Window.partitionBy(key, SLICE).orderBy(*order)
     lagged = sliced.select(
         "*",
@@ -104,7 +134,7 @@ def _prior_max(df: DataFrame, key: str, order_col: str, value_col: str, out_col:
 
 
 def with_run_number(df: DataFrame, key: str, order: Sequence[str], starts: Column, out_col: str,
-                    slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+                    slice_ms: int = DEFAULT_SLICE_MS, target_rows: int | None = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Adds ``out_col``: how many rows up to and including this one, per
     ``key`` in ``order``, satisfy ``starts`` -- so a run (trip, episode) is
     numbered 1, 2, 3 from the rows that open it.
@@ -113,12 +143,13 @@ def with_run_number(df: DataFrame, key: str, order: Sequence[str], starts: Colum
     from per-slice totals, a partial aggregate that combines map-side and
     reads only the columns it needs.
     """
-    return _per_key(df, key, lambda part, k: _run_number(part, k, list(order), starts, out_col, slice_ms))
+    return _per_key(df, key, lambda part, k: _run_number(part, k, list(order), starts, out_col, slice_ms,
+                                                         target_rows))
 
 
 def _run_number(df: DataFrame, key: str, order: list[str], starts: Column, out_col: str,
-                slice_ms: int) -> DataFrame:
-    sliced = with_slice(df, order[0], slice_ms).withColumn("_start", starts.cast("long"))
+                slice_ms: int, target_rows: int | None) -> DataFrame:
+    sliced = with_key_slice(df, key, order[0], slice_ms, target_rows).withColumn("_start", starts.cast("long"))
     upto = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = sliced.withColumn("_local_runs", F.sum("_start").over(upto))
     earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -129,7 +160,7 @@ def _run_number(df: DataFrame, key: str, order: list[str], starts: Column, out_c
 
 
 def with_gap_runs(df: DataFrame, key: str, order: Sequence[str], gap: int, out_col: str,
-                  slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+                  slice_ms: int = DEFAULT_SLICE_MS, target_rows: int | None = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Adds ``out_col``: the run number (1, 2, 3 per key in ``order``) where a
     new run opens at a key's first row and wherever ``order[0]`` exceeds the
     row before it by more than ``gap`` -- sessionization by a time gap.
@@ -139,12 +170,13 @@ def with_gap_runs(df: DataFrame, key: str, order: Sequence[str], gap: int, out_c
     decides whether each slice's first row opens a run and how many runs came
     before it. One shuffle of the input, as in :func:`with_previous`.
     """
-    return _per_key(df, key, lambda part, k: _gap_runs(part, k, list(order), gap, out_col, slice_ms))
+    return _per_key(df, key, lambda part, k: _gap_runs(part, k, list(order), gap, out_col, slice_ms, target_rows))
 
 
-def _gap_runs(df: DataFrame, key: str, order: list[str], gap: int, out_col: str, slice_ms: int) -> DataFrame:
+def _gap_runs(df: DataFrame, key: str, order: list[str], gap: int, out_col: str, slice_ms: int,
+              target_rows: int | None) -> DataFrame:
     t, tie = order[0], order[-1]
-    sliced = with_slice(df, t, slice_ms)
+    sliced = with_key_slice(df, key, t, slice_ms, target_rows)
     within = Window.partitionBy(key, SLICE).orderBy(*order)
     step = F.col(t) - F.lag(t).over(within)
     local = sliced.select(
@@ -170,20 +202,21 @@ def _gap_runs(df: DataFrame, key: str, order: list[str], gap: int, out_col: str,
 
 
 def with_rank_and_next(df: DataFrame, key: str, order: Sequence[str], next_of: str, rank_col: str,
-                       next_col: str, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+                       next_col: str, slice_ms: int = DEFAULT_SLICE_MS,
+                       target_rows: int | None = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Adds ``rank_col`` (1, 2, 3 per key in ``order``) and ``next_col`` (the
     ``next_of`` value of the key's following row, null on its last row) in
     one sliced pass: ranks continue from the row counts of earlier slices,
     and a slice's last row takes the next slice's first value.
     """
     return _per_key(df, key, lambda part, k: _rank_and_next(part, k, list(order), next_of, rank_col, next_col,
-                                                            slice_ms))
+                                                            slice_ms, target_rows))
 
 
 def _rank_and_next(df: DataFrame, key: str, order: list[str], next_of: str, rank_col: str, next_col: str,
-                   slice_ms: int) -> DataFrame:
+                   slice_ms: int, target_rows: int | None) -> DataFrame:
     t, tie = order[0], order[-1]
-    sliced = with_slice(df, t, slice_ms)
+    sliced = with_key_slice(df, key, t, slice_ms, target_rows)
     within = Window.partitionBy(key, SLICE).orderBy(*order)
     local = sliced.select(
         "*",

@@ -20,10 +20,10 @@ def sample(spark, n=3000, seed=7, null_share=0.01):
     return pdf, spark.createDataFrame(pdf, "seq long, k long, ts long, v long")
 
 
-@pytest.mark.parametrize("null_share", [0.01, 0.4])
-def test_previous_row(spark, null_share):
+@pytest.mark.parametrize("null_share,target_rows", [(0.01, None), (0.4, None), (0.01, 40), (0.4, 25)])
+def test_previous_row(spark, null_share, target_rows):
     pdf, df = sample(spark, null_share=null_share)
-    got = with_previous(df, "k", ["ts", "seq"], ["v", "ts"], slice_ms=997).toPandas()
+    got = with_previous(df, "k", ["ts", "seq"], ["v", "ts"], slice_ms=997, target_rows=target_rows).toPandas()
     ordered = pdf.sort_values(["ts", "seq"])
     ordered["prev_v"] = ordered.groupby("k", dropna=False)["v"].shift(1)
     ordered["prev_ts"] = ordered.groupby("k", dropna=False)["ts"].shift(1)
@@ -46,7 +46,7 @@ def test_prior_max(spark):
 
 def test_run_number(spark):
     pdf, df = sample(spark, seed=5)
-    got = with_run_number(df, "k", ["ts", "seq"], F.col("v") < 20, "run", slice_ms=1500).toPandas()
+    got = with_run_number(df, "k", ["ts", "seq"], F.col("v") < 20, "run", slice_ms=1500, target_rows=30).toPandas()
     ordered = pdf.sort_values(["ts", "seq"])
     ordered["run"] = (ordered["v"] < 20).astype(int).groupby(ordered["k"], dropna=False).cumsum()
     merged = got.merge(ordered[["seq", "run"]], on="seq", suffixes=("", "_exp"))
@@ -56,7 +56,7 @@ def test_run_number(spark):
 def test_gap_runs(spark):
     from roadpulse.operators.ordered import with_gap_runs
     pdf, df = sample(spark, seed=11)
-    got = with_gap_runs(df, "k", ["ts", "seq"], 400, "run", slice_ms=2500).toPandas()
+    got = with_gap_runs(df, "k", ["ts", "seq"], 400, "run", slice_ms=2500, target_rows=30).toPandas()
     ordered = pdf.sort_values(["ts", "seq"])
     step = ordered.groupby("k", dropna=False)["ts"].diff()
     opens = (step.isna() | (step > 400)).astype(int)
@@ -68,7 +68,7 @@ def test_gap_runs(spark):
 def test_rank_and_next(spark):
     from roadpulse.operators.ordered import with_rank_and_next
     pdf, df = sample(spark, seed=13)
-    got = with_rank_and_next(df, "k", ["ts", "seq"], "v", "rank", "next_v", slice_ms=700).toPandas()
+    got = with_rank_and_next(df, "k", ["ts", "seq"], "v", "rank", "next_v", slice_ms=700, target_rows=30).toPandas()
     ordered = pdf.sort_values(["ts", "seq"])
     ordered["rank"] = ordered.groupby("k", dropna=False).cumcount() + 1
     ordered["next_v"] = ordered.groupby("k", dropna=False)["v"].shift(-1)
@@ -76,3 +76,15 @@ def test_rank_and_next(spark):
     assert len(merged) == len(pdf) and (merged["rank"] == merged["rank_exp"]).all()
     a, e = merged["next_v"].astype("float64"), merged["next_v_exp"].astype("float64")
     assert ((a == e) | (a.isna() & e.isna())).all()
+
+
+
+def test_heavy_keys_get_narrower_slices(spark):
+    from roadpulse.operators.ordered import SLICE, with_key_slice
+    _, df = sample(spark, seed=17)
+    sliced = with_key_slice(df.where(F.col("k").isNotNull()), "k", "ts", 1_000_000, target_rows=100)
+    per_slice = sliced.groupBy("k", SLICE).count()
+    hot = per_slice.where(F.col("k") == 1)
+    assert hot.count() > 5
+    assert hot.agg(F.max("count")).first()[0] < 400
+    assert per_slice.where(F.col("k") != 1).groupBy("k").count().agg(F.max("count")).first()[0] == 1
