@@ -68,7 +68,8 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], carry: Sequence
     Plan: one shuffle on (key, slice) feeds one window that yields both the
     lags and a last-row-of-slice marker; the marked rows (one per slice) get
     the previous slice's last row from a window over slices and are joined
-    back on (key, slice), so only that small side moves again.
+    back on (key, slice), so only that small side moves again. Keys with
+    more than ``target_rows`` rows are sliced more finely (:func:`with_key_slice`).
     """
     return _per_key(df, key, lambda part, k: _previous(part, k, list(order), list(carry), prefix, slice_ms,
                                                        target_rows))
