@@ -23,7 +23,7 @@ from roadpulse.session import run_folder
 from roadpulse.sources import topics as tp
 from roadpulse.sources.tables import stream_table
 from roadpulse.streaming import changelog as scl
-from roadpulse.streaming.jobs import AlertJobPaths, alert_stream, run_fleet_alert_job
+from roadpulse.streaming.jobs import AlertJobPaths, alert_stream, hourly_alert_counts, run_fleet_alert_job
 from roadpulse.streaming.sinks import latest_by_batch, read_batches, run_available, snapshot, write_batch
 from roadpulse.streaming.speed import speed_stream as stateful_speeds
 
@@ -170,11 +170,7 @@ def alerts_per_type_hourly_stream(spark: SparkSession, tables_dir: str, delay: s
     paths = _alert_job(spark, tables_dir, "alerts_hourly_stream")
     root = run_folder(spark, "alerts_hourly_state")
     log_schema = T.StructType(ENRICHED_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    alerts = (spark.readStream.schema(log_schema).parquet(f"{paths.enriched_log}/b*")
-              .withColumn("event_time", event_time(F.col("ts"))).withWatermark("event_time", delay))
-    hourly = (alerts.groupBy(F.window("event_time", "1 hour").alias("w"), "alert_type")
-              .agg(F.count(F.lit(1)).alias("alerts"), F.approx_count_distinct("vehicle_id").alias("approx_vehicles"))
-              .select(F.col("w.start").alias("hour_start"), "alert_type", "alerts", "approx_vehicles"))
+    hourly = hourly_alert_counts(spark.readStream.schema(log_schema).parquet(f"{paths.enriched_log}/b*"), delay)
     _run_update(hourly, root)
     return latest_by_batch(read_batches(spark, f"{root}/data", hourly.schema), ["hour_start", "alert_type"])
 

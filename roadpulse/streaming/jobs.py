@@ -98,3 +98,17 @@ def run_fleet_alert_job(spark: SparkSession, locations: DataFrame, sensors: Data
                         paths: AlertJobPaths, policy: str = "per_key") -> None:
     """Run the fleet alert job over everything available now, then stop."""
     run_available(lambda: start_fleet_alert_job(spark, locations, sensors, dimension, paths, policy))
+
+
+def hourly_alert_counts(alerts: DataFrame, delay: str = "5 seconds") -> DataFrame:
+    """Alerts and approximate alerting vehicles per alert type and UTC hour of a
+    stream of alerts, with an event-time watermark of ``delay``.
+
+    Run it in update mode: counts change at each trigger, and once the
+    watermark passes an hour its state is dropped, so alerts arriving later
+    for that hour no longer count.
+    """
+    timed = alerts.withColumn("event_time", F.timestamp_millis(F.col("ts"))).withWatermark("event_time", delay)
+    return (timed.groupBy(F.window("event_time", "1 hour").alias("w"), "alert_type")
+            .agg(F.count(F.lit(1)).alias("alerts"), F.approx_count_distinct("vehicle_id").alias("approx_vehicles"))
+            .select(F.col("w.start").alias("hour_start"), "alert_type", "alerts", "approx_vehicles"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +101,7 @@ def test_lagging_clock_kept_per_key_dropped_by_watermark(spark, tmp_path):
     for rows in batches:
         spark.createDataFrame(rows, SCHEMAS["vehicle_location"]).coalesce(1).write.mode("append") \
             .parquet(f"{tables}/vehicle_location.parquet")
+        time.sleep(1.1)  # file streams take files in modification-time order
     kept = {}
     for policy in ("per_key", "watermark"):
         out = str(tmp_path / policy)
@@ -151,3 +154,29 @@ def test_changelog_stream_over_micro_batches(spark, odd, tmp_path):
     final = scl.live_rows(latest_by_batch(read_batches(spark, f"{out}/data", winners.schema), "key_id"))
     assert read_batches(spark, f"{out}/data", winners.schema).select("batch_id").distinct().count() == 3
     assert_same_rows(final.toPandas(), cl.snapshot(raw).toPandas())
+
+
+def test_hourly_counts_drop_alerts_behind_the_watermark(spark, tmp_path):
+    from roadpulse.streaming.jobs import hourly_alert_counts
+    t0 = 1735722000000
+    schema = "vehicle_id long, alert_type string, alert_value int, ts long, source_seq long"
+    # The late alert arrives two batches after the watermark passed its hour:
+    # Spark drops rows behind the watermark of the batch before last.
+    batches = [[(1, "ENGINE_OVERHEAT", 230, t0 + 60_000, 1)],
+               [(2, "ENGINE_OVERHEAT", 231, t0 + 2 * 3_600_000, 2)],
+               [(5, "ENGINE_OVERHEAT", 234, t0 + 2 * 3_600_000 + 10_000, 5)],
+               [(3, "ENGINE_OVERHEAT", 232, t0 + 120_000, 3), (4, "ENGINE_OVERHEAT", 233, t0 + 2 * 3_600_000 + 1, 4)]]
+    src = str(tmp_path / "alerts")
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        time.sleep(1.1)  # file streams take files in modification-time order
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
+    out = str(tmp_path / "out")
+    counts = hourly_alert_counts(stream, "5 seconds")
+    run_available(lambda: counts.writeStream.outputMode("update")
+                  .foreachBatch(lambda b, i: write_batch(b, f"{out}/data", i))
+                  .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    from roadpulse.streaming.sinks import latest_by_batch
+    final = {r.hour_start.hour if hasattr(r.hour_start, "hour") else r.hour_start: r.alerts for r in
+             latest_by_batch(read_batches(spark, f"{out}/data", counts.schema), ["hour_start", "alert_type"]).collect()}
+    assert sorted(final.values()) == [1, 3]
