@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -50,15 +51,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this setting must name shared storage; it is read, never
     invented. Only a local-mode session without the setting gets a fresh
     private folder, which is then also registered as the session's
-    checkpoint folder.
+    checkpoint folder. Sessions without a SparkContext (Spark Connect) must
+    carry the setting.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    try:
+        context = spark.sparkContext
+    except PySparkNotImplementedError:
+        context = None
+    if not root and context is not None:
+        root = context.getConf().get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running roadpulse jobs")
     root = tempfile.mkdtemp(prefix="roadpulse-")
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     spark.conf.set(CHECKPOINT_CONF, root)
     return root
 
