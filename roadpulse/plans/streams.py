@@ -73,34 +73,41 @@ def scan_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, f"{root}/data", s.schema).drop("batch_id")
 
 
-def _speed_stream(spark: SparkSession, tables_dir: str, policy: str) -> DataFrame:
+def _speed_stream(spark: SparkSession, tables_dir: str, policy: str, max_files_per_trigger: int | None) -> DataFrame:
     root = run_folder(spark, f"speed_stream_{policy}")
-    s = stateful_speeds(stream_table(spark, tables_dir, "vehicle_location"), policy)
+    s = stateful_speeds(stream_table(spark, tables_dir, "vehicle_location", max_files_per_trigger), policy)
     _run_append(s, root)
     return read_batches(spark, f"{root}/data", s.schema).select(*SPEED_COLUMNS)
 
 
-def speed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-fix speed on the location stream with each vehicle's last accepted fix as state."""
-    return _speed_stream(spark, tables_dir, "per_key")
+def speed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-fix speed on the location stream with each vehicle's last accepted fix as state.
+
+    ``max_files_per_trigger`` bounds each micro-batch, and with it the rows
+    of one vehicle that one task handles.
+    """
+    return _speed_stream(spark, tables_dir, "per_key", max_files_per_trigger)
 
 
-def speed_stream_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+def speed_stream_watermark(spark: SparkSession, tables_dir: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-fix speed under a fleet-wide one-second event-time watermark: besides
     fixes not newer than the vehicle's last, fixes behind the watermark are dropped."""
-    return _speed_stream(spark, tables_dir, "watermark")
+    return _speed_stream(spark, tables_dir, "watermark", max_files_per_trigger)
 
 
-def _alert_job(spark: SparkSession, tables_dir: str, job: str) -> AlertJobPaths:
+def _alert_job(spark: SparkSession, tables_dir: str, job: str, max_files_per_trigger: int | None = None
+               ) -> AlertJobPaths:
     paths = AlertJobPaths.under(run_folder(spark, job))
-    run_fleet_alert_job(spark, stream_table(spark, tables_dir, "vehicle_location"),
-                        stream_table(spark, tables_dir, "vehicle_info"), common.dimension(spark, tables_dir), paths)
+    run_fleet_alert_job(spark, stream_table(spark, tables_dir, "vehicle_location", max_files_per_trigger),
+                        stream_table(spark, tables_dir, "vehicle_info", max_files_per_trigger),
+                        common.dimension(spark, tables_dir), paths)
     return paths
 
 
-def fleet_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fleet_alert_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming alert job: both keyed logs written; returns the enriched log."""
-    paths = _alert_job(spark, tables_dir, "fleet_alert_job")
+    paths = _alert_job(spark, tables_dir, "fleet_alert_job", max_files_per_trigger)
     return read_batches(spark, paths.enriched_log, ENRICHED_SCHEMA).select(*ALERT_COLUMNS, *DETAIL_COLUMNS)
 
 
