@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Epoch milliseconds of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def event_time(ts: Column) -> Column:
-    """Epoch milliseconds as a UTC instant."""
-    return F.timestamp_millis(ts)
+    """Epoch milliseconds as a UTC instant; null outside the years 1 to 9999,
+    so one absurd clock value fails no job."""
+    return F.when(ts.between(FIRST_MS, LAST_MS), F.timestamp_millis(ts))
 
 
 def whole_seconds(ts: Column) -> Column:

@@ -6,8 +6,8 @@ slices, the window runs per (key, slice), and the little that crosses a slice
 border -- the last row, a running maximum, a count -- is carried over from a
 per-slice summary. The summary has one row per (key, slice), and its own
 window runs over slices, not rows. Results do not depend on the slice width;
-only task sizes do. Keys with very many rows get narrower slices of their
-own, and rows without a key form one more group, sliced the same way.
+only task sizes do. Slices that hold very many rows are cut again, and rows
+without a key form one more group, sliced the same way.
 """
 
 from __future__ import annotations
@@ -19,42 +19,52 @@ from pyspark.sql import functions as F
 
 # Default slice width: one hour of device time (ts in epoch milliseconds).
 DEFAULT_SLICE_MS = 3_600_000
-# Keys with more rows than this get a narrower slice width of their own.
+# Slices with more rows than this are cut into narrower ones.
 DEFAULT_TARGET_ROWS = 1_000_000
 
 SLICE = "_slice"
 
 
-def with_slice(df: DataFrame, order_col: str = "ts", width: int = DEFAULT_SLICE_MS) -> DataFrame:
-    """Adds the slice of each row: floor(order_col / width)."""
+def _slice_start(order_col: str, width: int) -> Column:
     c = F.col(order_col)
-    return df.withColumn(SLICE, ((c - F.pmod(c, F.lit(width))) / width).cast("long"))
+    return (c - F.pmod(c, F.lit(width))).cast("long")
+
+
+def with_slice(df: DataFrame, order_col: str = "ts", width: int = DEFAULT_SLICE_MS) -> DataFrame:
+    """Adds the slice of each row: the multiple of ``width`` at or below ``order_col``."""
+    return df.withColumn(SLICE, _slice_start(order_col, width))
 
 
-def with_key_slice(df: DataFrame, key: str, order_col: str, width: int,
+def with_key_slice(df: DataFrame, key: str, order: str | Sequence[str], width: int,
                    target_rows: int | None = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Adds the slice of each row, with narrower slices for heavy keys.
-
-    Keys with more than ``target_rows`` rows get the width that splits their
-    span of ``order_col`` into about count / ``target_rows`` slices, so a
-    tracker that floods one hour is still spread over tasks. Only such keys
-    are listed, so that table has at most (rows / ``target_rows``) entries --
-    a bound that is broadcast onto the rows without shuffling them. Per-key
-    counts and spans are a partial aggregate over two columns. Rows sharing
-    one value of ``order_col`` always share a slice.
+    """Adds the slice of each row, so that no (key, slice) holds many more than ``target_rows`` rows.
+
+    Slices are counted, and those above the target are cut into narrower ones
+    until none is left: a burst within one second is split as well as a busy
+    day, and a stray time changes nothing. Rows that share one value of the
+    first order column are cut by the second, an integer such as an arrival
+    position. Counting reads the key and order columns once, before the plan
+    is built; only where it finds crowded slices does the plan look them up
+    in a broadcast table of at most rows / ``target_rows`` entries.
     """
-    if not target_rows:
-        return with_slice(df, order_col, width)
-    c = F.col(order_col)
-    heavy = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_lo"),
-                                 F.max(order_col).alias("_hi"))
-             .where(F.col("_n") > target_rows)
-             .select(F.col(key).alias("_heavy_key"),
-                     F.greatest(F.lit(1), F.least(F.lit(width), ((F.col("_hi") - F.col("_lo") + 1) * target_rows
-                                                                 / F.col("_n")).cast("long"))).alias("_width")))
-    joined = df.join(F.broadcast(heavy), F.col(key) == F.col("_heavy_key"), "left")
-    w = F.coalesce(F.col("_width"), F.lit(width).cast("long"))
-    return joined.withColumn(SLICE, ((c - F.pmod(c, w)) / w).cast("long")).drop("_heavy_key", "_width")
+    order = [order] if isinstance(order, str) else list(order)
+    sliced = with_slice(df, order[0], width)
+    while target_rows:
+        crowded = (sliced.groupBy(F.col(key).alias("_crowded_key"), F.col(SLICE).alias("_crowded_slice"))
+                   .count().where(F.col("count") > target_rows).drop("count"))
+        if (width == 1 and len(order) == 1) or crowded.isEmpty():
+            break
+        found = sliced.join(F.broadcast(crowded), (F.col(key) == F.col("_crowded_key"))
+                            & (F.col(SLICE) == F.col("_crowded_slice")), "left")
+        is_crowded = F.col("_crowded_slice").isNotNull()
+        if width == 1:
+            part = F.when(is_crowded, _slice_start(order[1], target_rows)).otherwise(F.lit(0))
+            return (found.withColumn(SLICE, F.struct(F.col(SLICE).alias("start"), part.alias("part")))
+                    .drop("_crowded_key", "_crowded_slice"))
+        width = max(1, width // 64)
+        sliced = (found.withColumn(SLICE, F.when(is_crowded, _slice_start(order[0], width)).otherwise(F.col(SLICE)))
+                  .drop("_crowded_key", "_crowded_slice"))
+    return sliced
 
 
 def with_previous(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
@@ -68,29 +78,28 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], carry: Sequence
     Plan: one shuffle on (key, slice) feeds one window that yields both the
     lags and a last-row-of-slice marker; the marked rows (one per slice) get
     the previous slice's last row from a window over slices and are joined
-    back on (key, slice), so only that small side moves again. Keys with
-    more than ``target_rows`` rows are sliced more finely (:func:`with_key_slice`).
+    back on (key, slice), so only that small side moves again. Slices with
+    more than ``target_rows`` rows are cut (:func:`with_key_slice`).
     """
-    return _per_key(df, key, lambda part, k: _previous(part, k, list(order), list(carry), prefix, slice_ms,
+    return _per_key(df, key, lambda rows, k: _previous(rows, k, list(order), list(carry), prefix, slice_ms,
                                                        target_rows))
 
 
 def _per_key(df: DataFrame, key: str, scan) -> DataFrame:
-    """Run ``scan(rows, key)`` on the keyed rows and, separately, on the rows
-    whose key is null under a constant stand-in key, so those form one group
-    that is sliced like any other. The null filter reaches the Parquet
-    reader, whose statistics skip row groups without null keys, and the
-    keyed branch keeps its shuffle to itself."""
-    keyed = scan(df.where(F.col(key).isNotNull()), key)
-    stand_in = "_null_key"
-    nulls = scan(df.where(F.col(key).isNull()).withColumn(stand_in, F.lit(0)), stand_in).drop(stand_in)
-    return keyed.unionByName(nulls)
+    """Run ``scan(rows, key)`` with the key in a struct: structs of a null are
+    equal, so rows without a key group and join like any other key's. The
+    struct replaces the key, so both readings of the rows need the same
+    columns and share one shuffle."""
+    rest = [c for c in df.columns if c != key]
+    out = scan(df.select(*rest, F.struct(key).alias("_key")), "_key")
+    made = [c for c in out.columns if c not in (*df.columns, "_key")]
+    return out.select(*[F.col("_key")[key].alias(key) if c == key else F.col(c) for c in df.columns], *made)
 
 
 def _previous(df: DataFrame, key: str, order: list[str], carry: list[str], prefix: str,
               slice_ms: int, target_rows: int | None) -> DataFrame:
     tie = order[-1]
-    sliced = with_key_slice(df, key, order[0], slice_ms, target_rows)
+    sliced = with_key_slice(df, key, order, slice_ms, target_rows)
     within = Window.partitionBy(key, SLICE).orderBy(*order)
     lagged = sliced.select(
         "*",
@@ -119,7 +128,7 @@ def with_prior_max(df: DataFrame, key: str, order_col: str, value_col: str, out_
     ``slice_width`` rows. Per-slice maxima, a partial aggregate, are carried
     forward with a running maximum over earlier slices.
     """
-    return _per_key(df, key, lambda part, k: _prior_max(part, k, order_col, value_col, out_col, slice_width))
+    return _per_key(df, key, lambda rows, k: _prior_max(rows, k, order_col, value_col, out_col, slice_width))
 
 
 def _prior_max(df: DataFrame, key: str, order_col: str, value_col: str, out_col: str,
@@ -140,22 +149,22 @@ def with_run_number(df: DataFrame, key: str, order: Sequence[str], starts: Colum
     ``key`` in ``order``, satisfy ``starts`` -- so a run (trip, episode) is
     numbered 1, 2, 3 from the rows that open it.
 
-    Counts within a slice come from a running sum; counts of earlier slices
-    from per-slice totals, a partial aggregate that combines map-side and
-    reads only the columns it needs.
+    Counts within a slice come from a running sum; each slice's last row has
+    its total, which is carried to later slices. One shuffle of the input.
     """
-    return _per_key(df, key, lambda part, k: _run_number(part, k, list(order), starts, out_col, slice_ms,
+    return _per_key(df, key, lambda rows, k: _run_number(rows, k, list(order), starts, out_col, slice_ms,
                                                          target_rows))
 
 
 def _run_number(df: DataFrame, key: str, order: list[str], starts: Column, out_col: str,
                 slice_ms: int, target_rows: int | None) -> DataFrame:
-    sliced = with_key_slice(df, key, order[0], slice_ms, target_rows).withColumn("_start", starts.cast("long"))
-    upto = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumn("_local_runs", F.sum("_start").over(upto))
+    sliced = with_key_slice(df, key, order, slice_ms, target_rows).withColumn("_start", starts.cast("long"))
+    within = Window.partitionBy(key, SLICE).orderBy(*order)
+    local = sliced.select("*", F.sum("_start").over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("_local_runs"),
+                          F.lead(F.lit(True)).over(within).isNull().alias("_is_last"))
     earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (sliced.groupBy(key, SLICE).agg(F.sum("_start").alias("_slice_runs"))
-               .select(key, SLICE, F.coalesce(F.sum("_slice_runs").over(earlier), F.lit(0)).alias("_before")))
+    carried = local.where(F.col("_is_last")).select(
+        key, SLICE, F.coalesce(F.sum("_local_runs").over(earlier), F.lit(0)).alias("_before"))
     joined = local.join(carried, [key, SLICE], "left")
     return joined.select(*df.columns, (F.col("_before") + F.col("_local_runs")).alias(out_col))
 
@@ -171,13 +180,13 @@ def with_gap_runs(df: DataFrame, key: str, order: Sequence[str], gap: int, out_c
     decides whether each slice's first row opens a run and how many runs came
     before it. One shuffle of the input, as in :func:`with_previous`.
     """
-    return _per_key(df, key, lambda part, k: _gap_runs(part, k, list(order), gap, out_col, slice_ms, target_rows))
+    return _per_key(df, key, lambda rows, k: _gap_runs(rows, k, list(order), gap, out_col, slice_ms, target_rows))
 
 
 def _gap_runs(df: DataFrame, key: str, order: list[str], gap: int, out_col: str, slice_ms: int,
               target_rows: int | None) -> DataFrame:
     t, tie = order[0], order[-1]
-    sliced = with_key_slice(df, key, t, slice_ms, target_rows)
+    sliced = with_key_slice(df, key, order, slice_ms, target_rows)
     within = Window.partitionBy(key, SLICE).orderBy(*order)
     step = F.col(t) - F.lag(t).over(within)
     local = sliced.select(
@@ -210,14 +219,14 @@ def with_rank_and_next(df: DataFrame, key: str, order: Sequence[str], next_of: s
     one sliced pass: ranks continue from the row counts of earlier slices,
     and a slice's last row takes the next slice's first value.
     """
-    return _per_key(df, key, lambda part, k: _rank_and_next(part, k, list(order), next_of, rank_col, next_col,
+    return _per_key(df, key, lambda rows, k: _rank_and_next(rows, k, list(order), next_of, rank_col, next_col,
                                                             slice_ms, target_rows))
 
 
 def _rank_and_next(df: DataFrame, key: str, order: list[str], next_of: str, rank_col: str, next_col: str,
                    slice_ms: int, target_rows: int | None) -> DataFrame:
     t, tie = order[0], order[-1]
-    sliced = with_key_slice(df, key, t, slice_ms, target_rows)
+    sliced = with_key_slice(df, key, order, slice_ms, target_rows)
     within = Window.partitionBy(key, SLICE).orderBy(*order)
     local = sliced.select(
         "*",

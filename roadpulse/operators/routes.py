@@ -24,7 +24,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     """Each file with its parsed roads (null when the body is not a JSON object
     of road name to array of points) and a ``parsed`` flag."""
     roads = F.from_json(F.col("body"), ROUTE_BODY, {"mode": "PERMISSIVE"})
-    ok = is_json_object(F.col("body")) & roads.isNotNull()
+    ok = is_json_object(F.col("body")) & F.coalesce(
+        F.forall(F.map_values(roads), lambda points: points.isNotNull()), F.lit(False))
     return files.select("path", "modified", F.when(ok, roads).alias("roads"), ok.alias("parsed"))
 
 

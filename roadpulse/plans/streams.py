@@ -15,7 +15,8 @@ from roadpulse.functions.geo import usable_position
 from roadpulse.functions.timecols import event_time
 from roadpulse.operators.alerts import ALERT_COLUMNS, DETAIL_COLUMNS, latest_per_key, sensor_alerts
 from roadpulse.operators.enrich import enrich
-from roadpulse.operators.trajectory import SPEED_COLUMNS
+from roadpulse.operators.ordered import with_prior_max
+from roadpulse.operators.trajectory import SPEED_COLUMNS, vehicle_speed
 from roadpulse.plans import common
 from roadpulse.plans.topics import DECODE_COLUMNS, route_of
 from roadpulse.plans.trajectory import location_documents
@@ -73,27 +74,43 @@ def scan_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, f"{root}/data", s.schema).drop("batch_id")
 
 
-def _speed_stream(spark: SparkSession, tables_dir: str, policy: str, max_files_per_trigger: int | None) -> DataFrame:
-    root = run_folder(spark, f"speed_stream_{policy}")
-    s = stateful_speeds(stream_table(spark, tables_dir, "vehicle_location", max_files_per_trigger), policy)
-    _run_append(s, root)
-    return read_batches(spark, f"{root}/data", s.schema).select(*SPEED_COLUMNS)
-
-
 def speed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-fix speed on the location stream with each vehicle's last accepted fix as state.
 
     ``max_files_per_trigger`` bounds each micro-batch, and with it the rows
     of one vehicle that one task handles.
     """
-    return _speed_stream(spark, tables_dir, "per_key", max_files_per_trigger)
+    root = run_folder(spark, "speed_stream")
+    s = stateful_speeds(stream_table(spark, tables_dir, "vehicle_location", max_files_per_trigger))
+    _run_append(s, root)
+    return read_batches(spark, f"{root}/data", s.schema).select(*SPEED_COLUMNS)
 
 
-def speed_stream_watermark(spark: SparkSession, tables_dir: str,
+def speed_stream_watermark(spark: SparkSession, tables_dir: str, delay_ms: int = 1000,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-fix speed under a fleet-wide one-second event-time watermark: besides
-    fixes not newer than the vehicle's last, fixes behind the watermark are dropped."""
-    return _speed_stream(spark, tables_dir, "watermark", max_files_per_trigger)
+    """Per-fix speed under a fleet-wide event-time watermark.
+
+    In arrival order, a fix at or behind the latest time any vehicle has sent
+    before, minus ``delay_ms``, is dropped. The others go to a log; their
+    speeds follow from their order in event time, so a fix that is late by
+    less than the delay still counts in its place. How the stream is cut into
+    micro-batches changes nothing: the latest time so far is always that of
+    a logged fix, and each batch takes it from the batches before.
+    """
+    root = run_folder(spark, "speed_stream_watermark")
+    locations = stream_table(spark, tables_dir, "vehicle_location", max_files_per_trigger)
+
+    def keep_timely(batch: DataFrame, batch_id: int) -> None:
+        logged = read_batches(batch.sparkSession, f"{root}/data", locations.schema).where(F.col("batch_id") < batch_id)
+        latest = logged.agg(F.max("ts")).first()[0]
+        seen = with_prior_max(batch.withColumn("_fleet", F.lit(0)), "_fleet", "seq", "ts", "_seen")
+        before = F.greatest(F.col("_seen"), F.lit(latest).cast("long"))
+        timely = before.isNull() | (F.col("ts") > before - delay_ms)
+        write_batch(seen.where(timely).select(*locations.columns), f"{root}/data", batch_id)
+
+    run_available(lambda: locations.writeStream.foreachBatch(keep_timely)
+                  .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    return vehicle_speed(read_batches(spark, f"{root}/data", locations.schema).drop("batch_id"))
 
 
 def _alert_job(spark: SparkSession, tables_dir: str, job: str, max_files_per_trigger: int | None = None
@@ -203,6 +220,3 @@ def decode_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     routed = decoded.withColumn("route", route_of(F.col("status"), F.col("schema_id")))
     _run_append(routed, root)
     return read_batches(spark, f"{root}/data", routed.schema).select(*DECODE_COLUMNS)
-
-
-

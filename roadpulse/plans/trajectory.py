@@ -169,7 +169,7 @@ def vehicle_idle_periods(spark: SparkSession, tables_dir: str, idle_kmh: float =
     """
     s = speeds(spark, tables_dir).select("seq", "vehicle_id", "ts", "prev_ts", "speed_kmh")
     idle = F.coalesce(F.col("prev_ts").isNotNull() & (F.col("speed_kmh") < idle_kmh), F.lit(False))
-    numbered = with_run_number(s.withColumn("_idle", idle), "vehicle_id", ["ts", "seq"], ~F.col("_idle"),
+    numbered = with_run_number(stored_once(s.withColumn("_idle", idle), "idle_periods"), "vehicle_id", ["ts", "seq"], ~F.col("_idle"),
                                "_moving_before")
     return (numbered.where(F.col("_idle")).groupBy("vehicle_id", "_moving_before")
             .agg(F.min_by(F.struct("seq", "ts"), F.struct("ts", "seq")).alias("_start"),

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import PySparkNotImplementedError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -80,4 +80,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/roadpulse/{job}-{uuid.uuid4().hex[:12]}"
 
 
-__all__ = ["build_session", "checkpoint_root", "run_folder"]
+def stored_once(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new run folder and read it back, so that steps which
+    read it several times don't compute it again."""
+    folder = f"{run_folder(df.sparkSession, job)}/rows"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+__all__ = ["build_session", "checkpoint_root", "run_folder", "stored_once"]

@@ -32,7 +32,9 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     try:
         return spark.read.schema(full).parquet(f"{root}/b*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No batch folder yet: the stream has not written anything.
         return spark.createDataFrame([], full)
 

@@ -88,3 +88,18 @@ def test_heavy_keys_get_narrower_slices(spark):
     assert hot.count() > 5
     assert hot.agg(F.max("count")).first()[0] < 400
     assert per_slice.where(F.col("k") != 1).groupBy("k").count().agg(F.max("count")).first()[0] == 1
+
+
+@pytest.mark.parametrize("times", [
+    lambda n: [0] + [10_000_000 + i for i in range(n - 1)],  # one stray time long before the others
+    lambda n: [5_000_000 + i % 40 for i in range(n)],  # a burst within a few milliseconds
+    lambda n: [7_000_000] * n,  # a clock that stands still
+])
+def test_crowded_slices_are_cut_whatever_the_times(spark, times):
+    from roadpulse.operators.ordered import SLICE, with_key_slice
+    pdf = pd.DataFrame({"seq": range(2000), "k": 1, "ts": times(2000)})
+    df = spark.createDataFrame(pdf, "seq long, k long, ts long")
+    sliced = with_key_slice(df, "k", ["ts", "seq"], 3_600_000, target_rows=100)
+    assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] <= 100
+    got = with_previous(df, "k", ["ts", "seq"], ["seq"], target_rows=100).toPandas().sort_values(["ts", "seq"])
+    assert got["prev_seq"].iloc[1:].tolist() == got["seq"].iloc[:-1].tolist()

@@ -23,13 +23,8 @@ def plan(df) -> str:
 
 def test_previous_fix_window_shuffles_the_input_once(spark, sf001, static_plans):
     p = plan(trajectory.vehicle_speed(spark, sf001))
-    keyed_scans = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*PushedFilters: \[IsNotNull\(vehicle_id\)\]", p)
-    wide = [cols for cols in keyed_scans if "location" in cols]
-    narrow = [cols for cols in keyed_scans if "location" not in cols]
-    assert len(wide) == 1
-    assert all(re.sub(r"#\d+L?", "", cols) == "vehicle_id,ts" for cols in narrow)
-    assert "ReusedExchange" in p
-    assert "hashpartitioning(vehicle_id" in p and "_slice" in p
+    assert p.count("FileScan") == 1 and "ReusedExchange" in p
+    assert len(re.findall(r"- Exchange hashpartitioning\(_key#\d+, _slice", p)) == 1
 
 
 @pytest.mark.parametrize("job", [trajectory.vehicle_speed, alerting.alerts_enriched, alerting.latest_enriched_alert,
