@@ -6,7 +6,7 @@ as Parquet and read back as the next stage's documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm import byte_bpe, language, mixing, near_duplicates, personal_data
@@ -28,14 +28,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the least id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicates(docs)
-    kept = saved(groups.where("kept").groupBy("doc_id").agg(F.count("*").alias("rows")), "kept-documents")
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"])).select(docs["*"], "rows")
-    single, repeated = rows.where("rows = 1"), rows.where("rows > 1 AND doc_id IS NOT NULL")
-    unnamed = rows.where("rows > 1 AND doc_id IS NULL")
-    return (single.union(repeated.dropDuplicates(["doc_id"])).union(unnamed.dropDuplicates(["text"]))
-            .select(*map(quoted, docs.columns)))
+    """Keeps the document with the least id of each near-duplicate group.
+
+    Of rows that share an id one stays; rows without an id stay unless their
+    texts are equal. The texts are shuffled once, by id, for both steps.
+    """
+    dropped = near_duplicates.near_duplicates(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("doc_id", unnamed).orderBy("doc_id"))
+    left = docs.join(saved(dropped, "near-duplicates"), "doc_id", "left_anti").withColumn("place_of_id", place)
+    return left.where("place_of_id = 1").select(*map(quoted, docs.columns))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -126,7 +126,7 @@ def judge(docs: DataFrame, model_file: str, lang: str = "lang", text: str = "tex
                      .withColumn("base_failed", base_failed())
                      .withColumn("magnitude", F.floor(F.log2(F.col("n_tokens") + 1))), "fertility")
     quartiles = [F.percentile_approx(m, F.array(*map(F.lit, (0.25, 0.5, 0.75))), 1000).alias(f"q_{m}") for m in LEAST]
-    bands = measured.where(~F.col("base_failed")).groupBy(*band).agg(*quartiles)
+    bands = saved(measured.where(~F.col("base_failed")).groupBy(*band).agg(*quartiles), "fertility-bands")
     inside = F.lit(True)
     for m, least in LEAST.items():
         q = F.col(f"q_{m}")

@@ -46,8 +46,8 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     whole = (at + length <= last[doc]) | ((at == (last - n_words)[doc]) & (n_words[doc] < length))
     shingles = np.zeros(len(words), np.uint64)
     for i in range(length):
-        there = at + i < last[doc]
-        shingles[there] = mix(shingles[there] + words[i:][:len(words)][there[:len(words) - i]])
+        there = np.flatnonzero(at + i < last[doc])
+        shingles[there] = mix(shingles[there] + words[there + i])
     key = np.sort(doc[whole].astype(np.uint64) << np.uint64(48) | shingles[whole] >> np.uint64(16))
     key = key[np.concatenate([[True], key[1:] != key[:-1]])]
     return key & np.uint64((1 << 48) - 1), np.bincount((key >> np.uint64(48)).astype(np.int64), minlength=len(texts))

@@ -28,6 +28,8 @@ WIDTH = 2 * SIDE + 1
 BYTES = 256
 HIDDEN = 24
 PARTS, ROUNDS, BATCH = 12, 3, 2048
+# Steps of each copy in a round: one pass over its windows, or more passes until there are so many.
+LEAST_STEPS = 60
 
 
 def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,11 +95,13 @@ class Network:
         return out
 
     def train(self, codes: np.ndarray, counts: np.ndarray, seed: int, rate: float = 0.01) -> None:
-        """One pass over windows with their counts, in a seeded order, by Adam."""
-        order = np.random.default_rng(seed).permutation(len(codes))
+        """Passes over windows with their counts, in seeded orders, by Adam."""
+        rng = np.random.default_rng(seed)
+        passes = -(-LEAST_STEPS // -(-len(codes) // BATCH))
+        steps = [own for _ in range(passes) for order in [rng.permutation(len(codes))]
+                 for own in np.split(order, range(BATCH, len(order), BATCH))]
         mean, square = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
-        for step, i in enumerate(range(0, len(order), BATCH), 1):
-            own = order[i:i + BATCH]
+        for step, own in enumerate(steps, 1):
             context, middle = self.split(codes[own])
             hidden, logs = self.forward(context)
             error = np.exp(logs)
