@@ -22,6 +22,7 @@ MAX_RATED = 20_000
 # Words in fewer training documents have no weight.
 LEAST_DOCUMENTS = 5
 STEMS = 4, 5
+BLOCK = 1_000
 
 
 def features(text: str | None) -> set[int]:
@@ -48,22 +49,28 @@ class OrdinalModel:
 
         ``penalty`` on the absolute weights leaves words without a clear effect out."""
         n_grades, n = int(grades.max()) + 1, len(texts)
-        words, column, counts = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
-        row = np.repeat(np.arange(n), [len(t) for t in texts])
-        common = counts[column] >= LEAST_DOCUMENTS
-        column, row = column[common], row[common]
+        words, counts = np.unique(np.concatenate(texts), return_counts=True)
+        words = words[counts >= LEAST_DOCUMENTS]
+        blocks = []  # of documents, so that no step holds a value for every word of all texts
+        for first in range(0, n, BLOCK):
+            own = texts[first:first + BLOCK]
+            flat, row = np.concatenate(own), np.repeat(np.arange(len(own), dtype=np.int32), [len(t) for t in own])
+            column = np.minimum(np.searchsorted(words, flat), max(len(words) - 1, 0)).astype(np.int32)
+            known = words[column] == flat if len(words) else np.zeros(len(flat), bool)
+            blocks.append((slice(first, first + len(own)), column[known], row[known]))
         below = np.cumsum(np.bincount(grades, minlength=n_grades))[:-1] / n
         values = np.concatenate([np.zeros(len(words)), np.log((below + 1e-3) / (1 - below + 1e-3))])
         mean, square = np.zeros_like(values), np.zeros_like(values)
         for step in range(1, rounds + 1):  # Adam on the log-likelihood
             weights, thresholds = values[:len(words)], np.sort(values[len(words):])
-            score = np.bincount(row, weights[column], n)
+            score = np.concatenate([np.bincount(row, weights[column], at.stop - at.start) for at, column, row in blocks])
             reach = np.concatenate([np.zeros((n, 1)), sigmoid(thresholds - score[:, None]), np.ones((n, 1))], 1)
             slope = reach * (1 - reach)
             own = np.maximum(reach[np.arange(n), grades + 1] - reach[np.arange(n), grades], 1e-9)
             high, low = slope[np.arange(n), grades + 1] / own, slope[np.arange(n), grades] / own
             by_threshold = np.bincount(grades, -high, n_grades)[:-1] + np.bincount(grades, low, n_grades)[1:]
-            gradient = np.concatenate([np.bincount(column, (high - low)[row], len(words)) / n,
+            by_word = sum(np.bincount(column, (high - low)[at][row], len(words)) for at, column, row in blocks)
+            gradient = np.concatenate([by_word / n,
                                        by_threshold / n])
             mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
             values = values - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-3)
@@ -92,12 +99,13 @@ def learn(docs: DataFrame, ratings: DataFrame, doc_id: str = "doc_id", text: str
     chosen = (ratings.select(F.col(quoted(doc_id)).alias("id"), F.col(quoted(grade)).cast("long").alias("grade"))
               .dropna().orderBy(F.xxhash64("id"), "id", "grade").limit(max_rated))
     rated = docs.select(F.col(quoted(doc_id)).alias("id"), F.col(quoted(text)).alias("text")).join(F.broadcast(chosen), "id")
-    hashed = annotate(rated, lambda: lambda texts: [[sorted(features(t)) for t in texts.to_pylist()]], ["text"],
-                      [T.StructField("words", T.ArrayType(T.LongType()))], ["id", "grade"]).toPandas()
+    hashed = annotate(rated, lambda: lambda texts: [[np.array(sorted(features(t)), np.uint32).tobytes()
+                                                     for t in texts.to_pylist()]], ["text"],
+                      [T.StructField("words", T.BinaryType())], ["id", "grade"]).toPandas()
     if hashed.empty:
         return None
     hashed = hashed.sort_values(["id", "grade"])
-    return OrdinalModel.fit([np.asarray(w, np.int64) for w in hashed["words"]], hashed["grade"].to_numpy())
+    return OrdinalModel.fit([np.frombuffer(w, np.uint32) for w in hashed["words"]], hashed["grade"].to_numpy())
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel | None, select_grade: int = 1, least: float = 0.5,

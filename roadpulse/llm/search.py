@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.llm.common import map_batches, quoted, saved
+from roadpulse.llm.common import map_batches, quoted, saved, slices
 from roadpulse.llm.words import PUNCTUATION, hashed_words
 
 K1, B = 1.2, 0.75
@@ -30,16 +30,15 @@ BLOCK = 64
 QUERY_TERMS = 4_000_000
 
 
-def postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(term, document, frequency) in order of term, and the words per text."""
-    words, lengths = hashed_words(texts, PUNCTUATION)
-    doc = np.repeat(np.arange(len(texts)), lengths)
+def postings(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(term, document, frequency) in order of term, from all words and their number per text."""
+    doc = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     order = np.lexsort((doc, words))
     words, doc = words[order], doc[order]
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (doc[1:] != doc[:-1])
     first = np.flatnonzero(new)
-    return words[first], doc[first], np.diff(np.append(first, len(words))), lengths
+    return words[first], doc[first], np.diff(np.append(first, len(words)))
 
 
 SHARD = ("ids", "lengths", "terms", "starts", "docs", "counts")
@@ -47,9 +46,9 @@ SHARD = ("ids", "lengths", "terms", "starts", "docs", "counts")
 
 def build_shards(docs: DataFrame) -> DataFrame:
     """One row per shard: its arrays as bytes. Input: id and text."""
-    def index(ids: list[pa.Array], texts: list[pa.Array]) -> pa.RecordBatch:
-        ids, texts = pa.concat_arrays(ids), pa.concat_arrays([t.cast(pa.large_string()) for t in texts])
-        terms, doc, counts, lengths = postings(texts)
+    def index(ids: list[pa.Array], hashed: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids, words, lengths = pa.concat_arrays(ids), *map(np.concatenate, zip(*hashed))
+        terms, doc, counts = postings(words, lengths)
         by_length = np.argsort(lengths, kind="stable")
         place = np.empty_like(by_length)
         place[by_length] = np.arange(len(place))
@@ -59,16 +58,16 @@ def build_shards(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays], names=SHARD)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, size = [], [], 0
-        for batch in batches:
-            ids.append(batch.column("id"))
-            texts.append(batch.column("text"))
-            size += batch.column("text").nbytes
+        ids, hashed, size = [], [], 0
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            ids.append(part.column("id"))
+            hashed.append(hashed_words(part.column("text"), PUNCTUATION))
+            size += part.column("text").nbytes
             if size >= SHARD_BYTES:
-                yield index(ids, texts)
-                ids, texts, size = [], [], 0
+                yield index(ids, hashed)
+                ids, hashed, size = [], [], 0
         if ids:
-            yield index(ids, texts)
+            yield index(ids, hashed)
 
     return saved(map_batches(docs, run, ", ".join(f"{c} binary" for c in SHARD)), "search-shards")
 
@@ -142,9 +141,9 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id: str = "doc_
             "id IS NOT NULL AND text IS NOT NULL")
 
     def terms_of(batches):
-        for batch in batches:
-            terms, doc, _, _ = postings(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(doc)), pa.array(terms.view(np.int64))],
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            terms, doc, _ = postings(*hashed_words(part.column("text"), PUNCTUATION))
+            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(doc)), pa.array(terms.view(np.int64))],
                                              names=["id", "term"])
 
     def shard_terms(batches):
