@@ -36,6 +36,36 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+class GroupSums:
+    """Sums of looked-up values per group, e.g. of the weights of a text's words.
+
+    ``group`` is in order. Groups are summed in blocks, so that no step holds a
+    value for every word of all texts."""
+
+    def __init__(self, group: np.ndarray, lookup: np.ndarray, n_groups: int):
+        self.n_groups, self.lookup = n_groups, lookup
+        self.ends = np.cumsum(np.bincount(group, minlength=n_groups))
+        self.filled = np.flatnonzero(np.diff(self.ends, prepend=0))
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self.n_groups)
+        for first in range(0, len(self.filled), BLOCK):
+            own = self.filled[first:first + BLOCK]
+            ends = self.ends[own]
+            start = self.ends[own[0] - 1] if own[0] else 0
+            sums[own] = np.add.reduceat(values[self.lookup[start:ends[-1]]], np.append(0, ends[:-1] - start))
+        return sums
+
+
+def cross_sums(word: np.ndarray, text: np.ndarray, n_words: int, n_texts: int) -> tuple[GroupSums, GroupSums]:
+    """Sums over the words of each text, and over the texts of each word, from
+    pairs in order of text."""
+    pairs = word.astype(np.uint64) << np.uint64(32) | text.astype(np.uint64)
+    pairs.sort()
+    by_text = GroupSums(text, word, n_texts)
+    return by_text, GroupSums((pairs >> np.uint64(32)).astype(np.int32), pairs.astype(np.uint32).view(np.int32), n_words)
+
+
 class OrdinalModel:
     """P(grade <= k) = sigmoid(thresholds[k] - sum of weights)."""
 
@@ -51,37 +81,41 @@ class OrdinalModel:
         n_grades, n = int(grades.max()) + 1, len(texts)
         words, counts = np.unique(np.concatenate(texts), return_counts=True)
         words = words[counts >= LEAST_DOCUMENTS]
-        blocks = []  # of documents, so that no step holds a value for every word of all texts
+        parts = []
         for first in range(0, n, BLOCK):
             own = texts[first:first + BLOCK]
-            flat, row = np.concatenate(own), np.repeat(np.arange(len(own), dtype=np.int32), [len(t) for t in own])
-            column = np.minimum(np.searchsorted(words, flat), max(len(words) - 1, 0)).astype(np.int32)
-            known = words[column] == flat if len(words) else np.zeros(len(flat), bool)
-            blocks.append((slice(first, first + len(own)), column[known], row[known]))
+            flat, text = np.concatenate(own), np.repeat(np.arange(first, first + len(own), dtype=np.int32), [len(t) for t in own])
+            word = np.minimum(np.searchsorted(words, flat), max(len(words) - 1, 0)).astype(np.int32)
+            known = words[word] == flat if len(words) else np.zeros(len(flat), bool)
+            parts.append((word[known], text[known]))
+        word, text = map(np.concatenate, zip(*parts))
+        del parts
+        by_text, by_word = cross_sums(word, text, len(words), n)
         below = np.cumsum(np.bincount(grades, minlength=n_grades))[:-1] / n
         values = np.concatenate([np.zeros(len(words)), np.log((below + 1e-3) / (1 - below + 1e-3))])
         mean, square = np.zeros_like(values), np.zeros_like(values)
         for step in range(1, rounds + 1):  # Adam on the log-likelihood
             weights, thresholds = values[:len(words)], np.sort(values[len(words):])
-            score = np.concatenate([np.bincount(row, weights[column], at.stop - at.start) for at, column, row in blocks])
-            reach = np.concatenate([np.zeros((n, 1)), sigmoid(thresholds - score[:, None]), np.ones((n, 1))], 1)
+            reach = np.concatenate([np.zeros((n, 1)), sigmoid(thresholds - by_text(weights)[:, None]), np.ones((n, 1))], 1)
             slope = reach * (1 - reach)
             own = np.maximum(reach[np.arange(n), grades + 1] - reach[np.arange(n), grades], 1e-9)
             high, low = slope[np.arange(n), grades + 1] / own, slope[np.arange(n), grades] / own
             by_threshold = np.bincount(grades, -high, n_grades)[:-1] + np.bincount(grades, low, n_grades)[1:]
-            by_word = sum(np.bincount(column, (high - low)[at][row], len(words)) for at, column, row in blocks)
-            gradient = np.concatenate([by_word / n,
-                                       by_threshold / n])
+            gradient = np.concatenate([by_word(high - low), by_threshold]) / n
             mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
             values = values - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-3)
             own = values[:len(words)]
             if step <= rounds // 2:  # choose the words, then fit the chosen ones freely
                 shrink = rate * penalty / (np.sqrt(square[:len(words)] / (1 - 0.99 ** step)) + 1e-3)
                 own[:] = np.sign(own) * np.maximum(np.abs(own) - shrink, 0)
+            if step == rounds // 2:
                 chosen = own != 0
-            own[~chosen] = 0
-        used = np.flatnonzero(values[:len(words)])
-        return cls(dict(zip(words[used].tolist(), values[used].tolist())), np.sort(values[len(words):]))
+                stay = np.append(chosen, np.ones(n_grades - 1, bool))
+                words, values, mean, square = words[chosen], values[stay], mean[stay], square[stay]
+                left = chosen[word]
+                word, text = (np.cumsum(chosen) - 1)[word[left]].astype(np.int32), text[left]
+                by_text, by_word = cross_sums(word, text, len(words), n)
+        return cls(dict(zip(words.tolist(), values[:len(words)].tolist())), np.sort(values[len(words):]))
 
     def reach(self, text: str | None) -> np.ndarray:
         """The probability of each grade above 0 or a better one."""
