@@ -21,6 +21,8 @@ from roadpulse.session import run_folder
 # Texts handed to one call of a batch function: at most this many bytes (one longer text goes alone) and rows.
 SLICE_BYTES = 8_000_000
 SLICE_ROWS = 4_000
+# Narrow tables of at most so many rows are sent to every executor.
+BROADCAST_ROWS = 100_000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,6 +46,14 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(table: DataFrame) -> DataFrame:
+    """Marks a saved table for broadcast if it has at most BROADCAST_ROWS rows.
+
+    Spark judges a saved table by the size of its files, which many nearly
+    empty ones inflate. A larger table is left to Spark's own choice."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 @functools.cache
 def _ship(spark: SparkSession, application: str) -> None:
     package = Path(__file__).resolve().parent.parent

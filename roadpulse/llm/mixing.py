@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.llm.common import quoted, saved
+from roadpulse.llm.common import quoted, saved, small
 
 ORDER_BITS, RANGE_BITS = 63, 12
 SEPARATOR = "\x1f"
@@ -81,8 +81,8 @@ def mix(docs: DataFrame, path: Mapping[str, Column], share: float = 0.5, max_epo
     narrow = saved(rows.select("id", *levels, "tokens").where("tokens > 0"), "mixing")
     leaves = budgets(narrow.groupBy(*levels).agg(F.sum("tokens").alias("tokens")), levels, share, max_epochs, weights or {})
     epochs = F.floor(F.col("budget") / F.col("tokens") + 1e-9)
-    leaves = saved(leaves.select(*levels, epochs.alias("epochs"), (F.col("budget") - epochs * F.col("tokens")).alias("rest")),
-                   "mixing")
+    leaves = small(saved(leaves.select(*levels, epochs.alias("epochs"), (F.col("budget") - epochs * F.col("tokens")).alias("rest")),
+                         "mixing"))
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epochs", "id"), 64 - ORDER_BITS)
     placed = (narrow.join(leaves.where("rest >= 1"), levels).withColumn("place", order)
               .withColumn("range", F.shiftright("place", ORDER_BITS - RANGE_BITS)))
@@ -94,7 +94,7 @@ def mix(docs: DataFrame, path: Mapping[str, Column], share: float = 0.5, max_epo
     last = (placed.join(ends, [*levels, "range"])
             .withColumn("read", F.col("before") + F.coalesce(F.sum("tokens").over(within), F.lit(0)))
             .where("read < rest").groupBy(*levels).agg(F.max("place").alias("last")))
-    cuts = saved(leaves.join(last, levels, "left"), "mixing")
+    cuts = small(saved(leaves.join(last, levels, "left"), "mixing"))
     chosen = rows.where("tokens > 0").join(cuts, levels).withColumn(
         "copies", (F.col("epochs") + F.coalesce(order <= F.col("last"), F.lit(False)).cast("int")).cast("int"))
     new = [*path, "tokens", "copies"]
