@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from roadpulse.session import run_folder
 
 # Texts handed to one call of a batch function: at most this many bytes (one longer text goes alone) and rows.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 SLICE_ROWS = 4_000
 # Narrow tables of at most so many rows are sent to every executor.
 BROADCAST_ROWS = 100_000
