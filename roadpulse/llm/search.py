@@ -26,8 +26,9 @@ from roadpulse.llm.words import PUNCTUATION, hashed_words
 K1, B = 1.2, 0.75
 SHARD_BYTES = 32_000_000  # text per shard; one longer text is a shard of its own
 BLOCK = 64
-# Queries are sent to the shards in blocks of about so many terms (12 bytes each).
-QUERY_TERMS = 4_000_000
+# Queries are sent to the shards in blocks of about so many terms (12 bytes each), one block after another,
+# so that the driver's memory doesn't grow with their number.
+QUERY_TERMS = 1_000_000
 
 
 def postings(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,8 +167,9 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id: str = "doc_
     average = max(1.0, (lengths or 0) / max(1, totals))
     found = None
     for block in range(blocks):
-        own = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toPandas().sort_values(["id", "term"])
-        part = map_batches(shards, searcher(own, average, k), "query_id long, doc_id long, score double")
+        own = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
+        part = saved(map_batches(shards, searcher(own, average, k), "query_id long, doc_id long, score double"),
+                     "search-found")
         found = part if found is None else found.union(part)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
@@ -179,10 +181,12 @@ def shard_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.int64())], names=["words"])
 
 
-def searcher(asked, average: float, k: int):
+def searcher(asked: pa.Table, average: float, k: int):
     """Answers a block of queries on every shard of a task."""
-    ids, starts = np.unique(asked["id"].to_numpy(np.int64), return_index=True)
-    terms, weights = asked["term"].to_numpy(np.int64).view(np.uint64), asked["weight"].to_numpy(np.float64)
+    ids, terms, weights = (asked.column(c).to_numpy() for c in ("id", "term", "weight"))
+    order = np.lexsort((terms, ids))
+    ids, starts = np.unique(ids[order], return_index=True)
+    terms, weights = terms[order].view(np.uint64), weights[order]
     ends = np.append(starts[1:], len(terms))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
