@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.plates import cyclic_pick, license_plate
 from roadpulse.operators.alerts import DETAIL_COLUMNS
-from roadpulse.operators.ordered import with_rank_and_next
+from roadpulse.operators.ordered import with_latest_state, with_rank_and_next
 
 # Brands cycled through by the dimension seed, in seeding order.
 DEFAULT_BRANDS = ("Renault", "Mercedes-Benz", "Volvo", "MAN", "Scania")
@@ -88,15 +88,13 @@ _BEGINNING = -(2 ** 62)
 _ONE_DAY_MICROS = 86_400_000_000
 
 
-def versions(dimension: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every description a vehicle had, numbered, with its interval in force.
-
-    Version 1 is the dimension row (valid_from null, source 'table') when
-    there is one; then the updates by updated_at (source 'update'). Exact
-    repeats count once; of several rows for one instant, the smallest
-    (brand, driver, plate), nulls first, stays. valid_to is the next
-    version's valid_from. Numbering and valid_to come from one sliced
-    ordered scan, so a vehicle with very many updates is spread over tasks.
+def descriptions(dimension: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every description with the instant it took effect (valid_from).
+
+    Dimension rows are in force from the beginning (valid_from null, source
+    'table'); then come the updates (source 'update'). Exact repeats count
+    once; of several rows for one instant, the smallest (brand, driver,
+    plate), nulls first, stays.
     """
     table_rows = dimension.select("vehicle_id", F.lit(None).cast("timestamp").alias("valid_from"),
                                   *DETAIL_COLUMNS, F.lit("table").alias("source"))
@@ -104,26 +102,35 @@ def versions(dimension: DataFrame, updates: DataFrame) -> DataFrame:
                    .agg(F.min(F.struct(*DETAIL_COLUMNS)).alias("_d"))
                    .select("vehicle_id", F.col("updated_at").alias("valid_from"),
                            *[F.col("_d")[c].alias(c) for c in DETAIL_COLUMNS], F.lit("update").alias("source")))
-    both = table_rows.unionByName(per_instant)
-    start = F.coalesce(F.unix_micros(F.col("valid_from")), F.lit(_BEGINNING))
-    keyed = both.withColumn("_start", start)
+    return table_rows.unionByName(per_instant)
+
+
+def _start(to_number=F.unix_micros):
+    return F.coalesce(to_number(F.col("valid_from")), F.lit(_BEGINNING))
+
+
+def versions(dimension: DataFrame, updates: DataFrame) -> DataFrame:
+    """The :func:`descriptions` of every vehicle, numbered, with their intervals in force.
+
+    Version 1 is the dimension row when there is one; then the updates by
+    updated_at. valid_to is the next version's valid_from. Numbering and
+    valid_to come from one sliced ordered scan, so a vehicle with very many
+    updates is spread over tasks.
+    """
+    keyed = descriptions(dimension, updates).withColumn("_start", _start())
     ranked = with_rank_and_next(keyed, "vehicle_id", ["_start"], "valid_from", "version", "valid_to",
                                 slice_ms=_ONE_DAY_MICROS)
     return ranked.select("vehicle_id", F.col("version").cast("int").alias("version"), "valid_from", "valid_to",
                          *DETAIL_COLUMNS, "source")
 
 
-def enrich_as_of(alerts: DataFrame, version_table: DataFrame, ts_col: str = "ts") -> DataFrame:
-    """Left-join each alert to the description version in force at its event time.
+def enrich_as_of(alerts: DataFrame, described: DataFrame, ts_col: str = "ts") -> DataFrame:
+    """Each alert with the description in force at its event time, nulls if none was.
 
-    An equi-join on vehicle_id with the interval as an extra condition, so
-    each alert matches at most one version. Spark broadcasts the versions
-    when their size estimate allows; otherwise the join is shuffled and
-    adaptive execution splits a skewed vehicle.
+    ``described`` holds :func:`descriptions` or :func:`versions`. An ordered
+    scan carries each vehicle's last description forward to its alerts.
     """
-    t = F.timestamp_millis(F.col(ts_col))
-    v = version_table.select(F.col("vehicle_id").alias("_vid"), "valid_from", "valid_to", *DETAIL_COLUMNS)
-    cond = ((F.col("vehicle_id") == F.col("_vid"))
-            & (F.col("valid_from").isNull() | (F.col("valid_from") <= t))
-            & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
-    return alerts.join(v, cond, "left").select(*alerts.columns, *DETAIL_COLUMNS)
+    # The first whole millisecond at which a description is in force.
+    first_ms = _start(lambda at: F.unix_millis(at + F.expr("INTERVAL '0.000999' SECOND")))
+    states = described.select("vehicle_id", first_ms.alias(ts_col), _start().alias("_from"), *DETAIL_COLUMNS)
+    return with_latest_state(alerts, states, "vehicle_id", ts_col, "_from", DETAIL_COLUMNS)

@@ -42,8 +42,8 @@ def with_key_slice(df: DataFrame, key: str, order: str | Sequence[str], width: i
     Slices are counted, and those above the target are cut into narrower ones
     until none is left: a burst within one second is split as well as a busy
     day, and a stray time changes nothing. Rows that share one value of the
-    first order column are cut by the second, an integer such as an arrival
-    position. Counting reads the key and order columns once, before the plan
+    first order column are cut by the others, the last of which is an integer
+    such as an arrival position. Counting reads the key and order columns once, before the plan
     is built; only where it finds crowded slices does the plan look them up
     in a broadcast table of at most rows / ``target_rows`` entries.
     """
@@ -58,8 +58,9 @@ def with_key_slice(df: DataFrame, key: str, order: str | Sequence[str], width: i
                             & (F.col(SLICE) == F.col("_crowded_slice")), "left")
         is_crowded = F.col("_crowded_slice").isNotNull()
         if width == 1:
-            part = F.when(is_crowded, _slice_start(order[1], target_rows)).otherwise(F.lit(0))
-            return (found.withColumn(SLICE, F.struct(F.col(SLICE).alias("start"), part.alias("part")))
+            parts = [F.when(is_crowded, F.col(c)).alias(c) for c in order[1:-1]]
+            part = F.when(is_crowded, _slice_start(order[-1], target_rows)).otherwise(F.lit(0))
+            return (found.withColumn(SLICE, F.struct(F.col(SLICE).alias("start"), *parts, part.alias("part")))
                     .drop("_crowded_key", "_crowded_slice"))
         width = max(1, width // 64)
         sliced = (found.withColumn(SLICE, F.when(is_crowded, _slice_start(order[0], width)).otherwise(F.col(SLICE)))
@@ -245,3 +246,37 @@ def _rank_and_next(df: DataFrame, key: str, order: list[str], next_of: str, rank
     return joined.select(
         *df.columns, (F.col("_before") + F.col("_local_rank")).alias(rank_col),
         F.when(F.col("_is_last"), F.col("_next_slice_first")).otherwise(F.col("_local_next")).alias(next_col))
+
+
+def with_latest_state(rows: DataFrame, states: DataFrame, key: str, time: str, place: str, columns: Sequence[str],
+                      slice_ms: int = DEFAULT_SLICE_MS, target_rows: int | None = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """``rows`` with ``columns`` of the same key's latest state at or before each row's ``time``.
+
+    The latest state is the one with the greatest (``time``, ``place``), where
+    ``place`` is an integer below 2^62. A row without any such state gets
+    nulls; states without a key or time are left out. Rows and states are
+    merged into one ordered scan that carries the last state forward, so no
+    row is compared with every state of its key.
+    """
+    known = states.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+        key, time, F.col(place).cast("long").alias("_place"), F.struct(*columns).alias("_state"))
+    # Rows follow the states of the same time; the hash spreads many rows of one instant over slices.
+    after = F.lit(2 ** 62) + F.pmod(F.xxhash64(*rows.columns), F.lit(2 ** 30))
+    asking = rows.select(key, time, after.alias("_place"), F.struct(*rows.columns).alias("_row"))
+    merged = known.unionByName(asking, allowMissingColumns=True)
+    found = _per_key(merged, key, lambda both, k: _latest_state(both, k, [time, "_place"], slice_ms, target_rows))
+    return found.where(F.col("_row").isNotNull()).select("_row.*", *[F.col("_found")[c].alias(c) for c in columns])
+
+
+def _latest_state(df: DataFrame, key: str, order: list[str], slice_ms: int, target_rows: int | None) -> DataFrame:
+    sliced = with_key_slice(df, key, order, slice_ms, target_rows)
+    within = Window.partitionBy(key, SLICE).orderBy(*order)
+    local = sliced.select(
+        "*",
+        F.last("_state", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("_local"),
+        F.lead(F.lit(True)).over(within).isNull().alias("_is_last"))
+    earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = local.where(F.col("_is_last")).select(
+        key, SLICE, F.last("_local", ignorenulls=True).over(earlier).alias("_carried"))
+    joined = local.join(carried, [key, SLICE], "left")
+    return joined.select(*df.columns, F.coalesce("_local", "_carried").alias("_found"))

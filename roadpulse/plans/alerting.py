@@ -9,7 +9,8 @@ from roadpulse.functions.text import match_key
 from roadpulse.functions.timecols import hour_start, utc_day, window_start
 from roadpulse.operators import alerts as al
 from roadpulse.operators.enrich import enrich
-from roadpulse.operators.ordered import with_run_number
+from roadpulse.operators.ordered import with_prior_max, with_run_number
+from roadpulse.operators.trajectory import vehicle_speed
 from roadpulse.plans import common
 
 
@@ -267,3 +268,41 @@ def driver_speeding_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.countDistinct("vehicle_id").alias("vehicles"))
             .select("driver_key", "day", "timed_fixes", "speeding_fixes",
                     (F.col("speeding_fixes") / F.col("timed_fixes")).alias("speeding_share"), "vehicles"))
+
+
+def sensor_fault_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of faulty or missing engine readings per vehicle and UTC day, to flag failing sensors.
+
+    A failing sensor sends -40 or 32767 degrees, 0 rpm, or nothing.
+    """
+    temperature, rpm = F.col("engine_temperature"), F.col("average_rpm")
+    no_temperature = temperature.isNull() | temperature.isin(-40, 32767)
+    no_rpm = rpm.isNull() | (rpm == 0)
+    return (common.sensors(spark, tables_dir).groupBy("vehicle_id", utc_day(F.col("ts")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.count_if(no_temperature).alias("temperature_faults"),
+                 F.count_if(no_rpm).alias("rpm_faults"), F.count_if(no_temperature | no_rpm).alias("faulty_readings"))
+            .withColumn("fault_share", F.col("faulty_readings") / F.col("readings")))
+
+
+def speed_alert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the live speeding alerts differ from the complete ones, once late fixes have arrived.
+
+    The live job drops a fix that is not newer than all the vehicle's fixes
+    before it in arrival order; the alert history orders every fix by device
+    time. Alerts are 'missed' or 'spurious' in the live job, or 'changed'.
+    """
+    fixes = common.locations(spark, tables_dir)
+    before = with_prior_max(fixes, "vehicle_id", "seq", "ts", "_before")
+    accepted = before.where("_before IS NULL OR ts > _before").drop("_before")
+
+    def side(locations: DataFrame, name: str) -> DataFrame:
+        return al.speed_alerts(vehicle_speed(locations)).select(
+            "source_seq", F.struct("vehicle_id", "ts", "alert_value").alias(name))
+
+    live, complete = F.col("live"), F.col("complete")
+    kind = F.when(live.isNull(), "missed").when(complete.isNull(), "spurious").otherwise("changed")
+    both = side(accepted, "live").join(side(fixes, "complete"), "source_seq", "full")
+    either = F.coalesce(live, complete)
+    return both.where(~live["alert_value"].eqNullSafe(complete["alert_value"])).select(
+        "source_seq", either["vehicle_id"].alias("vehicle_id"), either["ts"].alias("ts"), kind.alias("correction"),
+        live["alert_value"].alias("live_value"), complete["alert_value"].alias("complete_value"))

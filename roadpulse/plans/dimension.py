@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import dimension as dm
 from roadpulse.plans import common
-from roadpulse.session import run_folder
+from roadpulse.session import run_folder, stored_once
 
 
 def dimension_seed_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,5 +53,6 @@ def enrich_refreshing(spark: SparkSession, tables_dir: str) -> DataFrame:
     alert sees the version valid at its own instant, i.e. zero staleness,
     within the 600-second bound a refreshing cache would allow.
     """
-    v = dm.versions(common.dimension(spark, tables_dir), common.table(spark, tables_dir, "description_updates"))
-    return dm.enrich_as_of(common.alerts(spark, tables_dir), v)
+    described = dm.descriptions(common.dimension(spark, tables_dir),
+                                common.table(spark, tables_dir, "description_updates"))
+    return dm.enrich_as_of(stored_once(common.alerts(spark, tables_dir), "alerts"), described)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from roadpulse.functions.geo import usable_position
 from roadpulse.functions.timecols import event_time
 from roadpulse.operators.alerts import ALERT_COLUMNS, DETAIL_COLUMNS, latest_per_key, sensor_alerts
+from roadpulse.operators.dimension import descriptions, enrich_as_of
 from roadpulse.operators.enrich import enrich
 from roadpulse.operators.ordered import with_prior_max
 from roadpulse.operators.trajectory import SPEED_COLUMNS, vehicle_speed
@@ -25,6 +26,7 @@ from roadpulse.sources import topics as tp
 from roadpulse.sources.tables import stream_table
 from roadpulse.streaming import changelog as scl
 from roadpulse.streaming.jobs import AlertJobPaths, alert_stream, hourly_alert_counts, run_fleet_alert_job
+from roadpulse.streaming.refresh import DEFAULT_TTL_SECONDS, RefreshingSnapshot, start_refreshing_enrichment
 from roadpulse.streaming.sinks import latest_by_batch, read_batches, run_available, snapshot, write_batch
 from roadpulse.streaming.speed import speed_stream as stateful_speeds
 
@@ -138,6 +140,24 @@ def enrich_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, f"{root}/data", enriched.schema).select(*ALERT_COLUMNS, *DETAIL_COLUMNS)
 
 
+def enrich_refreshing_stream(spark: SparkSession, tables_dir: str, ttl_seconds: float = DEFAULT_TTL_SECONDS,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming alerts with the description in force at their event time.
+
+    The descriptions are loaded again by the first micro-batch after they are
+    ``ttl_seconds`` old, so a live alert misses no older change.
+    """
+    root = run_folder(spark, "enrich_refreshing_stream")
+    alerts = alert_stream(stream_table(spark, tables_dir, "vehicle_location", max_files_per_trigger),
+                          stream_table(spark, tables_dir, "vehicle_info", max_files_per_trigger))
+    described = RefreshingSnapshot(lambda: descriptions(common.dimension(spark, tables_dir),
+                                                        common.table(spark, tables_dir, "description_updates")),
+                                   ttl_seconds)
+    run_available(lambda: start_refreshing_enrichment(alerts, described, f"{root}/data", f"{root}/checkpoint",
+                                                      available_now=True, join=enrich_as_of))
+    return read_batches(spark, f"{root}/data", ENRICHED_SCHEMA).select(*ALERT_COLUMNS, *DETAIL_COLUMNS)
+
+
 def latest_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest alert per vehicle, kept up to date over the alert log the alert job writes.
 

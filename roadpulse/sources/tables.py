@@ -70,6 +70,21 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("body", T.StringType()),
         T.StructField("modified", T.TimestampType()),
     ]),
+    # Named zones; the ring holds the corners of a zone's outline in order.
+    "geofences": T.StructType([
+        T.StructField("zone_id", T.LongType()),
+        T.StructField("zone_name", T.StringType()),
+        T.StructField("ring", T.ArrayType(POSITION)),
+    ]),
+    # Which road a vehicle is assigned to; an open assignment has no end.
+    "vehicle_routes": T.StructType([
+        T.StructField("assignment_id", T.LongType()),
+        T.StructField("vehicle_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("road", T.StringType()),
+        T.StructField("assigned_from", T.TimestampType()),
+        T.StructField("assigned_to", T.TimestampType()),
+    ]),
 }
 
 

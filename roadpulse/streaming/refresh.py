@@ -40,20 +40,27 @@ class RefreshingSnapshot:
         return self._df
 
 
-def enrich_batches(snapshot: RefreshingSnapshot, output_root: str) -> Callable[[DataFrame, int], None]:
+def enrich_batches(snapshot: RefreshingSnapshot, output_root: str,
+                   join: Callable[[DataFrame, DataFrame], DataFrame] = enrich) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that enriches each micro-batch of alerts with
-    the current snapshot and writes it to its own batch folder."""
+    the current snapshot and writes it to its own batch folder. ``join``
+    combines alerts and snapshot and may read the alerts more than once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(enrich(batch, snapshot.get()), output_root, batch_id)
+        batch.persist()
+        try:
+            write_batch(join(batch, snapshot.get()), output_root, batch_id)
+        finally:
+            batch.unpersist()
 
     return write
 
 
 def start_refreshing_enrichment(alerts: DataFrame, snapshot: RefreshingSnapshot, output_root: str,
-                                checkpoint: str, available_now: bool = False):
+                                checkpoint: str, available_now: bool = False,
+                                join: Callable[[DataFrame, DataFrame], DataFrame] = enrich):
     """Start a stream that enriches alerts with a TTL-refreshed dimension."""
-    writer = alerts.writeStream.foreachBatch(enrich_batches(snapshot, output_root)) \
+    writer = alerts.writeStream.foreachBatch(enrich_batches(snapshot, output_root, join)) \
         .option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

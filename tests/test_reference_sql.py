@@ -7,14 +7,14 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from roadpulse.plans import alerting, dimension, logs, operators, routes, topics, trajectory
+from roadpulse.plans import alerting, dimension, logs, operators, places, routes, topics, trajectory
 from tests.conftest import assert_same_rows
 
 PLANS = Path(trajectory.__file__).resolve().parent
 SQL = sorted(PLANS.glob("*.sql"))
-MODULES = (trajectory, alerting, logs, dimension, routes, topics, operators)
+MODULES = (trajectory, alerting, logs, dimension, routes, topics, operators, places)
 TABLES = ("vehicle_location", "vehicle_info", "vehicle_description", "description_updates", "topic_records",
-          "alert_changelog", "route_files")
+          "alert_changelog", "route_files", "geofences", "vehicle_routes")
 
 
 def job(name):
