@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from roadpulse.operators.dimension import DIMENSION_COLUMNS
+from roadpulse.operators.alerts import ALERT_COLUMNS
+from roadpulse.operators.dimension import DIMENSION_COLUMNS, enrich_as_of, versions
+from roadpulse.plans import streams
+from roadpulse.sources.tables import read_table
 from roadpulse.streaming.refresh import RefreshingSnapshot, enrich_batches
 from roadpulse.streaming.sinks import read_batches
+from tests.conftest import assert_same_rows
 
 
 def test_driver_change_seen_only_after_ttl(spark, tmp_path):
@@ -26,3 +30,12 @@ def test_driver_change_seen_only_after_ttl(spark, tmp_path):
     drivers = [r.driver_name for r in sorted(rows, key=lambda r: r.batch_id)]
     assert drivers == ["Ana", "Ana", "Ana", "Bo"]
     assert snapshot.loads == 2
+
+
+def test_streamed_alerts_get_the_description_of_their_time(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    got = streams.enrich_refreshing_stream(spark, tables)
+    described = versions(read_table(spark, tables, "vehicle_description"), read_table(spark, tables, "description_updates"))
+    expected = enrich_as_of(streams.fleet_alert_job(spark, tables).select(*ALERT_COLUMNS), described)
+    assert_same_rows(got.toPandas(), expected.toPandas())
+    assert got.count() > 0
