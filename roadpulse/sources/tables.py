@@ -88,6 +88,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Input files of one micro-batch, in bytes, unless a stream is given another limit.
+MAX_BYTES_PER_TRIGGER = 1 << 30
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -110,18 +114,26 @@ def read_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
     """Stream read of one fleet table from its earliest file, declared schema.
 
     A table stored as a folder of files is streamed file by file; a table
     stored as a single file is picked out of its folder by name. Progress is
     tracked by the checkpoint of the query that consumes the stream.
+
+    A micro-batch takes files of up to ``max_bytes_per_trigger`` in all (at
+    least one file), or ``max_files_per_trigger`` files if that is given. So a
+    replay of a long history doesn't put all of a busy vehicle's rows in one
+    task; the rest follows in later micro-batches, oldest files first.
     """
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
-    if any(not f.rstrip("/").endswith(f"/{name}.parquet") for f in files):
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
+    a_row = spark.read.schema(SCHEMAS[name]).parquet(path).select("_metadata.file_path").first()
+    if a_row is None or not a_row.file_path.endswith(f"/{name}.parquet"):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators import changelog as cl
 from roadpulse.operators.trajectory import SPEED_COLUMNS, flag_late, vehicle_speed
 from roadpulse.plans import streams, topics
-from roadpulse.sources.tables import SCHEMAS, read_locations, stream_table
+from roadpulse.sources.tables import SCHEMAS, read_locations, read_table, stream_table
 from roadpulse.streaming.sinks import read_batches, run_available, write_batch
 from roadpulse.streaming.speed import speed_stream
 from tests.conftest import assert_same_rows
@@ -180,3 +180,15 @@ def test_hourly_counts_drop_alerts_behind_the_watermark(spark, tmp_path):
     final = {r.hour_start.hour if hasattr(r.hour_start, "hour") else r.hour_start: r.alerts for r in
              latest_by_batch(read_batches(spark, f"{out}/data", counts.schema), ["hour_start", "alert_type"]).collect()}
     assert sorted(final.values()) == [1, 3]
+
+
+def test_byte_limit_splits_a_table_of_files_into_batches(spark, sf001, tmp_path):
+    readings = read_table(spark, sf001, "vehicle_info")
+    readings.repartition(4).write.parquet(str(tmp_path / "vehicle_info.parquet"))
+    stream = stream_table(spark, str(tmp_path), "vehicle_info", max_bytes_per_trigger=1)
+    out = str(tmp_path / "out")
+    run_available(lambda: stream.writeStream.foreachBatch(lambda rows, i: write_batch(rows, out, i))
+                  .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+    written = read_batches(spark, out, stream.schema)
+    assert written.select("batch_id").distinct().count() == 4
+    assert_same_rows(written.drop("batch_id").toPandas(), readings.toPandas())
