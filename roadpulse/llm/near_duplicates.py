@@ -30,13 +30,19 @@ HASHES = BANDS * BAND_ROWS
 BIT_WORDS = -(-HASHES // 64)
 LOOSE = 0.4  # estimated similarity from which a candidate link counts
 MARGIN = 0.2  # over four standard deviations of an estimate from HASHES bits
-BLOCK_SHINGLES = 3_000_000
+# A block of a neighbourhood has about so many shingles and texts at most.
+BLOCK_SHINGLES, BLOCK_TEXTS = 3_000_000, 16_384
+SET_TEXTS = 1 << 16  # texts whose numbers fit beside a 48-bit hash
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text as 48-bit hashes in order, one after
     another, and how many each text has. Words are runs without ASCII white
     space, A-Z in lower case; a text shorter than a shingle is one shingle."""
+    if len(texts) > SET_TEXTS:
+        parts = [shingle_sets(texts.slice(i, SET_TEXTS), length) for i in range(0, len(texts), SET_TEXTS)]
+        shingles, counts = map(np.concatenate, zip(*parts))
+        return shingles, counts
     words, n_words = hashed_words(texts)
     if not len(words):
         return words, n_words
@@ -178,7 +184,7 @@ def confirm(docs: DataFrame, sets: DataFrame, length: int, percent: int) -> Data
     """Confirmed links (a, b) within the neighbourhoods of candidate links."""
     near = connected(candidate_links(sets))
     blocks = (near.join(sets.select("id", "n_shingles"), "id").groupBy("component")
-              .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+              .agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)).cast("int").alias("blocks")))
     members = saved(near.join(blocks, "component"), "neighbourhoods")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,22 @@ def test_near_duplicates_equal_all_pairs(spark, data_root, table):
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+def test_shingle_sets_of_more_texts_than_16_bits_count():
+    texts = pa.array([f"page {i} of many" for i in range(70_000)])
+    shingles, counts = near_duplicates.shingle_sets(texts, 2)
+    assert (counts == 3).all()
+    tail, _ = near_duplicates.shingle_sets(texts.slice(69_000), 2)
+    assert (shingles[-3_000:] == tail).all()
+    assert len(near_duplicates.signatures(shingles, counts)[1]) == len(texts)
+
+
+def test_neighbourhoods_in_several_blocks_keep_their_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join([*words, f"end{i}"])) for i in range(40)], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
+
+
 def test_base_spans_equal_the_plain_patterns():
     rng = random.Random(5)
     parts = ["a", "b.c", "@", "x@y.zz", ".", "1", "10.2.3.4", "256.1.1.1", "+1 (275) 555-5927", "4736962573099581", " ", "-", "+", "99"]
