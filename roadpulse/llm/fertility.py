@@ -3,8 +3,10 @@
 A vocabulary learned on ordinary text spends few tokens on ordinary text. So
 characters per token, the share of tokens that are single bytes, and the
 entropy of the tokens tell text from noise. What is ordinary differs between
-languages and, for averages, with the length of a text. So documents are
-compared with those of their language that have about as many tokens.
+languages and with the length of a text. So documents are compared with those of
+their language that have about as many tokens. Noise makes every measure worse,
+never better, so limits are drawn from the better part of those documents, which
+noise leaves alone, and only on the worse side.
 """
 
 from __future__ import annotations
@@ -17,14 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.llm.common import annotate, quoted, saved
+from roadpulse.llm.common import annotate, quoted, saved, small
 
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\v\f"
-# A measure fails if it lies further from the median of its band than WIDTH
-# times the distance between the quartiles, and than this least distance.
-WIDTH = 5.0
-LEAST = {"chars_per_token": 0.12, "byte_share": 0.03, "token_entropy": 0.05}
+# A measure fails if it is worse than the BETTER quantile of its band by more than
+# WIDTH times the distance from there to the BEST quantile, and by more than this
+# least distance. Bytes are worse if there are more of them.
+BETTER, BEST, WIDTH = 0.75, 0.9, 7.0
+LEAST = {"chars_per_token": 0.02, "byte_share": 0.03, "token_entropy": 0.01}
+WORSE_IF_MORE = {"byte_share"}
 
 
 @functools.cache
@@ -109,13 +113,14 @@ def judge(docs: DataFrame, model_file: str, lang: str = "lang", text: str = "tex
           keep: list[str] | None = None) -> DataFrame:
     """Adds the measures, ``base_failed`` and ``kept`` to every row.
 
-    ``kept`` is false if the base rules fail, or if a token measure lies
-    outside the band of the row's language and length (number of tokens,
-    rounded down to a power of two). Bands come from all documents that pass
-    the base rules; rows without a language form a group of their own. A null
-    text counts as empty and fails. Repeated rows get equal results. Measures
-    are written once to the shared folder, so the texts are read once; only
-    quantile summaries are shuffled.
+    ``kept`` is false if the base rules fail, or if a token measure lies below
+    the limit for the row's language and length (number of tokens, rounded down
+    to a power of two). Limits come from all documents of the language that pass
+    the base rules and have this length, half or twice of it, after the
+    language's trend over lengths is taken off. Rows without a language form a
+    group of their own. A null text counts as empty and fails. Repeated rows get
+    equal results. Measures are written once to the shared folder, so the texts
+    are read once; only sums and quantile summaries are shuffled.
     """
     keep = docs.columns if keep is None else keep
     names = {c: f"kept{i}" for i, c in enumerate(keep)}
@@ -125,13 +130,21 @@ def judge(docs: DataFrame, model_file: str, lang: str = "lang", text: str = "tex
     measured = saved(measure(rows, model_file, "text", [*names.values(), "language"])
                      .withColumn("base_failed", base_failed())
                      .withColumn("magnitude", F.floor(F.log2(F.col("n_tokens") + 1))), "fertility")
-    quartiles = [F.percentile_approx(m, F.array(*map(F.lit, (0.25, 0.5, 0.75))), 1000).alias(f"q_{m}") for m in LEAST]
-    bands = saved(measured.where(~F.col("base_failed")).groupBy(*band).agg(*quartiles), "fertility-bands")
+    doublings = F.log2(F.col("n_tokens") + 1)
+    turned = {m: -F.col(m) if m in WORSE_IF_MORE else F.col(m) for m in LEAST}
+    trends = small(saved(measured.where(~F.col("base_failed")).groupBy("language")
+                         .agg(*(F.regr_slope(v, doublings).alias(f"slope_{m}") for m, v in turned.items())), "fertility-trends"))
+    levels = measured.join(trends, "language", "left").withColumns(
+        {f"level_{m}": v - F.coalesce(F.col(f"slope_{m}"), F.lit(0.0)) * doublings for m, v in turned.items()})
+    near = F.explode(F.array(*(F.col("magnitude") + i for i in (-1, 0, 1)))).alias("magnitude")
+    quantiles = [F.percentile_approx(f"level_{m}", F.array(F.lit(BETTER), F.lit(BEST)), 1000).alias(f"q_{m}") for m in LEAST]
+    bands = small(saved(levels.where(~F.col("base_failed")).select("language", near, *(f"level_{m}" for m in LEAST))
+                        .groupBy(*band).agg(*quantiles), "fertility-bands"))
     inside = F.lit(True)
     for m, least in LEAST.items():
         q = F.col(f"q_{m}")
-        inside &= F.abs(F.col(m) - q[1]) <= F.greatest(F.lit(least), WIDTH * (q[2] - q[0]))
+        inside &= F.col(f"level_{m}") >= q[0] - F.greatest(F.lit(least), WIDTH * (q[1] - q[0]))
     made = [c for c in measured.columns if c not in (*names.values(), *band)]
-    return (measured.join(bands, band, "left")
+    return (levels.join(bands, band, "left")
             .select(*(F.col(n).alias(c) for c, n in names.items() if c not in (*made, "kept")), *made,
                     (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept")))

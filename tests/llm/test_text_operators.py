@@ -58,6 +58,19 @@ def test_repeated_words_equal_a_plain_count():
         assert fertility.repeated_words(words) == len(covered)
 
 
+@pytest.mark.parametrize("copies", [1, 8])
+def test_symbol_noise_is_rejected_however_much_there_is(spark, data_root, copies):
+    docs = documents(spark, f"{data_root}/sf0.1")
+    judged = fertility.judge(docs, tokenizer_file("piece_bpe_32k.model"), keep=["doc_id"]).where("NOT base_failed")
+    if copies > 1:
+        noisy = judged.where("n_symbols > 0.05 * n_words").select("doc_id")
+        docs = docs.union(docs.join(noisy, "doc_id").crossJoin(spark.range(copies - 1)).select(docs.columns))
+        judged = fertility.judge(docs, tokenizer_file("piece_bpe_32k.model"), keep=["doc_id"]).where("NOT base_failed")
+    kept = {r.noisy: r.share for r in judged.groupBy((F.col("n_symbols") > 0.05 * F.col("n_words")).alias("noisy"))
+            .agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[True] < 0.15 and kept[False] > 0.99
+
+
 @pytest.mark.parametrize("table", ["sf0.01", "odd"])
 def test_near_duplicates_equal_all_pairs(spark, data_root, table):
     docs = documents(spark, f"{data_root}/{table}")
