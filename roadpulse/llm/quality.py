@@ -1,13 +1,16 @@
 """A quality classifier for graded ratings: ordinal cumulative-link regression.
 
-Every word, and every word beginning, has a weight; their sum over a text places
-the text on one scale. Ordered thresholds on it separate the grades, so all
-grades share the weights. The model gives each grade's probability, the
-expected grade, and the probability of reaching a grade, which selects texts.
+For every grade above 0, a link gives the probability that a text reaches it,
+from a threshold and the weights of the text's words and word beginnings. Each
+link has its own weights: what marks a text of the worst grade says little about
+the others. The model gives the expected grade and the probability of reaching a
+chosen grade. Texts are selected from a probability that holds back a stated
+share of worse ones, measured on rated documents that the links didn't see.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from zlib import crc32
 
 import numpy as np
@@ -23,6 +26,11 @@ MAX_RATED = 20_000
 LEAST_DOCUMENTS = 5
 STEMS = 4, 5
 BLOCK = 1_000
+# Share of the documents below the chosen grade that selection must hold back.
+CAUGHT = 0.9
+# Parts that are judged by a link fitted on the others: more if there are so few
+# documents that one fitted on half of them would be much weaker.
+FOLDS, FEW, FOLDS_OF_FEW = 2, 10_000, 5
 
 
 def features(text: str | None) -> set[int]:
@@ -66,19 +74,19 @@ def cross_sums(word: np.ndarray, text: np.ndarray, n_words: int, n_texts: int) -
     return by_text, GroupSums((pairs >> np.uint64(32)).astype(np.int32), pairs.astype(np.uint32).view(np.int32), n_words)
 
 
-class OrdinalModel:
-    """P(grade <= k) = sigmoid(thresholds[k] - sum of weights)."""
+class Link:
+    """P(grade reached) = sigmoid(sum of weights - threshold)."""
 
-    def __init__(self, weights: dict[int, float], thresholds: np.ndarray):
-        self.weights, self.thresholds = weights, thresholds
+    def __init__(self, weights: dict[int, float], threshold: float):
+        self.weights, self.threshold = weights, threshold
 
     @classmethod
-    def fit(cls, texts: list[np.ndarray], grades: np.ndarray, rounds: int = 400, rate: float = 0.05,
-            penalty: float = 5e-4) -> OrdinalModel:
-        """``texts``: feature hashes of each text; ``grades``: 0, 1, 2 and so on.
+    def fit(cls, texts: list[np.ndarray], reached: np.ndarray, rounds: int = 400, rate: float = 0.05,
+            penalty: float = 5e-4) -> Link:
+        """``texts``: feature hashes of each text; ``reached``: whether it has the grade or a better one.
 
         ``penalty`` on the absolute weights leaves words without a clear effect out."""
-        n_grades, n = int(grades.max()) + 1, len(texts)
+        n = len(texts)
         words, counts = np.unique(np.concatenate(texts), return_counts=True)
         words = words[counts >= LEAST_DOCUMENTS]
         parts = []
@@ -91,42 +99,75 @@ class OrdinalModel:
         word, text = map(np.concatenate, zip(*parts))
         del parts
         by_text, by_word = cross_sums(word, text, len(words), n)
-        below = np.cumsum(np.bincount(grades, minlength=n_grades))[:-1] / n
-        values = np.concatenate([np.zeros(len(words)), np.log((below + 1e-3) / (1 - below + 1e-3))])
+        below = 1 - reached.mean()
+        values = np.append(np.zeros(len(words)), np.log((below + 1e-3) / (1 - below + 1e-3)))
         mean, square = np.zeros_like(values), np.zeros_like(values)
         for step in range(1, rounds + 1):  # Adam on the log-likelihood
-            weights, thresholds = values[:len(words)], np.sort(values[len(words):])
-            reach = np.concatenate([np.zeros((n, 1)), sigmoid(thresholds - by_text(weights)[:, None]), np.ones((n, 1))], 1)
-            slope = reach * (1 - reach)
-            own = np.maximum(reach[np.arange(n), grades + 1] - reach[np.arange(n), grades], 1e-9)
-            high, low = slope[np.arange(n), grades + 1] / own, slope[np.arange(n), grades] / own
-            by_threshold = np.bincount(grades, -high, n_grades)[:-1] + np.bincount(grades, low, n_grades)[1:]
-            gradient = np.concatenate([by_word(high - low), by_threshold]) / n
+            error = (sigmoid(by_text(values[:-1]) - values[-1]) - reached) / n
+            gradient = np.append(by_word(error), -error.sum())
             mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
             values = values - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-3)
-            own = values[:len(words)]
+            own = values[:-1]
             if step <= rounds // 2:  # choose the words, then fit the chosen ones freely
-                shrink = rate * penalty / (np.sqrt(square[:len(words)] / (1 - 0.99 ** step)) + 1e-3)
+                shrink = rate * penalty / (np.sqrt(square[:-1] / (1 - 0.99 ** step)) + 1e-3)
                 own[:] = np.sign(own) * np.maximum(np.abs(own) - shrink, 0)
             if step == rounds // 2:
                 chosen = own != 0
-                stay = np.append(chosen, np.ones(n_grades - 1, bool))
+                stay = np.append(chosen, True)
                 words, values, mean, square = words[chosen], values[stay], mean[stay], square[stay]
                 left = chosen[word]
                 word, text = (np.cumsum(chosen) - 1)[word[left]].astype(np.int32), text[left]
                 by_text, by_word = cross_sums(word, text, len(words), n)
-        return cls(dict(zip(words.tolist(), values[:len(words)].tolist())), np.sort(values[len(words):]))
+        return cls(dict(zip(words.tolist(), values[:-1].tolist())), float(values[-1]))
+
+    def score(self, words: Iterable[int]) -> float:
+        get = self.weights.get
+        return sum(get(w, 0.0) for w in words) - self.threshold
+
+
+class OrdinalModel:
+    """A link for each grade above 0, and the least probability of reaching
+    ``select_grade`` from which a text is selected."""
+
+    def __init__(self, links: list[Link], select_grade: int, least: float):
+        self.links, self.select_grade, self.least = links, select_grade, least
+
+    @classmethod
+    def fit(cls, texts: list[np.ndarray], grades: np.ndarray, select_grade: int = 1, caught: float = CAUGHT) -> OrdinalModel:
+        """``texts``: feature hashes of each text; ``grades``: 0, 1, 2 and so on."""
+        least = least_probability(texts, grades >= select_grade, caught)
+        return cls([Link.fit(texts, grades >= g) for g in range(1, max(int(grades.max()), select_grade) + 1)], select_grade, least)
 
     def reach(self, text: str | None) -> np.ndarray:
         """The probability of each grade above 0 or a better one."""
-        get = self.weights.get
-        return sigmoid(sum(get(f, 0.0) for f in features(text)) - self.thresholds)
+        words = features(text)
+        return np.minimum.accumulate(sigmoid(np.array([link.score(words) for link in self.links])))
+
+
+def least_probability(texts: list[np.ndarray], reached: np.ndarray, caught: float) -> float:
+    """The probability, 0.5 or more, under which at least a share of ``caught``
+    of the texts that don't reach the grade lie when links judge texts that they
+    weren't fitted on. 0.5 if there are too few texts to tell."""
+    folds = FOLDS_OF_FEW if len(texts) < FEW else FOLDS
+    fold = np.arange(len(texts)) % folds
+    worse = np.flatnonzero(~reached)
+    if len(texts) < 2 * folds or not len(worse):
+        return 0.5
+    found = []
+    for k in range(folds):
+        own = np.flatnonzero(fold != k)
+        link = Link.fit([texts[i] for i in own], reached[own])
+        found += [link.score(texts[i].tolist()) for i in worse[fold[worse] == k]]
+    return max(0.5, float(np.nextafter(sigmoid(np.quantile(found, caught, method="higher")), 2)))
 
 
 def learn(docs: DataFrame, ratings: DataFrame, doc_id: str = "doc_id", text: str = "text", grade: str = "grade",
-          max_rated: int = MAX_RATED) -> OrdinalModel | None:
+          max_rated: int = MAX_RATED, select_grade: int = 1, caught: float = CAUGHT) -> OrdinalModel | None:
     """Fits the model on at most ``max_rated`` rated documents; None if there are none.
 
+    It selects documents of ``select_grade`` or better and holds back a share
+    of ``caught`` of the others.
+
     The chosen ratings, a table of that bounded size, are broadcast to the
     documents, and only their word hashes come to the driver.
     """
@@ -139,13 +180,14 @@ def learn(docs: DataFrame, ratings: DataFrame, doc_id: str = "doc_id", text: str
     if hashed.empty:
         return None
     hashed = hashed.sort_values(["id", "grade"])
-    return OrdinalModel.fit([np.frombuffer(w, np.uint32) for w in hashed["words"]], hashed["grade"].to_numpy())
+    return OrdinalModel.fit([np.frombuffer(w, np.uint32) for w in hashed["words"]], hashed["grade"].to_numpy(),
+                            select_grade, caught)
 
 
-def grade_documents(docs: DataFrame, model: OrdinalModel | None, select_grade: int = 1, least: float = 0.5,
-                    text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Adds ``expected_grade``, ``tail_probability`` (of reaching
-    ``select_grade``) and ``selected`` (it is at least ``least``).
+def grade_documents(docs: DataFrame, model: OrdinalModel | None, text: str = "text",
+                    keep: list[str] | None = None) -> DataFrame:
+    """Adds ``expected_grade``, ``tail_probability`` (of reaching the model's
+    grade of selection) and ``selected`` (it is at least the model's least one).
 
     A null text is graded as an empty one, by the thresholds alone. Without a
     model the grades are null and every row is selected. No shuffle.
@@ -155,8 +197,8 @@ def grade_documents(docs: DataFrame, model: OrdinalModel | None, select_grade: i
             if model is None:
                 return [None] * len(texts), [None] * len(texts), [True] * len(texts)
             reach = [model.reach(t) for t in texts.to_pylist()]
-            tail = [float(r[select_grade - 1]) for r in reach]
-            return [float(r.sum()) for r in reach], tail, [p >= least for p in tail]
+            tail = [float(r[model.select_grade - 1]) for r in reach]
+            return [float(r.sum()) for r in reach], tail, [p >= model.least for p in tail]
         return compute
 
     return annotate(docs, make, [text], [T.StructField("expected_grade", T.DoubleType()),

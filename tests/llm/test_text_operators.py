@@ -143,7 +143,7 @@ def test_grades_on_held_out_ratings(spark, data_root):
     held = F.col("doc_id") % 4 == 0
     graded = quality.grade_documents(docs.where(held), quality.learn(docs, grades.where(~held))).join(grades, "doc_id")
     selected = {r.grade: r.share for r in graded.groupBy("grade").agg(F.avg(F.col("selected").cast("int")).alias("share")).collect()}
-    assert selected[2] > 0.99 and selected[1] > 0.9 and selected[0] < 0.35
+    assert selected[2] > 0.99 and selected[1] > 0.9 and selected[0] < 0.15
 
 
 def test_likelihood_sums_the_network_and_prefers_the_corpus(spark):
