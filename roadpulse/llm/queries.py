@@ -1,4 +1,4 @@
-"""The text jobs, each over the whole ``documents`` table of a folder."""
+"""The text jobs, each over a whole table of a folder."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import (byte_bpe, fertility, language, mixing, near_duplicates, personal_data, pseudo_likelihood,
-                           quality, search, token_counts)
+                           quality, search, token_counts, vector_codes, web_archive)
 from roadpulse.llm.common import documents, tokenizer_file
+from roadpulse.session import run_folder
 
 PIECES, BYTE_RANKS = "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"
 
@@ -99,3 +100,16 @@ def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter(spans, lambda s: s["kind"].isin(list(personal_data.KINDS[:4])))
     return found.select("doc_id", *map(count, personal_data.KINDS[:4]), F.sha2(joined(base), 256).alias("base_sha256"),
                         joined(spans).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all web pages to archives, equal ones once, and returns what the archives hold."""
+    folder = f"{run_folder(spark, 'web-archive')}/records"
+    web_archive.write_archives(spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet"), folder)
+    return web_archive.read_archives(spark, folder).withColumns(
+        {c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable vector's code, with its error and that of its label."""
+    return vector_codes.compress(spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet"))
