@@ -30,8 +30,9 @@ def hour_start(ts: Column) -> Column:
 
 
 def utc_day(ts: Column) -> Column:
-    """UTC calendar date of the instant ``ts`` milliseconds, in any session time zone."""
-    return F.date_from_unix_date(((ts - F.pmod(ts, F.lit(86_400_000))) / 86_400_000).cast("int"))
+    """UTC calendar date of the instant ``ts`` milliseconds, in any session time zone; null where :func:`event_time` is."""
+    known = F.when(ts.between(FIRST_MS, LAST_MS), ts)
+    return F.date_from_unix_date(((known - F.pmod(known, F.lit(86_400_000))) / 86_400_000).cast("int"))
 
 
 def instant_hour_start(instant: Column) -> Column:
@@ -41,8 +42,9 @@ def instant_hour_start(instant: Column) -> Column:
 
 
 def window_start(ts: Column, width_ms: int) -> Column:
-    """Start of the ``width_ms`` window since the epoch that holds ``ts``."""
-    return F.timestamp_millis(ts - F.pmod(ts, F.lit(width_ms)))
+    """Start of the ``width_ms`` window since the epoch that holds ``ts``; null where :func:`event_time` is."""
+    known = F.when(ts.between(FIRST_MS, LAST_MS), ts)
+    return F.timestamp_millis(known - F.pmod(known, F.lit(width_ms)))
 
 
 def timestamp_to_millis(col: Column) -> Column:

@@ -87,7 +87,7 @@ def road_legs(files: DataFrame) -> DataFrame:
     fewer than two points."""
     placed = ranked_points(roads(files)).select("path", "road", F.filter(
         "ordered", lambda p: p["lat"].isNotNull() & p["lon"].isNotNull()).alias("p")).where(F.size("p") >= 2)
-    n = F.size("p") - 1
+    n = F.greatest(F.size("p") - 1, F.lit(0))  # Spark may compute this before it drops short roads
     legs = F.zip_with(F.slice("p", 1, n), F.slice("p", 2, n), lambda a, b: F.struct(
         a["lat"].alias("lat1"), a["lon"].alias("lon1"), b["lat"].alias("lat2"), b["lon"].alias("lon2")))
     return placed.select("path", "road", legs.alias("legs"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators import places
 from roadpulse.operators.alerts import sensor_alerts
 from roadpulse.operators.ordered import with_latest_state
+from roadpulse.operators.road_matching import match_roads
 from roadpulse.operators.trajectory import usable_fixes
 from roadpulse.plans import common
 
@@ -32,3 +33,9 @@ def engine_alert_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
                               ["lat", "lon", "fix_ts"])
     return found.select("alert_type", "source_seq", "vehicle_id", "alert_value", "ts", "lat", "lon",
                         (F.col("ts") - F.col("fix_ts")).alias("position_age_ms"))
+
+
+def road_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The road nearest to each GPS fix and its distance, for speed and traffic figures per road."""
+    found = match_roads(usable_fixes(common.locations(spark, tables_dir)), common.table(spark, tables_dir, "route_files"))
+    return found.select("seq", "vehicle_id", "ts", "path", "road", "distance_km")

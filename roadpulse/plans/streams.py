@@ -7,6 +7,8 @@ earliest file with declared schemas.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,19 +18,20 @@ from roadpulse.functions.timecols import event_time
 from roadpulse.operators.alerts import ALERT_COLUMNS, DETAIL_COLUMNS, latest_per_key, sensor_alerts
 from roadpulse.operators.dimension import descriptions, enrich_as_of
 from roadpulse.operators.enrich import enrich
-from roadpulse.operators.ordered import with_prior_max
-from roadpulse.operators.trajectory import SPEED_COLUMNS, vehicle_speed
+from roadpulse.operators.trajectory import SPEED_COLUMNS
 from roadpulse.plans import common
 from roadpulse.plans.topics import DECODE_COLUMNS, route_of
 from roadpulse.plans.trajectory import location_documents
 from roadpulse.session import run_folder
 from roadpulse.sources import topics as tp
+from roadpulse.sources.replay import Feed, replay
 from roadpulse.sources.tables import stream_table
-from roadpulse.streaming import changelog as scl
-from roadpulse.streaming.jobs import AlertJobPaths, alert_stream, hourly_alert_counts, run_fleet_alert_job
-from roadpulse.streaming.refresh import DEFAULT_TTL_SECONDS, RefreshingSnapshot, start_refreshing_enrichment
-from roadpulse.streaming.sinks import latest_by_batch, read_batches, run_available, snapshot, write_batch
-from roadpulse.streaming.speed import speed_stream as stateful_speeds
+from roadpulse.streaming.changelog import LiveChangelog
+from roadpulse.streaming.jobs import AlertJobPaths, hourly_alert_counts, read_log, run_fleet_alert_job, start_alerts
+from roadpulse.streaming.offsets import SeenOffsets
+from roadpulse.streaming.refresh import DEFAULT_TTL_SECONDS, RefreshingSnapshot, enrich_batches
+from roadpulse.streaming.sinks import batch_path, latest_by_batch, read_batches, run_available, snapshot, write_batch
+from roadpulse.streaming.speed import SPEED, EventTimeSpeeds, start_speeds
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
@@ -76,50 +79,62 @@ def scan_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, f"{root}/data", s.schema).drop("batch_id")
 
 
+def _inputs(spark: SparkSession, tables_dir: str, root: str, max_files: int | None) -> tuple[Feed, DataFrame]:
+    """Locations in arrival order, on which speeds depend, and engine readings as their files come."""
+    return (replay(spark, tables_dir, "vehicle_location", f"{root}/replay", max_files),
+            stream_table(spark, tables_dir, "vehicle_info", max_files))
+
+
 def speed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-fix speed on the location stream with each vehicle's last accepted fix as state.
 
-    ``max_files_per_trigger`` bounds each micro-batch, and with it the rows
-    of one vehicle that one task handles.
+    ``max_files_per_trigger`` bounds each micro-batch; without it, 1 GB of files does.
     """
     root = run_folder(spark, "speed_stream")
-    s = stateful_speeds(stream_table(spark, tables_dir, "vehicle_location", max_files_per_trigger))
-    _run_append(s, root)
-    return read_batches(spark, f"{root}/data", s.schema).select(*SPEED_COLUMNS)
+    locations = replay(spark, tables_dir, "vehicle_location", f"{root}/replay", max_files_per_trigger)
+    run_available(lambda: start_speeds(spark, locations, root))
+    return read_batches(spark, f"{root}/speeds", spark.createDataFrame([], SPEED).schema).select(*SPEED_COLUMNS)
 
 
 def speed_stream_watermark(spark: SparkSession, tables_dir: str, delay_ms: int = 1000,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-fix speed under a fleet-wide event-time watermark.
+    """Per-fix speed under a fleet-wide event-time watermark, over the stored history.
 
     In arrival order, a fix at or behind the latest time any vehicle has sent
-    before, minus ``delay_ms``, is dropped. The others go to a log; their
-    speeds follow from their order in event time, so a fix that is late by
-    less than the delay still counts in its place. How the stream is cut into
-    micro-batches changes nothing: the latest time so far is always that of
-    a logged fix, and each batch takes it from the batches before.
+    before, minus ``delay_ms``, is dropped; the others count in the order of their device
+    times. The stored table ends, so what is still held then counts at once.
     """
     root = run_folder(spark, "speed_stream_watermark")
-    locations = stream_table(spark, tables_dir, "vehicle_location", max_files_per_trigger)
+    locations = replay(spark, tables_dir, "vehicle_location", f"{root}/replay", max_files_per_trigger)
+    job = EventTimeSpeeds(spark, locations, root, delay_ms)
+    run_available(lambda: job.start(available_now=True))
+    return job.written_speeds().unionByName(job.held_speeds())
 
-    def keep_timely(batch: DataFrame, batch_id: int) -> None:
-        logged = read_batches(batch.sparkSession, f"{root}/data", locations.schema).where(F.col("batch_id") < batch_id)
-        latest = logged.agg(F.max("ts")).first()[0]
-        seen = with_prior_max(batch.withColumn("_fleet", F.lit(0)), "_fleet", "seq", "ts", "_seen")
-        before = F.greatest(F.col("_seen"), F.lit(latest).cast("long"))
-        timely = before.isNull() | (F.col("ts") > before - delay_ms)
-        write_batch(seen.where(timely).select(*locations.columns), f"{root}/data", batch_id)
 
-    run_available(lambda: locations.writeStream.foreachBatch(keep_timely)
-                  .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    return vehicle_speed(read_batches(spark, f"{root}/data", locations.schema).drop("batch_id"))
+def event_time_speed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live per-fix speed in device-time order.
+
+    A fix's speed is written once no earlier fix can follow; after five seconds
+    without input, all held fixes are released. The job runs like on a live stream and is stopped then.
+    """
+    root = run_folder(spark, "event_time_speed_stream")
+    locations = replay(spark, tables_dir, "vehicle_location", f"{root}/replay", max_files_per_trigger)
+    released = threading.Event()
+    job = EventTimeSpeeds(spark, locations, root, on_release=released.set)
+    query = job.start()
+    while query.isActive and (not released.wait(0.5) or query.status["isTriggerActive"]):
+        pass
+    query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+    return job.written_speeds()
 
 
 def _alert_job(spark: SparkSession, tables_dir: str, job: str, max_files_per_trigger: int | None = None
                ) -> AlertJobPaths:
-    paths = AlertJobPaths.under(run_folder(spark, job))
-    run_fleet_alert_job(spark, stream_table(spark, tables_dir, "vehicle_location", max_files_per_trigger),
-                        stream_table(spark, tables_dir, "vehicle_info", max_files_per_trigger),
+    root = run_folder(spark, job)
+    paths = AlertJobPaths.under(root)
+    run_fleet_alert_job(spark, *_inputs(spark, tables_dir, root, max_files_per_trigger),
                         common.dimension(spark, tables_dir), paths)
     return paths
 
@@ -127,17 +142,17 @@ def _alert_job(spark: SparkSession, tables_dir: str, job: str, max_files_per_tri
 def fleet_alert_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming alert job: both keyed logs written; returns the enriched log."""
     paths = _alert_job(spark, tables_dir, "fleet_alert_job", max_files_per_trigger)
-    return read_batches(spark, paths.enriched_log, ENRICHED_SCHEMA).select(*ALERT_COLUMNS, *DETAIL_COLUMNS)
+    return read_log(spark, paths.enriched_log, paths, ENRICHED_SCHEMA).select(*ALERT_COLUMNS, *DETAIL_COLUMNS)
 
 
 def enrich_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming alerts enriched from a dimension snapshot loaded when the stream starts."""
     root = run_folder(spark, "enrich_stream")
-    alerts = alert_stream(stream_table(spark, tables_dir, "vehicle_location"),
-                          stream_table(spark, tables_dir, "vehicle_info"))
-    enriched = enrich(alerts, snapshot(spark, common.dimension(spark, tables_dir), f"{root}/dimension"))
-    _run_append(enriched, root)
-    return read_batches(spark, f"{root}/data", enriched.schema).select(*ALERT_COLUMNS, *DETAIL_COLUMNS)
+    described = snapshot(spark, common.dimension(spark, tables_dir), f"{root}/dimension")
+    run_available(lambda: start_alerts(
+        spark, *_inputs(spark, tables_dir, root, None), f"{root}/checkpoint", f"{root}/state",
+        lambda alerts, batch_id: write_batch(enrich(alerts, described), f"{root}/data", batch_id)))
+    return read_batches(spark, f"{root}/data", ENRICHED_SCHEMA).select(*ALERT_COLUMNS, *DETAIL_COLUMNS)
 
 
 def enrich_refreshing_stream(spark: SparkSession, tables_dir: str, ttl_seconds: float = DEFAULT_TTL_SECONDS,
@@ -148,13 +163,12 @@ def enrich_refreshing_stream(spark: SparkSession, tables_dir: str, ttl_seconds:
     ``ttl_seconds`` old, so a live alert misses no older change.
     """
     root = run_folder(spark, "enrich_refreshing_stream")
-    alerts = alert_stream(stream_table(spark, tables_dir, "vehicle_location", max_files_per_trigger),
-                          stream_table(spark, tables_dir, "vehicle_info", max_files_per_trigger))
     described = RefreshingSnapshot(lambda: descriptions(common.dimension(spark, tables_dir),
                                                         common.table(spark, tables_dir, "description_updates")),
                                    ttl_seconds)
-    run_available(lambda: start_refreshing_enrichment(alerts, described, f"{root}/data", f"{root}/checkpoint",
-                                                      available_now=True, join=enrich_as_of))
+    run_available(lambda: start_alerts(
+        spark, *_inputs(spark, tables_dir, root, max_files_per_trigger), f"{root}/checkpoint", f"{root}/state",
+        enrich_batches(described, f"{root}/data", enrich_as_of)))
     return read_batches(spark, f"{root}/data", ENRICHED_SCHEMA).select(*ALERT_COLUMNS, *DETAIL_COLUMNS)
 
 
@@ -219,24 +233,27 @@ def alerts_per_type_hourly_stream(spark: SparkSession, tables_dir: str, delay: s
     return latest_by_batch(read_batches(spark, f"{root}/data", hourly.schema), ["hour_start", "alert_type"])
 
 
-def changelog_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def changelog_snapshot_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The enriched-alert changelog kept as a live table from its record stream."""
-    root = run_folder(spark, "changelog_live")
-    winners = scl.changelog_winners(stream_table(spark, tables_dir, "alert_changelog"))
-    _run_update(winners, root)
-    final = latest_by_batch(read_batches(spark, f"{root}/data", winners.schema), "key_id")
-    return scl.live_rows(final)
+    live = LiveChangelog(spark, run_folder(spark, "changelog_live"))
+    run_available(lambda: live.start(stream_table(spark, tables_dir, "alert_changelog", max_files_per_trigger)))
+    return live.rows()
 
 
-def decode_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decode_topic_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Decode the raw input topics continuously; typed rows per schema, a quarantine for the rest.
 
-    Records already seen (same topic, partition, offset) are dropped with
-    streaming de-duplication state.
+    Records already seen (same topic, partition, offset) are dropped, however long ago they came.
     """
     root = run_folder(spark, "decode_stream")
-    records = stream_table(spark, tables_dir, "topic_records").dropDuplicates(["topic", "partition", "offset"])
-    decoded = tp.decode_records(records).select(*DECODE_COLUMNS)
-    routed = decoded.withColumn("route", route_of(F.col("status"), F.col("schema_id")))
-    _run_append(routed, root)
-    return read_batches(spark, f"{root}/data", routed.schema).select(*DECODE_COLUMNS)
+    seen = SeenOffsets(spark, f"{root}/seen")
+
+    def decode(records: DataFrame, batch_id: int) -> None:
+        decoded = tp.decode_records(seen.unseen(records, batch_id)).select(*DECODE_COLUMNS)
+        write_batch(decoded.withColumn("route", route_of(F.col("status"), F.col("schema_id"))), f"{root}/data", batch_id)
+        seen.remember(spark.read.parquet(batch_path(f"{root}/data", batch_id)), batch_id)
+
+    records = stream_table(spark, tables_dir, "topic_records", max_files_per_trigger)
+    run_available(lambda: records.writeStream.foreachBatch(decode).option("checkpointLocation", f"{root}/checkpoint")
+                  .trigger(availableNow=True).start())
+    return spark.read.parquet(f"{root}/data/b*").select(*DECODE_COLUMNS)

@@ -2,79 +2,64 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.operators.changelog import ALERT_VALUE_SCHEMA, is_json_object, record_key
+from roadpulse.operators.changelog import ALERT_VALUE_SCHEMA, SNAPSHOT_COLUMNS, parse_alert_records
+from roadpulse.streaming.sinks import finish_batch, read_batches
+from roadpulse.streaming.state import StateTable
 
-WINNER_SCHEMA = "key_id long, kind string, value string, partition int, offset long"
-# Per key: the partitions seen, and the record that wins under each order
-# (offset order within one partition; (timestamp, partition, offset) across
-# partitions). A deleted key keeps only these ordering marks, never a row.
-CHANGELOG_STATE_SCHEMA = ("pmin int, pmax int, "
-                          "o_kind string, o_value string, o_partition int, o_offset long, "
-                          "t_kind string, t_value string, t_ts long, t_partition int, t_offset long")
+VALUE = f"struct<{', '.join(f'{f.name}: {f.dataType.simpleString()}' for f in ALERT_VALUE_SCHEMA)}>"
+RECORD = f"struct<kind: string, v: {VALUE}, partition: int, offset: bigint, timestamp: timestamp>"
+# Per key the record that wins in offset order, the one that wins by time, and the partitions seen.
+MARKS = f"key_id long, by_offset {RECORD}, by_time {RECORD}, first_partition int, last_partition int"
+TABLE = "vehicle_id long, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ALERT_VALUE_SCHEMA
+                                        if f.name != "vehicle_id") + ", partition int, offset long"
 
 
-def _apply_records():
-    """The stateful function, built as a closure so it ships to workers by value."""
+def winning(marks: DataFrame) -> DataFrame:
+    """One row of marks per key. Merging a record twice changes nothing, so replays need no state of their own."""
+    time = F.struct("by_time.timestamp", "by_time.partition", "by_time.offset")
+    return marks.groupBy("key_id").agg(
+        F.max_by("by_offset", "by_offset.offset").alias("by_offset"), F.max_by("by_time", time).alias("by_time"),
+        F.min("first_partition").alias("first_partition"), F.max("last_partition").alias("last_partition"))
 
-    def apply(key, batches, state):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        if state.exists:
-            (pmin, pmax, o_kind, o_value, o_part, o_off, t_kind, t_value, t_ts, t_part, t_off) = state.get
-        else:
-            pmin = pmax = o_part = o_off = t_ts = t_part = t_off = None
-            o_kind = o_value = t_kind = t_value = None
-        for r in rows.itertuples(index=False):
-            part, off, ts = int(r.partition), int(r.offset), int(r.ts_us)
-            pmin = part if pmin is None else min(pmin, part)
-            pmax = part if pmax is None else max(pmax, part)
-            value = None if r.kind == "delete" else r.value
-            if o_off is None or off > o_off:
-                o_kind, o_value, o_part, o_off = r.kind, value, part, off
-            if t_ts is None or (ts, part, off) > (t_ts, t_part, t_off):
-                t_kind, t_value, t_ts, t_part, t_off = r.kind, value, ts, part, off
-        one_partition = pmin == pmax
-        kind, value, part, off = ((o_kind, o_value, o_part, o_off) if one_partition
-                                  else (t_kind, t_value, t_part, t_off))
-        if o_kind == "delete":
-            o_value = None
-        if t_kind == "delete":
-            t_value = None
-        state.update((pmin, pmax, o_kind, o_value, o_part, o_off, t_kind, t_value, t_ts, t_part, t_off))
-        yield pd.DataFrame({"key_id": [int(key[0])], "kind": [kind], "value": [value],
-                            "partition": [part], "offset": [off]})
 
-    return apply
+class LiveChangelog:
+    """The changelog as a stored table that each micro-batch brings up to date.
 
+    The rows of deleted keys leave the table. What remains of such a key are marks of
+    its last record, so that an older one that arrives later doesn't bring it back.
+    """
 
-def changelog_winners(records: DataFrame) -> DataFrame:
-    """Per key touched in a micro-batch, the record that currently wins.
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self.marks = StateTable(spark, f"{root}/marks", MARKS, ["key_id"])
+        self.table = StateTable(spark, f"{root}/table", TABLE, ["vehicle_id"])
 
-    Null values delete, JSON objects replace, other values are ignored.
-    Applying a record twice changes nothing (a copy never beats itself), so
-    replayed copies need no separate de-duplication state.
-    """
-    value = F.col("value")
-    kind = F.when(value.isNull(), F.lit("delete")).when(is_json_object(value), F.lit("upsert"))
-    parsed = (records
-              .select(record_key(F.col("key")).alias("key_id"), "partition", "offset",
-                      F.unix_micros(F.col("timestamp")).alias("ts_us"), kind.alias("kind"), "value")
-              .where(F.col("kind").isNotNull() & F.col("key_id").isNotNull()))
-    return parsed.groupBy("key_id").applyInPandasWithState(
-        _apply_records(), WINNER_SCHEMA, CHANGELOG_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    def apply(self, records: DataFrame, batch_id: int) -> None:
+        record = F.struct("kind", "v", "partition", "offset", "timestamp")
+        new = winning(parse_alert_records(records).where("kind != 'invalid' AND key_id IS NOT NULL").select(
+            "key_id", record.alias("by_offset"), record.alias("by_time"), F.col("partition").alias("first_partition"),
+            F.col("partition").alias("last_partition")))
+        known = self.marks.before(batch_id).join(new.select("key_id"), "key_id", "left_semi")
+        merged = winning(known.unionByName(new)).persist()
+        try:
+            self.marks.write(merged, batch_id)
+            last = F.when(F.col("first_partition") == F.col("last_partition"), F.col("by_offset")).otherwise(F.col("by_time"))
+            rows = merged.select(F.col("key_id").alias("vehicle_id"), last.alias("last"))
+            self.table.write(rows.select("vehicle_id", *(F.col(f"last.v.{c}") for c in SNAPSHOT_COLUMNS[1:-2]), "last.partition",
+                                         "last.offset", (F.col("last.kind") == "delete").alias("deleted")), batch_id)
+        finally:
+            merged.unpersist()
+        finish_batch(self.spark, f"{self.root}/finished", batch_id)
 
+    def start(self, records: DataFrame, available_now: bool = True) -> StreamingQuery:
+        writer = records.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.root}/checkpoint")
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-def live_rows(winners: DataFrame) -> DataFrame:
-    """Table rows from winning records: deletes vanish, values are parsed."""
-    v = F.from_json(F.col("value"), ALERT_VALUE_SCHEMA)
-    return winners.where(F.col("kind") == "upsert").select(
-        F.col("key_id").alias("vehicle_id"),
-        *[v[c].alias(c) for c in ALERT_VALUE_SCHEMA.fieldNames() if c != "vehicle_id"],
-        "partition", "offset")
+    def rows(self) -> DataFrame:
+        """The table as the last finished micro-batch left it."""
+        last = read_batches(self.spark, f"{self.root}/finished", self.spark.range(0).select().schema).agg(F.max("batch_id")).first()[0]
+        return self.table.before(0 if last is None else last + 1)

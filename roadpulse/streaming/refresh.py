@@ -54,14 +54,3 @@ def enrich_batches(snapshot: RefreshingSnapshot, output_root: str,
             batch.unpersist()
 
     return write
-
-
-def start_refreshing_enrichment(alerts: DataFrame, snapshot: RefreshingSnapshot, output_root: str,
-                                checkpoint: str, available_now: bool = False,
-                                join: Callable[[DataFrame, DataFrame], DataFrame] = enrich):
-    """Start a stream that enriches alerts with a TTL-refreshed dimension."""
-    writer = alerts.writeStream.foreachBatch(enrich_batches(snapshot, output_root, join)) \
-        .option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()

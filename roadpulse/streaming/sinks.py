@@ -39,6 +39,21 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
         return spark.createDataFrame([], full)
 
 
+def finish_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Marks a micro-batch as finished, after all its outputs are written."""
+    write_batch(spark.range(1).select(), root, batch_id)
+
+
+def finished_batches(spark: SparkSession, data: str, marks: str, schema: T.StructType) -> DataFrame:
+    """The batches under ``data`` up to the last one marked under ``marks``.
+
+    A micro-batch starts only after the one before has finished, so at most the
+    newest is incomplete; of several outputs, readers see that batch in all or none.
+    """
+    last = read_batches(spark, marks, T.StructType()).agg(F.max(BATCH_COLUMN)).first()[0]
+    return read_batches(spark, data, schema).where(F.col(BATCH_COLUMN) <= F.lit(-1 if last is None else last))
+
+
 def latest_by_batch(df: DataFrame, key: str | list[str]) -> DataFrame:
     """Per key, the row written by the latest batch (for update-mode outputs)."""
     keys = [key] if isinstance(key, str) else key

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import functions as F
 
 from roadpulse.operators import changelog as cl
-from roadpulse.operators import routes
-from roadpulse.plans import logs, streams
+from roadpulse.operators import ordered, routes
+from roadpulse.plans import alerting, logs, streams, topics
 from roadpulse.plans.logs import alert_documents
 from roadpulse.sources import topics as tp
+from roadpulse.sources.tables import SCHEMAS
 
 
 def test_only_whole_json_objects_with_a_real_time_are_exported(spark):
@@ -30,12 +33,30 @@ def test_a_road_that_is_no_array_makes_the_file_unparsable(spark):
     assert [r.road for r in routes.usable(files).collect()] == ["B"]
 
 
-def test_alerts_beyond_the_schema_are_set_aside_not_published_as_deletes(spark):
+def test_alerts_beyond_the_schema_are_set_aside_not_published_as_deletes(spark, tmp_path):
     alerts = spark.createDataFrame([(7, "X", 1), (2_147_483_653, "X", 2)], "vehicle_id long, alert_type string, source_seq long")
     fields = [("vehicle_id", "int"), ("alert_type", "string")]
     sent = tp.encode_alert_records(alerts, "t", 1, fields).collect()
     assert [r.source_seq for r in sent] == [1] and sent[0].value is not None
-    assert [r.source_seq for r in tp.unencodable_alerts(alerts, 1, fields).collect()] == [2]
+    dump = topics.write_topic(tp.framed_alerts(alerts, "t", 1, fields), str(tmp_path / "dump"))
+    assert [r.asDict() for r in dump.collect()] == [r.asDict() for r in sent]
+    assert [tuple(r) for r in topics.quarantined_alerts(spark, str(tmp_path / "dump")).collect()] == [(2_147_483_653, "X", 2)]
+
+
+def test_absurd_clocks_have_no_hour_and_no_day(spark, tmp_path):
+    readings = [(1, 7, 215, 8000, 9_223_372_036_854_775_807), (2, 7, 215, 8000, -9_223_372_036_854_775_808), (3, 7, 100, 2000, 0)]
+    spark.createDataFrame(readings, SCHEMAS["vehicle_info"]).write.parquet(str(tmp_path / "vehicle_info.parquet"))
+    assert alerting.sensor_fault_rates(spark, str(tmp_path)).count() == 2
+    assert alerting.sensor_window_stats(spark, str(tmp_path)).count() == 2
+
+
+def test_log_positions_of_a_very_crowded_instant(spark, monkeypatch):
+    """All alerts of a vehicle at one time, and slices of few rows: positions still follow source_seq, then type."""
+    monkeypatch.setattr(cl, "with_run_number", functools.partial(ordered.with_run_number, target_rows=10))
+    rows = [(7, kind, 1, 1_700_000_000_000, seq) for seq in range(40) for kind in ("EXCESSIVE_RPM", "ENGINE_OVERHEAT")]
+    alerts = spark.createDataFrame(rows, "vehicle_id long, alert_type string, alert_value int, ts long, source_seq long")
+    found = sorted((r.log_position, r.source_seq, r.alert_type) for r in cl.keyed_log(alerts).collect())
+    assert found == [(i + 1, *x) for i, x in enumerate(sorted((r[4], r[1]) for r in rows))]
 
 
 def test_merged_state_is_kept_between_runs(spark, sf001, tmp_path):

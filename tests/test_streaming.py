@@ -12,7 +12,7 @@ from roadpulse.operators.trajectory import SPEED_COLUMNS, flag_late, vehicle_spe
 from roadpulse.plans import streams, topics
 from roadpulse.sources.tables import SCHEMAS, read_locations, read_table, stream_table
 from roadpulse.streaming.sinks import read_batches, run_available, write_batch
-from roadpulse.streaming.speed import speed_stream
+from roadpulse.streaming.speed import EventTimeSpeeds, start_speeds
 from tests.conftest import assert_same_rows
 
 
@@ -27,16 +27,14 @@ def stage(df, folder: str, parts: int) -> None:
 
 
 def run_speeds(spark, tables: str, out: str) -> None:
-    s = speed_stream(stream_table(spark, tables, "vehicle_location", max_files_per_trigger=1))
-    run_available(lambda: s.writeStream.foreachBatch(lambda b, i: write_batch(b, f"{out}/data", i))
-                  .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    run_available(lambda: start_speeds(spark, stream_table(spark, tables, "vehicle_location", max_files_per_trigger=1), out))
 
 
 def test_stream_over_micro_batches_equals_batch_over_accepted_fixes(spark, odd, tmp_path):
     locs = read_locations(spark, odd)
     stage(locs, str(tmp_path / "in"), 4)
     run_speeds(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    got = read_batches(spark, str(tmp_path / "out" / "data"), vehicle_speed(locs).schema)
+    got = read_batches(spark, str(tmp_path / "out" / "speeds"), vehicle_speed(locs).schema)
     assert got.select("batch_id").distinct().count() == 4
     accepted = flag_late(locs, delay_ms=0).where(~F.col("late")).select("seq")
     expected = vehicle_speed(locs.join(accepted, "seq"))
@@ -54,7 +52,7 @@ def test_pair_split_by_restart_is_emitted_once(spark, tmp_path):
     run_speeds(spark, tables, out)
     run_speeds(spark, tables, out)
     speed_schema = vehicle_speed(first).schema
-    rows = sorted((r.seq, r.speed_kmh) for r in read_batches(spark, f"{out}/data", speed_schema).collect())
+    rows = sorted((r.seq, r.speed_kmh) for r in read_batches(spark, f"{out}/speeds", speed_schema).collect())
     assert rows[0] == (1, 0.0) and rows[1][0] == 2 and rows[1][1] == pytest.approx(133.433912, abs=1e-6)
     assert len(rows) == 2
 
@@ -102,13 +100,12 @@ def test_lagging_clock_kept_per_key_dropped_by_watermark(spark, tmp_path):
         spark.createDataFrame(rows, SCHEMAS["vehicle_location"]).coalesce(1).write.mode("append") \
             .parquet(f"{tables}/vehicle_location.parquet")
         time.sleep(1.1)  # file streams take files in modification-time order
-    kept = {}
-    for policy in ("per_key", "watermark"):
-        out = str(tmp_path / policy)
-        s = speed_stream(stream_table(spark, tables, "vehicle_location", max_files_per_trigger=1), policy)
-        run_available(lambda: s.writeStream.foreachBatch(lambda b, i: write_batch(b, f"{out}/data", i))
-                      .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-        kept[policy] = sorted(r.seq for r in read_batches(spark, f"{out}/data", s.schema).collect())
+    schema = vehicle_speed(spark.createDataFrame([], SCHEMAS["vehicle_location"])).schema
+    run_speeds(spark, tables, str(tmp_path / "per_key"))
+    kept = {"per_key": sorted(r.seq for r in read_batches(spark, str(tmp_path / "per_key" / "speeds"), schema).collect())}
+    job = EventTimeSpeeds(spark, stream_table(spark, tables, "vehicle_location", max_files_per_trigger=1), str(tmp_path / "time"))
+    run_available(lambda: job.start(available_now=True))
+    kept["watermark"] = sorted(r.seq for r in job.written_speeds().unionByName(job.held_speeds()).collect())
     assert kept["per_key"] == [1, 2, 3, 4, 5]
     assert kept["watermark"] == [1, 2, 3]
 
@@ -135,25 +132,16 @@ def test_latest_alert_stream_equals_batch_latest(spark, odd):
     assert_same_rows(streams.latest_alert_stream(spark, odd).toPandas(), expected.toPandas())
 
 
-def test_changelog_stream_over_micro_batches(spark, odd, tmp_path):
-    from roadpulse.streaming import changelog as scl
-    raw = spark.read.parquet(f"{odd}/alert_changelog.parquet")
-    bounds = raw.agg(F.min("offset"), F.max("offset")).first()
-    width = (bounds[1] - bounds[0]) // 3 + 1
-    for k in range(3):
-        lo = bounds[0] + k * width
-        raw.where((F.col("offset") >= lo) & (F.col("offset") < lo + width)).coalesce(1).write.mode("append") \
-            .parquet(str(tmp_path / "in" / "alert_changelog.parquet"))
-    winners = scl.changelog_winners(stream_table(spark, str(tmp_path / "in"), "alert_changelog",
-                                                 max_files_per_trigger=1))
-    out = str(tmp_path / "out")
-    run_available(lambda: winners.writeStream.outputMode("update")
-                  .foreachBatch(lambda b, i: write_batch(b, f"{out}/data", i))
-                  .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-    from roadpulse.streaming.sinks import latest_by_batch
-    final = scl.live_rows(latest_by_batch(read_batches(spark, f"{out}/data", winners.schema), "key_id"))
-    assert read_batches(spark, f"{out}/data", winners.schema).select("batch_id").distinct().count() == 3
-    assert_same_rows(final.toPandas(), cl.snapshot(raw).toPandas())
+def test_record_streams_over_micro_batches_and_replays(spark, odd, tmp_path):
+    """Cut at random, with every record of the first file sent again in the last."""
+    for name in ("alert_changelog", "topic_records"):
+        raw = spark.read.parquet(f"{odd}/{name}.parquet")
+        for part in (*raw.randomSplit([1.0, 1.0], seed=3), raw.randomSplit([1.0, 1.0], seed=3)[0]):
+            part.coalesce(1).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+    found = streams.changelog_snapshot_stream(spark, str(tmp_path), max_files_per_trigger=1)
+    assert_same_rows(found.toPandas(), cl.snapshot(spark.read.parquet(f"{odd}/alert_changelog.parquet")).toPandas())
+    found = streams.decode_topic_stream(spark, str(tmp_path), max_files_per_trigger=1)
+    assert_same_rows(found.toPandas(), topics.decode_topic(spark, odd).toPandas())
 
 
 def test_hourly_counts_drop_alerts_behind_the_watermark(spark, tmp_path):
