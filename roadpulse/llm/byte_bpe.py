@@ -22,7 +22,7 @@ from roadpulse.llm.common import annotate, map_batches
 
 # The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 4096
+LEAF_CHARS = 256
 WINDOW_CHARS = 64
 SAFE_CUT = re.compile(r"(?<=\S)[ \n]|(?<=[^\W_])[,.;:!?、。！，？]")
 

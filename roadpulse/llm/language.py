@@ -23,7 +23,7 @@ from roadpulse.llm.common import annotate, map_batches, slices
 PROFILE_SIZE = 300
 UNKNOWN = "und"
 BIGRAM, SINGLE = np.uint64(1 << 63), np.uint64(3 << 62)
-PLANES = 0x20000  # characters beyond are ideographs, which have no case
+PLANES = 0x20000  # characters beyond have no case: ideographs, and tags and marks that are no letters
 
 
 @functools.cache
@@ -41,15 +41,25 @@ def letters() -> tuple[np.ndarray, np.ndarray]:
     return fold, letter
 
 
+@functools.cache
+def rare(code: int) -> tuple[int, bool]:
+    """The same for a character beyond those planes."""
+    letter = chr(code).isalpha()
+    return code if letter or unicodedata.category(chr(code))[0] == "M" else 0, letter
+
+
 def ngrams(text: str | None) -> np.ndarray:
     """Codes of all n-grams of a text, with repeats; empty without letters."""
     codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
     fold, letter = letters()
     near = np.minimum(codes, PLANES)
-    if not (letter[near].any() or (codes >= PLANES).any()):
+    far = np.flatnonzero(codes >= PLANES)
+    known = [rare(c) for c in codes[far].tolist()]
+    if not (letter[near].any() or any(is_letter for _, is_letter in known)):
         return np.zeros(0, np.uint64)
     x = np.zeros(len(codes) + 2, np.uint64)
-    x[1:-1] = np.where(codes < PLANES, fold[near], codes)
+    x[1:-1] = fold[near]
+    x[far + 1] = [code for code, _ in known]
     inside = x > 0
     x = x[inside | np.roll(inside, 1) | (np.arange(len(x)) == 0)]  # one blank between words
     shift = np.uint64(21)

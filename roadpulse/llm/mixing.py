@@ -49,15 +49,18 @@ def budgets(leaves: DataFrame, path: Sequence[str], share: float, max_epochs: in
             weights: Mapping[tuple[str, ...], float]) -> DataFrame:
     """Adds the ``budget`` of each leaf. ``leaves``: path columns and ``tokens``."""
     known = F.create_map(*(F.lit(x) for k, w in weights.items() for x in (SEPARATOR.join(k), float(w)))) if weights else None
-    nodes = leaves.withColumn("root", F.lit(0)).withColumn("capacity", F.col("tokens") * float(max_epochs))
+
+    def weight(depth: int) -> Column:
+        return F.lit(1.0) if known is None else F.coalesce(known[F.concat_ws(SEPARATOR, *path[:depth])], F.lit(1.0))
+
+    # A leaf below a branch left out takes nothing, so no level above counts on it.
+    read = F.least(*(weight(depth) for depth in range(1, len(path) + 1)), F.lit(1.0)) > 0
+    nodes = leaves.withColumn("root", F.lit(0)).withColumn("capacity", F.when(read, F.col("tokens") * float(max_epochs)).otherwise(0.0))
     nodes = nodes.withColumn("budget", share * F.sum("tokens").over(Window.partitionBy("root")))
     for depth in range(1, len(path) + 1):
         parent, own = ["root", *path[:depth - 1]], ["root", *path[:depth]]
-        name = F.concat_ws(SEPARATOR, *path[:depth])
         level = nodes.groupBy(*own).agg(F.sum("capacity").alias("capacity"), F.first("budget").alias("budget"))
-        weight = F.coalesce(known[name], F.lit(1.0)) if known is not None else F.lit(1.0)
-        level = (level.withColumn("node", F.col(path[depth - 1])).withColumn("weight", F.greatest(weight, F.lit(1e-12)))
-                 .withColumn("capacity", F.when(weight > 0, F.col("capacity")).otherwise(0.0)))
+        level = level.withColumn("node", F.col(path[depth - 1])).withColumn("weight", F.greatest(weight(depth), F.lit(1e-12)))
         nodes = nodes.drop("budget").join(divide(level, parent).select(*own, "budget"), own)
     return nodes.select(*path, "tokens", "budget")
 

@@ -1,11 +1,10 @@
 """A quality classifier for graded ratings: ordinal cumulative-link regression.
 
-For every grade above 0, a link gives the probability that a text reaches it,
-from a threshold and the weights of the text's words and word beginnings. Each
-link has its own weights: what marks a text of the worst grade says little about
-the others. The model gives the expected grade and the probability of reaching a
+Every word, and every word beginning, has a weight; their sum over a text places
+the text on one scale. Ordered thresholds on it separate the grades, so all
+grades share the weights. The model gives the expected grade and the probability of reaching a
 chosen grade. Texts are selected from a probability that holds back a stated
-share of worse ones, measured on rated documents that the links didn't see.
+share of worse ones, measured on rated documents that the model didn't see.
 """
 
 from __future__ import annotations
@@ -26,11 +25,11 @@ MAX_RATED = 20_000
 LEAST_DOCUMENTS = 5
 STEMS = 4, 5
 BLOCK = 1_000
-# Share of the documents below the chosen grade that selection must hold back.
-CAUGHT = 0.9
-# Parts that are judged by a link fitted on the others: more if there are so few
-# documents that one fitted on half of them would be much weaker.
-FOLDS, FEW, FOLDS_OF_FEW = 2, 10_000, 5
+# Share of the documents below the chosen grade that selection must hold back when
+# judged by models of the other parts; the final model, which has seen more, holds back more.
+CAUGHT = 0.77
+# Parts of the rated documents, each judged by a model of the others.
+FOLDS = 3
 
 
 def features(text: str | None) -> set[int]:
@@ -47,12 +46,12 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 class GroupSums:
     """Sums of looked-up values per group, e.g. of the weights of a text's words.
 
-    ``group`` is in order. Groups are summed in blocks, so that no step holds a
-    value for every word of all texts."""
+    ``lookup`` holds the groups one after another, ``sizes`` how long each is. They
+    are summed in blocks, so that no step holds a value for every word of all texts."""
 
-    def __init__(self, group: np.ndarray, lookup: np.ndarray, n_groups: int):
-        self.n_groups, self.lookup = n_groups, lookup
-        self.ends = np.cumsum(np.bincount(group, minlength=n_groups))
+    def __init__(self, sizes: np.ndarray, lookup: np.ndarray):
+        self.n_groups, self.lookup = len(sizes), lookup
+        self.ends = np.cumsum(sizes)
         self.filled = np.flatnonzero(np.diff(self.ends, prepend=0))
 
     def __call__(self, values: np.ndarray) -> np.ndarray:
@@ -70,23 +69,25 @@ def cross_sums(word: np.ndarray, text: np.ndarray, n_words: int, n_texts: int) -
     pairs in order of text."""
     pairs = word.astype(np.uint64) << np.uint64(32) | text.astype(np.uint64)
     pairs.sort()
-    by_text = GroupSums(text, word, n_texts)
-    return by_text, GroupSums((pairs >> np.uint64(32)).astype(np.int32), pairs.astype(np.uint32).view(np.int32), n_words)
+    by_text = GroupSums(np.bincount(text, minlength=n_texts), word)
+    return by_text, GroupSums(np.bincount(word, minlength=n_words), pairs.astype(np.uint32).view(np.int32))
 
 
-class Link:
-    """P(grade reached) = sigmoid(sum of weights - threshold)."""
+class OrdinalModel:
+    """P(grade <= k) = sigmoid(thresholds[k] - sum of weights).
+
+    ``least`` is the probability of reaching ``select_grade`` from which a text is selected."""
 
-    def __init__(self, weights: dict[int, float], threshold: float):
-        self.weights, self.threshold = weights, threshold
+    def __init__(self, weights: dict[int, float], thresholds: np.ndarray, select_grade: int = 1, least: float = 0.5):
+        self.weights, self.thresholds, self.select_grade, self.least = weights, thresholds, select_grade, least
 
     @classmethod
-    def fit(cls, texts: list[np.ndarray], reached: np.ndarray, rounds: int = 400, rate: float = 0.05,
-            penalty: float = 5e-4) -> Link:
-        """``texts``: feature hashes of each text; ``reached``: whether it has the grade or a better one.
+    def fit(cls, texts: list[np.ndarray], grades: np.ndarray, rounds: int = 400, rate: float = 0.05,
+            penalty: float = 1.5e-3) -> OrdinalModel:
+        """``texts``: feature hashes of each text; ``grades``: 0, 1, 2 and so on.
 
         ``penalty`` on the absolute weights leaves words without a clear effect out."""
-        n = len(texts)
+        n_grades, n = max(int(grades.max()) + 1, 2), len(texts)
         words, counts = np.unique(np.concatenate(texts), return_counts=True)
         words = words[counts >= LEAST_DOCUMENTS]
         parts = []
@@ -99,66 +100,56 @@ class Link:
         word, text = map(np.concatenate, zip(*parts))
         del parts
         by_text, by_word = cross_sums(word, text, len(words), n)
-        below = 1 - reached.mean()
-        values = np.append(np.zeros(len(words)), np.log((below + 1e-3) / (1 - below + 1e-3)))
+        below = np.cumsum(np.bincount(grades, minlength=n_grades))[:-1] / n
+        values = np.concatenate([np.zeros(len(words)), np.log((below + 1e-3) / (1 - below + 1e-3))])
         mean, square = np.zeros_like(values), np.zeros_like(values)
         for step in range(1, rounds + 1):  # Adam on the log-likelihood
-            error = (sigmoid(by_text(values[:-1]) - values[-1]) - reached) / n
-            gradient = np.append(by_word(error), -error.sum())
+            weights, thresholds = values[:len(words)], np.sort(values[len(words):])
+            reach = np.concatenate([np.zeros((n, 1)), sigmoid(thresholds - by_text(weights)[:, None]), np.ones((n, 1))], 1)
+            slope = reach * (1 - reach)
+            own = np.maximum(reach[np.arange(n), grades + 1] - reach[np.arange(n), grades], 1e-9)
+            high, low = slope[np.arange(n), grades + 1] / own, slope[np.arange(n), grades] / own
+            by_threshold = np.bincount(grades, -high, n_grades)[:-1] + np.bincount(grades, low, n_grades)[1:]
+            gradient = np.concatenate([by_word(high - low), by_threshold]) / n
             mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
             values = values - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-3)
-            own = values[:-1]
+            own = values[:len(words)]
             if step <= rounds // 2:  # choose the words, then fit the chosen ones freely
-                shrink = rate * penalty / (np.sqrt(square[:-1] / (1 - 0.99 ** step)) + 1e-3)
+                shrink = rate * penalty / (np.sqrt(square[:len(words)] / (1 - 0.99 ** step)) + 1e-3)
                 own[:] = np.sign(own) * np.maximum(np.abs(own) - shrink, 0)
             if step == rounds // 2:
                 chosen = own != 0
-                stay = np.append(chosen, True)
+                stay = np.append(chosen, np.ones(n_grades - 1, bool))
                 words, values, mean, square = words[chosen], values[stay], mean[stay], square[stay]
                 left = chosen[word]
                 word, text = (np.cumsum(chosen) - 1)[word[left]].astype(np.int32), text[left]
                 by_text, by_word = cross_sums(word, text, len(words), n)
-        return cls(dict(zip(words.tolist(), values[:-1].tolist())), float(values[-1]))
+        return cls(dict(zip(words.tolist(), values[:len(words)].tolist())), np.sort(values[len(words):]))
 
-    def score(self, words: Iterable[int]) -> float:
+    def reach(self, words: Iterable[int]) -> np.ndarray:
+        """The probability of each grade above 0 or a better one, for a text's feature hashes."""
         get = self.weights.get
-        return sum(get(w, 0.0) for w in words) - self.threshold
-
-
-class OrdinalModel:
-    """A link for each grade above 0, and the least probability of reaching
-    ``select_grade`` from which a text is selected."""
-
-    def __init__(self, links: list[Link], select_grade: int, least: float):
-        self.links, self.select_grade, self.least = links, select_grade, least
-
-    @classmethod
-    def fit(cls, texts: list[np.ndarray], grades: np.ndarray, select_grade: int = 1, caught: float = CAUGHT) -> OrdinalModel:
-        """``texts``: feature hashes of each text; ``grades``: 0, 1, 2 and so on."""
-        least = least_probability(texts, grades >= select_grade, caught)
-        return cls([Link.fit(texts, grades >= g) for g in range(1, max(int(grades.max()), select_grade) + 1)], select_grade, least)
+        return sigmoid(sum(get(w, 0.0) for w in words) - self.thresholds)
 
-    def reach(self, text: str | None) -> np.ndarray:
-        """The probability of each grade above 0 or a better one."""
-        words = features(text)
-        return np.minimum.accumulate(sigmoid(np.array([link.score(words) for link in self.links])))
+    def tail(self, reach: np.ndarray) -> float:
+        """The probability of ``select_grade`` or better; 0 for a grade that no rating has."""
+        return float(reach[self.select_grade - 1]) if self.select_grade <= len(reach) else 0.0
 
 
-def least_probability(texts: list[np.ndarray], reached: np.ndarray, caught: float) -> float:
+def least_probability(texts: list[np.ndarray], grades: np.ndarray, select_grade: int, caught: float) -> float:
     """The probability, 0.5 or more, under which at least a share of ``caught``
-    of the texts that don't reach the grade lie when links judge texts that they
-    weren't fitted on. 0.5 if there are too few texts to tell."""
-    folds = FOLDS_OF_FEW if len(texts) < FEW else FOLDS
-    fold = np.arange(len(texts)) % folds
-    worse = np.flatnonzero(~reached)
-    if len(texts) < 2 * folds or not len(worse):
+    of the texts below ``select_grade`` lie when a model judges texts that it
+    wasn't fitted on. 0.5 if there are too few texts to tell."""
+    fold, worse = np.arange(len(texts)) % FOLDS, np.flatnonzero(grades < select_grade)
+    if len(texts) < 2 * FOLDS or not len(worse):
         return 0.5
     found = []
-    for k in range(folds):
+    for k in range(FOLDS):
         own = np.flatnonzero(fold != k)
-        link = Link.fit([texts[i] for i in own], reached[own])
-        found += [link.score(texts[i].tolist()) for i in worse[fold[worse] == k]]
-    return max(0.5, float(np.nextafter(sigmoid(np.quantile(found, caught, method="higher")), 2)))
+        model = OrdinalModel.fit([texts[i] for i in own], grades[own])
+        model.select_grade = select_grade
+        found += [model.tail(model.reach(texts[i].tolist())) for i in worse[fold[worse] == k]]
+    return max(0.5, float(np.nextafter(np.quantile(found, caught, method="higher"), 2)))
 
 
 def learn(docs: DataFrame, ratings: DataFrame, doc_id: str = "doc_id", text: str = "text", grade: str = "grade",
@@ -180,8 +171,11 @@ def learn(docs: DataFrame, ratings: DataFrame, doc_id: str = "doc_id", text: str
     if hashed.empty:
         return None
     hashed = hashed.sort_values(["id", "grade"])
-    return OrdinalModel.fit([np.frombuffer(w, np.uint32) for w in hashed["words"]], hashed["grade"].to_numpy(),
-                            select_grade, caught)
+    texts, grades = [np.frombuffer(w, np.uint32) for w in hashed["words"]], hashed["grade"].to_numpy()
+    del hashed
+    least = least_probability(texts, grades, select_grade, caught)
+    model = OrdinalModel.fit(texts, grades)
+    return OrdinalModel(model.weights, model.thresholds, select_grade, least)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel | None, text: str = "text",
@@ -196,8 +190,8 @@ def grade_documents(docs: DataFrame, model: OrdinalModel | None, text: str = "te
         def compute(texts):
             if model is None:
                 return [None] * len(texts), [None] * len(texts), [True] * len(texts)
-            reach = [model.reach(t) for t in texts.to_pylist()]
-            tail = [float(r[model.select_grade - 1]) for r in reach]
+            reach = [model.reach(features(t)) for t in texts.to_pylist()]
+            tail = [model.tail(r) for r in reach]
             return [float(r.sum()) for r in reach], tail, [p >= model.least for p in tail]
         return compute
 

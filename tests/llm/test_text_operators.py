@@ -137,6 +137,40 @@ def test_mix_meets_weights_and_passes_shortages_to_siblings_first(spark):
     assert chosen.exceptAll(again).count() == 0
 
 
+def test_a_branch_left_out_gives_its_budget_to_the_others(spark):
+    rows = [(i, "x" * 40, *leaf) for i, leaf in enumerate([("a", "en")] * 1000 + [("a", "de")] * 200 + [("b", "en")] * 800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, lang string")
+    chosen = mixing.mix(docs, {"domain": F.col("domain"), "lang": F.col("lang")}, share=0.5, max_epochs=4, weights={("a", "en"): 0.0})
+    read = {(r.domain, r.lang): r.n for r in chosen.groupBy("domain", "lang").agg(F.sum("copies").alias("n")).collect()}
+    assert sum(read.values()) == 1000 and read[("a", "de")] == 500
+
+
+def test_only_letters_make_a_language():
+    profiles = {"en": language.top_ngrams("the cat", 300), "zh": language.top_ngrams("\U00020001\U00020002", 300)}
+    identify = language.Identifier(profiles)
+    flag, heart = "\U0001F3F4\U000E0067\U000E0062\U000E007F", "\u2764\U000E0100"
+    assert identify(flag) == identify(heart) == (language.UNKNOWN, 0.0)
+    assert identify("\U00020001")[0] == "zh" and identify("the")[0] == "en"
+
+
+def test_shared_weights_and_thresholds_equal_a_plain_fit():
+    rng = np.random.default_rng(2)
+    present = rng.random((600, 4)) < 0.5
+    grades = (present @ np.array([1.5, -1.0, 0.5, 0.0]) + rng.logistic(size=600)[:] > np.array([[-0.5], [1.0]])).sum(0)
+    texts = [np.flatnonzero(row).astype(np.uint32) for row in present]
+    model = quality.OrdinalModel.fit(texts, grades, rounds=3000, rate=0.02, penalty=0)
+
+    def loss(v):
+        reach = np.concatenate([np.zeros((600, 1)), quality.sigmoid(v[4:] - (present @ v[:4])[:, None]), np.ones((600, 1))], 1)
+        return -np.log(reach[np.arange(600), grades + 1] - reach[np.arange(600), grades]).mean()
+
+    v, step = np.array([0, 0, 0, 0, -0.5, 0.5]), 1e-5
+    for _ in range(3000):  # plain descent along numerical slopes
+        v = v - np.array([(loss(v + step * e) - loss(v - step * e)) / (2 * step) for e in np.eye(6)])
+    assert np.allclose([model.weights[i] for i in range(4)], v[:4], atol=0.05) and np.allclose(model.thresholds, v[4:], atol=0.05)
+    assert (np.diff(model.thresholds) > 0).all()
+
+
 def test_grades_on_held_out_ratings(spark, data_root):
     tables = f"{data_root}/sf0.1"
     docs, grades = documents(spark, tables), queries.grades(spark.read.parquet(f"{tables}/labels.parquet"))
@@ -173,6 +207,18 @@ def test_search_equals_scoring_every_document(spark, sf001):
         assert np.allclose(found[found.query_id == query].sort_values("rank")["score"], best, rtol=1e-5)
 
 
+def test_pipeline_keeps_the_tables_own_columns_and_unlabelled_corpora(spark, data_root):
+    own = {c: F.concat(F.lit("own "), F.col("doc_id")) for c in ("passed", "score", "lang_pred", "tokens", "copies", "place_of_id", "place")}
+    docs = documents(spark, f"{data_root}/sf0.001").withColumns(own)
+    for name, stage in (s for s in corpus_pipeline.STAGES if s[0] in ("language", "near duplicates", "source mix")):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and kept.count() > 0
+        assert kept.where(" OR ".join(f"{c} != concat('own ', doc_id)" for c in own)).count() == 0, name
+        assert stage(spark, docs.limit(0), "").count() == 0
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, unlabelled, "").count() == docs.count()
+
+
 def test_pipeline_stages_take_effect(spark, data_root):
     docs = documents(spark, f"{data_root}/odd")
     for name, stage in corpus_pipeline.STAGES[:3]:
