@@ -10,21 +10,37 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm import byte_bpe, language, mixing, near_duplicates, personal_data
-from roadpulse.llm.common import documents, quoted, saved, tokenizer_file
+from roadpulse.llm.common import documents, saved, tokenizer_file
 from roadpulse.llm.queries import BYTE_RANKS, WEIGHTS, domain
 
 # A text this unlike every known language is in none of them.
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def set_aside(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents under neutral column names, and the new name of each, so that no
+    column an operator adds can replace one of the table's own."""
+    names = {c: f"own{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def restored(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    return docs.select(*(F.col(new).alias(old) for old, new in names.items()))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without letters and those in no known language.
 
     Texts of under 100 characters have too few n-grams for a low score to tell.
+    If no document names its language, none is known and all documents stay.
     """
-    found = language.identify(docs.withColumn("passed", F.lit(True)), language.learn_profiles(docs))
-    known = (F.col("lang_pred") != language.UNKNOWN) & ((F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.length("text") < 100))
-    return found.where(known).select(*map(quoted, docs.columns))
+    profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs
+    rows, names = set_aside(docs)
+    found = language.identify(rows, profiles, text=names["text"])
+    short = F.length(names["text"]) < 100
+    return restored(found.where((F.col("lang_pred") != language.UNKNOWN) & ((F.col("score") >= LEAST_LANGUAGE_SCORE) | short)), names)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,10 +50,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     texts are equal. The texts are shuffled once, by id, for both steps.
     """
     dropped = near_duplicates.near_duplicates(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("doc_id", unnamed).orderBy("doc_id"))
-    left = docs.join(saved(dropped, "near-duplicates"), "doc_id", "left_anti").withColumn("place_of_id", place)
-    return left.where("place_of_id = 1").select(*map(quoted, docs.columns))
+    rows, names = set_aside(docs)
+    doc_id = names["doc_id"]
+    unnamed = F.when(F.col(doc_id).isNull(), F.xxhash64(names["text"]))
+    place = F.row_number().over(Window.partitionBy(doc_id, unnamed).orderBy(doc_id))
+    left = rows.join(saved(dropped.withColumnRenamed("doc_id", doc_id), "near-duplicates"), doc_id, "left_anti")
+    return restored(left.withColumn("place", place).where("place = 1"), names)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,8 +65,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Chooses documents for half of all tokens by target weights, each at most once."""
-    path = {"mix_domain": domain(), "mix_lang": F.col("lang"), "mix_source": F.col("source")}
-    return mixing.mix(docs, path, share=0.5, max_epochs=1, weights=WEIGHTS, seed=1).select(*map(quoted, docs.columns))
+    rows, names = set_aside(docs)
+    path = {"domain": domain(names["source"]), "lang": F.col(names["lang"]), "source": F.col(names["source"])}
+    return restored(mixing.mix(rows, path, share=0.5, max_epochs=1, weights=WEIGHTS, seed=1, doc_id=names["doc_id"],
+                               tokens=mixing.estimated_tokens(names["text"])), names)
 
 
 def encode_bytes(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
