@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import EARTH_RADIUS_KM
-from roadpulse.operators.places import distance_to_legs, road_legs
+from roadpulse.operators.places import road_legs
 from roadpulse.session import stored_once
 
 # Cell widths in degrees. The last cell holds the whole earth.
 WIDTHS = (0.1, 0.8, 6.4, 51.2, 720.0)
-LEG = ["lat1", "lon1", "lat2", "lon2"]
 
 
 def cell(degrees: Column, width: float) -> Column:
@@ -49,6 +48,19 @@ def in_cells(legs: DataFrame, width: float) -> DataFrame:
     return cut.withColumn("row", around("lat")).withColumn("column", around("lon")).drop("n", "i")
 
 
+def distance_to_leg() -> Column:
+    """Kilometres from (lat, lon) to the leg of the same row, on the plane that touches the earth at lat.
+
+    Plain column arithmetic, which Spark compiles: this runs for every pair."""
+    c, north = F.col, F.lit(EARTH_RADIUS_KM)
+    east = north * F.cos(F.radians("lat"))
+    x, y = east * F.radians(c("lon1") - c("lon")), north * F.radians(c("lat1") - c("lat"))
+    dx, dy = east * F.radians(c("lon2") - c("lon1")), north * F.radians(c("lat2") - c("lat1"))
+    # How far along the leg, from 0 to 1, its nearest point lies; a leg of no length has one point only.
+    t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(-(x * dx + y * dy), dx * dx + dy * dy)))
+    return F.hypot(x + t * dx, y + t * dy)
+
+
 def match_roads(fixes: DataFrame, files: DataFrame) -> DataFrame:
     """Adds ``path``, ``road`` and ``distance_km`` of the nearest road to usable fixes (with lat and lon).
 
@@ -59,9 +71,8 @@ def match_roads(fixes: DataFrame, files: DataFrame) -> DataFrame:
     waiting, matched = stored_once(fixes.select("lat", "lon").distinct(), "positions"), None
     for width in WIDTHS:
         here = waiting.withColumn("row", cell(F.col("lat"), width)).withColumn("column", cell(F.col("lon"), width))
-        distance = distance_to_legs(F.col("lat"), F.col("lon"), F.array(F.struct(*LEG)))
         nearest = (here.join(in_cells(legs, width), ["row", "column"]).groupBy("lat", "lon")
-                   .agg(F.min(F.struct(distance.alias("distance_km"), "path", "road")).alias("nearest")))
+                   .agg(F.min(F.struct(distance_to_leg().alias("distance_km"), "path", "road")).alias("nearest")))
         within = EARTH_RADIUS_KM * F.cos(F.radians("lat")) * F.radians(F.lit(width)) * (1 - 1e-9)
         certain = F.lit(True) if width == WIDTHS[-1] else F.col("nearest.distance_km") <= within
         found = stored_once(nearest.where(certain), "matched-positions")
