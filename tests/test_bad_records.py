@@ -56,7 +56,7 @@ def test_log_positions_of_a_very_crowded_instant(spark, monkeypatch):
     rows = [(7, kind, 1, 1_700_000_000_000, seq) for seq in range(40) for kind in ("EXCESSIVE_RPM", "ENGINE_OVERHEAT")]
     alerts = spark.createDataFrame(rows, "vehicle_id long, alert_type string, alert_value int, ts long, source_seq long")
     found = sorted((r.log_position, r.source_seq, r.alert_type) for r in cl.keyed_log(alerts).collect())
-    assert found == [(i + 1, *x) for i, x in enumerate(sorted((r[4], r[1]) for r in rows))]
+    assert found == [((i + 1) * cl.POSITION_GAP, *x) for i, x in enumerate(sorted((r[4], r[1]) for r in rows))]
 
 
 def test_merged_state_is_kept_between_runs(spark, sf001, tmp_path):
