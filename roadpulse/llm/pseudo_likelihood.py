@@ -1,178 +1,291 @@
 """Language-model scores by masked pseudo-likelihood.
 
-A small network predicts every byte of a text from the two bytes on either
-side. A document's score is the sum of the log-probabilities of its bytes.
-
-Windows of five bytes repeat, so the network never sees the corpus itself:
-tasks count the distinct windows of all documents, and those counts, shuffled
-into a table that grows with what the corpus holds, are the training data.
-Every round trains one copy of the network per part of that table and averages
-the copies. Scoring evaluates each distinct window of a batch once.
+A small network predicts every token of a text from the two tokens on either
+side. A document's score is the sum of the log-probabilities of its tokens.
+
+Tokens are words, single punctuation marks and single Chinese, Japanese or
+Korean characters. The corpus's most frequent tokens are told apart; the others
+share SHARED tokens by their last bytes. So the network's size is fixed, while the
+token counts and windows it learns from are those of all texts.
+
+In each of ROUNDS rounds, every partition of a share of the texts trains a copy
+of the network, and Spark averages the copies; each text belongs to one round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.llm.common import annotate, map_batches, quoted, saved, ship, slices
-from roadpulse.llm.words import SPREAD, utf8
+from roadpulse.llm.words import BASE, PUNCTUATION, WHITE_SPACE, mix, utf8
 
 SIDE = 2
-WIDTH = 2 * SIDE + 1
-BYTES = 256
-HIDDEN = 24
-PARTS, ROUNDS, BATCH = 12, 3, 2048
-# Steps of each copy in a round: one pass over its windows, or more passes until there are so many.
-LEAST_STEPS = 60
+SHIFTS = [i for i in range(-SIDE, SIDE + 1) if i]
+# Tokens are predicted in two steps: their group of GROUP, then the token within it.
+GROUP = 64
+TOKENS, SHARED = GROUP * GROUP, 8 * GROUP
+FREQUENT = TOKENS - SHARED - 1
+BOUNDARY = TOKENS - 1  # stands before and after each text
+HIDDEN = 16
+ROUNDS, BATCH = 3, 16_384
+# A copy trains for at least so many steps a round, by more passes where its texts are few.
+LEAST_STEPS = 40
+# Copies are averaged in pieces of so many weights, and at most so many copies at a time at first.
+PIECE, COPIES = 1 << 14, 256
 
 
-def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The window around every byte as a number, and the bytes per text.
-    Zero bytes stand before and after each text."""
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of every token, its last three bytes as a number, and the tokens per text."""
     raw, offsets = utf8(texts)
-    size = np.diff(offsets)
-    data = np.zeros(len(raw) + SIDE * (len(texts) + 1), np.uint64)
-    at = np.arange(len(raw)) + SIDE * np.repeat(np.arange(1, len(texts) + 1), size)
-    data[at] = raw
-    codes = np.zeros(len(raw), np.uint64)
-    for shift in range(-SIDE, SIDE + 1):
-        codes = codes << np.uint64(8) | data[at + shift]
-    return codes, size
-
-
-def positions(distinct: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Where each code stands in ``distinct``, which is sorted and has them all.
-    A table by hash finds most; only codes that share a place are searched."""
-    bits = np.uint64(64 - max(10, int(len(distinct)).bit_length() + 4))
-    table = np.zeros(1 << (64 - int(bits)), np.int32)
-    table[distinct * SPREAD >> bits] = np.arange(len(distinct))
-    at = table[codes * SPREAD >> bits]
-    missed = np.flatnonzero(distinct[at] != codes)
-    at[missed] = np.searchsorted(distinct, codes[missed])
-    return at
+    data = np.full(len(raw) + len(texts) + 3, 32, np.uint8)  # a blank before every text
+    data[np.arange(len(raw)) + np.repeat(np.arange(1, len(texts) + 1), np.diff(offsets))] = raw
+    inside, mark = ~WHITE_SPACE[data], PUNCTUATION[data]
+    alone = (data >= 0xE3) & (data <= 0xED)  # first of the three bytes of such a character
+    start = np.zeros(len(data), bool)
+    start[1:] = ~inside[:-1] | mark[1:] | mark[:-1] | alone[1:]
+    start[3:] |= alone[:-3] & (data[3:] & 0xC0 != 0x80)
+    start &= inside
+    begins = np.flatnonzero(start)
+    n = np.bincount(np.searchsorted(offsets[:-1] + np.arange(len(texts)), begins, side="right") - 1, minlength=len(texts))
+    if not len(begins):
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), n
+    letters, first = data[inside].astype(np.uint64) + np.uint64(1), np.flatnonzero(start[inside])
+    size = np.diff(first, append=len(letters))
+    place = np.arange(len(letters)) - np.repeat(first, size)
+    hashes = mix(np.add.reduceat(letters * np.cumprod(np.full(int(size.max()), BASE))[place], first))
+    last = first + size - 1
+    ending = letters[last]
+    for back in (1, 2):
+        ending = ending << np.uint64(9) | np.where(size > back, letters[last - back], np.uint64(0))
+    return hashes, ending, n
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Hashes of the frequent tokens in order, and the number of each by falling count."""
+
+    hashes: np.ndarray
+    numbers: np.ndarray
+
+    def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token the numbers of its neighbours and its own; and the tokens per text."""
+        hashes, ending, n = tokens(texts)
+        own = FREQUENT + (mix(ending) % np.uint64(SHARED)).astype(np.int64)
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            own = np.where(self.hashes[at] == hashes, self.numbers[at], own)
+        line = np.full(len(own) + SIDE * (len(texts) + 1), BOUNDARY)
+        at = np.arange(len(own)) + SIDE * np.repeat(np.arange(1, len(texts) + 1), n)
+        line[at] = own
+        return np.stack([line[at + shift] for shift in SHIFTS], 1), own, n
+
+
+def log_softmax(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Log-probabilities of GROUP choices, one column per column of ``hidden``."""
+    x = weights @ hidden + bias[:, None]
+    x -= x.max(0)
+    return x - np.log(np.exp(x).sum(0))
 
 
 class Network:
-    """Context bytes, each with a table of its own for its place, add up to a
-    hidden layer that gives the probability of the byte between them."""
+    """Neighbours, each with a table for its place, add up to a hidden layer that
+    gives the probabilities of the token's group and of the token within it."""
 
-    def __init__(self, weights: list[np.ndarray]):
-        self.places, self.out, self.bias = weights
+    SHAPES = [(len(SHIFTS), TOKENS, HIDDEN), (GROUP, HIDDEN), (GROUP,), (GROUP, GROUP, HIDDEN), (GROUP, GROUP)]
+
+    def __init__(self, flat: np.ndarray):
+        ends = np.cumsum([int(np.prod(shape)) for shape in self.SHAPES])[:-1]
+        self.flat = flat
+        self.places, self.groups, self.group_bias, self.within, self.bias = self.views(flat, ends)
+
+    @classmethod
+    def views(cls, flat: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends), cls.SHAPES)]
 
     @classmethod
-    def start(cls, seed: int = 0) -> Network:
-        rng = np.random.default_rng(seed)
-        return cls([rng.normal(0, 0.3, (2 * SIDE * BYTES, HIDDEN)).astype(np.float32),
-                    rng.normal(0, 0.1, (HIDDEN, BYTES)).astype(np.float32), np.zeros(BYTES, np.float32)])
+    def start(cls, counts: np.ndarray) -> Network:
+        """Small random weights, and biases that give each token its share of ``counts``."""
+        network = cls(np.random.default_rng(0).normal(0, 0.1, sum(int(np.prod(s)) for s in cls.SHAPES)).astype(np.float32))
+        shares = (counts + 0.5).reshape(GROUP, GROUP)
+        network.group_bias[:] = np.log(shares.sum(1) / shares.sum())
+        network.bias[:] = np.log(shares / shares.sum(1, keepdims=True))
+        return network
 
-    @property
-    def weights(self) -> list[np.ndarray]:
-        return [self.places, self.out, self.bias]
+    def hidden(self, context: np.ndarray) -> np.ndarray:
+        total = self.places[0].take(context[:, 0], 0)
+        for i in range(1, len(SHIFTS)):
+            total += self.places[i].take(context[:, i], 0)
+        return np.tanh(total).T
 
     @staticmethod
-    def split(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of the place tables for the context, and the byte in the middle."""
-        each = np.stack([codes >> np.uint64(8 * (WIDTH - 1 - i)) & np.uint64(255) for i in range(WIDTH)], 1).astype(np.int64)
-        return np.delete(each, SIDE, 1) + BYTES * np.arange(2 * SIDE), each[:, SIDE]
-
-    def forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(self.places[context].sum(1))
-        logits = hidden @ self.out + self.bias
-        logits -= logits.max(1, keepdims=True)
-        return hidden, logits - np.log(np.exp(logits).sum(1, keepdims=True))
-
-    def log_probability(self, codes: np.ndarray) -> np.ndarray:
-        out = np.empty(len(codes), np.float64)
-        for i in range(0, len(codes), BATCH):
-            context, middle = self.split(codes[i:i + BATCH])
-            out[i:i + BATCH] = self.forward(context)[1][np.arange(len(middle)), middle]
+    def by_group(group: np.ndarray) -> Iterator[tuple[int, slice]]:
+        """The places of each group that occurs in ``group``, which is in order."""
+        ends = np.searchsorted(group, np.arange(GROUP + 1))
+        return ((g, slice(ends[g], ends[g + 1])) for g in np.flatnonzero(np.diff(ends)))
+
+    def log_probability(self, context: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Of each token, given its neighbours."""
+        out = np.empty(len(own))
+        for i in range(0, len(own), BATCH):
+            order = i + np.argsort(own[i:i + BATCH], kind="stable")
+            group, place = np.divmod(own[order], GROUP)
+            hidden = self.hidden(context[order])
+            logs = log_softmax(hidden, self.groups, self.group_bias)[group, np.arange(len(order))]
+            for g, at in self.by_group(group):
+                inner = log_softmax(hidden[:, at], self.within[g], self.bias[g])
+                logs[at] += inner[place[at], np.arange(inner.shape[1])]
+            out[order] = logs
         return out
 
-    def train(self, codes: np.ndarray, counts: np.ndarray, seed: int, rate: float = 0.01) -> None:
-        """Passes over windows with their counts, in seeded orders, by Adam."""
-        rng = np.random.default_rng(seed)
-        passes = -(-LEAST_STEPS // -(-len(codes) // BATCH))
-        steps = [own for _ in range(passes) for order in [rng.permutation(len(codes))]
-                 for own in np.split(order, range(BATCH, len(order), BATCH))]
-        mean, square = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
-        for step, own in enumerate(steps, 1):
-            context, middle = self.split(codes[own])
-            hidden, logs = self.forward(context)
-            error = np.exp(logs)
-            error[np.arange(len(own)), middle] -= 1
-            error *= (counts[own] / counts[own].sum())[:, None].astype(np.float32)
-            inner = error @ self.out.T * (1 - hidden ** 2)
-            places = np.zeros_like(self.places)
-            for place in range(2 * SIDE):
-                hot = np.zeros((BYTES, len(own)), np.float32)
-                hot[context[:, place] - BYTES * place, np.arange(len(own))] = 1
-                places[BYTES * place:BYTES * (place + 1)] = hot @ inner
-            for w, g, m, s in zip(self.weights, (places, hidden.T @ error, error.sum(0)), mean, square):
-                m += 0.1 * (g - m)
-                s += 0.01 * (g * g - s)
-                w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-6)
-
-
-def count_windows(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Every distinct window of the corpus with its count, in PARTS parts."""
+    def gradient(self, context: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Of the mean negative log-probability, for all weights."""
+        order = np.argsort(own, kind="stable")
+        context, (group, place) = context[order], np.divmod(own[order], GROUP)
+        made = Network(np.zeros_like(self.flat))
+        hidden = self.hidden(context)
+        error = np.exp(log_softmax(hidden, self.groups, self.group_bias))
+        error[group, np.arange(len(own))] -= 1
+        made.groups[:], made.group_bias[:] = error @ hidden.T, error.sum(1)
+        back = self.groups.T @ error
+        for g, at in self.by_group(group):
+            error = np.exp(log_softmax(hidden[:, at], self.within[g], self.bias[g]))
+            error[place[at], np.arange(error.shape[1])] -= 1
+            made.within[g], made.bias[g] = error @ hidden[:, at].T, error.sum(1)
+            back[:, at] += self.within[g].T @ error
+        back = (back * (1 - hidden ** 2)).astype(np.float64)
+        for table, at in zip(made.places, np.ascontiguousarray(context.T)):
+            for unit, slope in enumerate(back):
+                table[:, unit] = np.bincount(at, slope, TOKENS)
+        return made.flat / np.float32(len(own))
+
+
+class Trainer:
+    """Adam over batches of windows in seeded orders."""
+
+    def __init__(self, network: Network, rate: float):
+        self.network, self.rate, self.steps = network, rate, 0
+        self.mean, self.square = np.zeros_like(network.flat), np.zeros_like(network.flat)
+
+    def train(self, context: np.ndarray, own: np.ndarray) -> None:
+        order = np.random.default_rng(self.steps).permutation(len(own))
+        for i in range(0, len(own), BATCH):
+            rows = order[i:i + BATCH]
+            slope = self.network.gradient(context[rows], own[rows])
+            self.steps += 1
+            self.mean += 0.1 * (slope - self.mean)
+            self.square += 0.01 * (slope * slope - self.square)
+            scale = self.rate / (1 - 0.9 ** self.steps)
+            self.network.flat -= scale * self.mean / (np.sqrt(self.square / (1 - 0.99 ** self.steps)) + 1e-6)
+
+
+@dataclass(frozen=True)
+class Model:
+    vocabulary: Vocabulary
+    network: Network
+
+
+def count_tokens(texts: DataFrame) -> DataFrame:
+    """Every distinct token of the column ``text`` with its ending and count."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                codes, n = np.unique(windows(part.column("text"))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], names=["code", "n"])
+                hashes, ending, _ = tokens(part.column("text"))
+                distinct, first, n = np.unique(hashes, return_index=True, return_counts=True)
+                shared = (mix(ending[first]) % np.uint64(SHARED)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(shared), pa.array(n)],
+                                                 names=["token", "shared", "n"])
+
+    counted = map_batches(texts, count, "token long, shared long, n long")
+    return saved(counted.groupBy("token", "shared").agg(F.sum("n").alias("n")), "token-counts")
+
 
-    counted = map_batches(docs.select(F.col(quoted(text)).alias("text")), count, "code long, n long")
-    counted = counted.groupBy("code").agg(F.sum("n").alias("n"))
-    return saved(counted.withColumn("part", F.pmod(F.xxhash64("code"), F.lit(PARTS)).cast("int")), "windows")
+def start(texts: DataFrame) -> Model:
+    """The vocabulary of a corpus, and a network that knows only how frequent each token is."""
+    counted = count_tokens(texts)
+    top = counted.orderBy(F.desc("n"), "token").limit(FREQUENT).collect()
+    counts = np.zeros(TOKENS)
+    counts[:len(top)] = [r.n for r in top]
+    for r in counted.groupBy("shared").agg(F.sum("n").alias("n")).collect():
+        counts[FREQUENT + r.shared] = r.n
+    for r in top:
+        counts[FREQUENT + r.shared] -= r.n
+    hashes = np.array([r.token for r in top], np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return Model(Vocabulary(hashes[order], order), Network.start(counts))
 
 
-def learn(docs: DataFrame, text: str = "text") -> Network:
-    """Trains the network on all windows of all texts.
+def average(copies: DataFrame) -> np.ndarray | None:
+    """The mean of the copies' weights, each counted by its windows; None without copies."""
+    def merge(table: pa.Table) -> pa.Table:
+        n = table.column("n").to_numpy()
+        total = sum(k * np.frombuffer(w.as_py(), np.float32).astype(np.float64) for k, w in zip(n, table.column("weights")))
+        mean = (total / n.sum()).astype(np.float32).tobytes()
+        return pa.table({"piece": table.column("piece")[:1], "copy": pa.array([0], pa.int32()), "n": pa.array([n.sum()]),
+                         "weights": pa.array([mean], pa.binary())})
 
-    The driver gets PARTS networks of fixed size in each of ROUNDS rounds. An
-    empty corpus leaves the network as it starts.
+    some = copies.withColumn("copy", F.expr(f"copy div {COPIES}").cast("int"))
+    merged = some.groupBy("piece", "copy").applyInArrow(merge, copies.schema)
+    rows = merged.groupBy("piece").applyInArrow(merge, copies.schema).collect()
+    return np.concatenate([np.frombuffer(r.weights, np.float32) for r in sorted(rows, key=lambda r: r.piece)]) if rows else None
+
+
+def learn(docs: DataFrame, text: str = "text") -> Model:
+    """Learns from all windows of all texts.
+
+    The driver gets the frequent tokens and, in each of ROUNDS rounds, one network
+    of fixed size. An empty corpus leaves the network as it starts.
     """
-    counts = count_windows(docs, text)
-    network = Network.start()
+    texts = docs.select(F.col(quoted(text)).alias("text"))
+    ship(docs.sparkSession)
+    model = start(texts)
     for turn in range(ROUNDS):
-        weights = network.weights
-
-        def train(table: pa.Table) -> pa.Table:
-            table = table.sort_by("code")
-            own = Network([w.copy() for w in weights])
-            own.train(table.column("code").to_numpy().view(np.uint64), table.column("n").to_numpy(), turn, 0.01 / (1 + turn))
-            flat = np.concatenate([w.ravel() for w in own.weights])
-            return pa.table({"part": table.column("part")[:1], "weights": pa.array([flat.tobytes()], pa.binary())})
-
-        trained = sorted(counts.groupBy("part").applyInArrow(train, "part int, weights binary").collect())
-        if not trained:
-            break
-        flat = np.mean([np.frombuffer(r.weights, np.float32) for r in trained], 0)
-        ends = np.cumsum([w.size for w in weights])[:-1]
-        network = Network([x.reshape(w.shape) for x, w in zip(np.split(flat, ends), weights)])
-    return network
-
-
-def score(docs: DataFrame, network: Network, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Adds ``n_scored`` (bytes), ``log_likelihood`` (their summed conditional
-    log-probabilities) and ``mean_log_likelihood``. A null or empty text has 0
-    bytes, sum 0 and a null mean. Rows are independent; no shuffle."""
+        vocabulary, weights = model.vocabulary, model.network.flat
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            trainer = Trainer(Network(weights.copy()), 0.01 / (1 + turn))
+            seen, few = 0, None
+            for batch in batches:
+                for part in slices(batch, "text"):
+                    context, own, _ = vocabulary.windows(part.column("text"))
+                    trainer.train(context, own)
+                    seen += len(own)
+                    few = (context, own) if len(own) and few is None else few
+            while few and trainer.steps < LEAST_STEPS:
+                trainer.train(*few)
+            if seen:
+                pieces = [trainer.network.flat[i:i + PIECE].tobytes() for i in range(0, len(weights), PIECE)]
+                copy = TaskContext.get().partitionId()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(len(pieces)), pa.int32()), pa.array([copy] * len(pieces), pa.int32()),
+                     pa.array([seen] * len(pieces), pa.int64()), pa.array(pieces, pa.binary())],
+                    names=["piece", "copy", "n", "weights"])
+
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
+        mean = average(map_batches(share, train, "piece int, copy int, n long, weights binary"))
+        if mean is not None:
+            model = Model(vocabulary, Network(mean))
+    return model
+
+
+def score(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Adds ``n_scored`` (tokens), ``log_likelihood`` (their summed conditional
+    log-probabilities) and ``mean_log_likelihood``. A null or blank text has 0
+    tokens, sum 0 and a null mean. Rows are independent; no shuffle."""
     def make():
         def compute(texts):
-            codes, size = windows(texts)
-            distinct = np.unique_values(codes) if len(codes) else codes
-            distinct.sort()
-            logs = network.log_probability(distinct)[positions(distinct, codes)] if len(codes) else np.zeros(0)
-            total = np.concatenate([[0.0], np.cumsum(logs)])
-            ends = np.cumsum(size)
-            sums = total[ends] - total[ends - size]
-            return pa.array(size), pa.array(sums), [s / n if n else None for s, n in zip(sums.tolist(), size.tolist())]
+            context, own, n = model.vocabulary.windows(texts)
+            total = np.concatenate([[0.0], np.cumsum(model.network.log_probability(context, own))])
+            ends = np.cumsum(n)
+            sums = total[ends] - total[ends - n]
+            return pa.array(n), pa.array(sums), [s / k if k else None for s, k in zip(sums.tolist(), n.tolist())]
         return compute
 
     return annotate(docs, make, [text], [T.StructField("n_scored", T.LongType()),

@@ -180,15 +180,62 @@ def test_grades_on_held_out_ratings(spark, data_root):
     assert selected[2] > 0.99 and selected[1] > 0.9 and selected[0] < 0.15
 
 
-def test_likelihood_sums_the_network_and_prefers_the_corpus(spark):
-    docs = spark.createDataFrame([(i, "the cat sat on the mat and the dog sat too " * 20) for i in range(20)], "doc_id long, text string")
-    network = pseudo_likelihood.learn(docs)
-    texts = spark.createDataFrame([(1, "the cat sat"), (2, "xq#zz9!kkwv")], "doc_id long, text string")
-    score = {r.doc_id: r for r in pseudo_likelihood.score(texts, network).collect()}
-    data = b"\0\0the cat sat\0\0"
-    codes = np.array([int.from_bytes(data[i:i + 5], "big") for i in range(len(data) - 4)], np.uint64)
-    assert math.isclose(score[1].log_likelihood, network.log_probability(codes).sum(), rel_tol=1e-5)
-    assert score[1].mean_log_likelihood > score[2].mean_log_likelihood + 1
+# Made up for the test: a small grammar, so that the order of words carries meaning.
+GRAMMAR = [["the", "a", "every"], ["old", "small", "red", "quiet"], ["dog", "sailor", "teacher", "farmer", "bird"],
+           ["sees", "follows", "paints", "likes"], ["the", "a", "this"], ["river", "house", "garden", "boat", "song"], ["."]]
+
+
+def grammatical(rng: random.Random) -> str:
+    return " ".join(rng.choice(words) for _ in range(rng.randint(8, 20)) for words in GRAMMAR)
+
+
+@pytest.fixture(scope="module")
+def language_model(spark):
+    rng = random.Random(2)
+    rows = [(i, grammatical(rng)) for i in range(400)]
+    return pseudo_likelihood.learn(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
+def test_shuffled_words_score_below_every_ordinary_text(spark, language_model):
+    rng = random.Random(3)
+    texts = [grammatical(rng) for _ in range(50)]
+    shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in texts]
+    rows = spark.createDataFrame(list(enumerate(texts + shuffled)), "doc_id long, text string")
+    score = {r.doc_id: r.mean_log_likelihood for r in pseudo_likelihood.score(rows, language_model).collect()}
+    assert max(score[i] for i in range(50, 100)) < min(score[i] for i in range(50)) - 1
+
+
+def test_likelihood_sums_the_networks_log_probabilities(spark, language_model):
+    texts = ["the dog sees", None, " ", "xq zz kkwv", "the dog, 犬と"]
+    score = [r for r in pseudo_likelihood.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                                language_model).orderBy("doc_id").collect()]
+    assert [r.n_scored for r in score] == [3, 0, 0, 3, 5]
+    assert score[1].log_likelihood == 0 and score[1].mean_log_likelihood is None
+    _, number, _ = language_model.vocabulary.windows(pa.array(["the dog sees"]))
+    line = [pseudo_likelihood.BOUNDARY] * 2 + number.tolist() + [pseudo_likelihood.BOUNDARY] * 2
+    plain = 0.0
+    network = language_model.network
+    for at in range(2, 5):
+        near = [line[at - 2], line[at - 1], line[at + 1], line[at + 2]]
+        hidden = np.tanh(sum(network.places[i][token] for i, token in enumerate(near)))
+        group, place = divmod(line[at], pseudo_likelihood.GROUP)
+        for weights, bias, chosen in ((network.groups, network.group_bias, group),
+                                      (network.within[group], network.bias[group], place)):
+            e = np.exp(weights @ hidden + bias)
+            plain += math.log(e[chosen] / e.sum())
+    assert math.isclose(score[0].log_likelihood, plain, rel_tol=1e-4)
+
+
+def test_gradient_equals_differences():
+    rng = np.random.default_rng(4)
+    context, own = rng.integers(0, 200, (50, 4)), rng.integers(0, 200, 50)
+    network = pseudo_likelihood.Network.start(np.ones(pseudo_likelihood.TOKENS))
+    network = pseudo_likelihood.Network(network.flat.astype(np.float64))
+    slope = network.gradient(context, own)
+    for i in rng.choice(np.flatnonzero(np.abs(slope) > 1e-3), 20):
+        low, high = (pseudo_likelihood.Network(network.flat + step * (np.arange(len(slope)) == i)) for step in (-1e-4, 1e-4))
+        expected = (low.log_probability(context, own).mean() - high.log_probability(context, own).mean()) / 2e-4
+        assert math.isclose(slope[i], expected, rel_tol=1e-3)
 
 
 def test_search_equals_scoring_every_document(spark, sf001):
