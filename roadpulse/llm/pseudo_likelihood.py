@@ -88,11 +88,27 @@ class Vocabulary:
         return np.stack([line[at + shift] for shift in SHIFTS], 1), own, n
 
 
-def log_softmax(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Log-probabilities of GROUP choices, one column per column of ``hidden``."""
-    x = weights @ hidden + bias[:, None]
+def scores(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Of GROUP choices, 0 for the best, one column per column of ``hidden``. Work on
+    such arrays is in place, because fresh memory costs more than the arithmetic."""
+    x = weights @ hidden
+    x += bias[:, None]
     x -= x.max(0)
-    return x - np.log(np.exp(x).sum(0))
+    return x
+
+
+def log_of(chosen: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The log-probability of the chosen row in each column of ``x``, which is used up."""
+    own = x[chosen, np.arange(len(chosen))]
+    return own - np.log(np.exp(x, out=x).sum(0))
+
+
+def errors(chosen: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """``x`` turned into probabilities, less 1 for the chosen row in each column."""
+    np.exp(x, out=x)
+    x /= x.sum(0)
+    x[chosen, np.arange(len(chosen))] -= 1
+    return x
 
 
 class Network:
@@ -123,7 +139,7 @@ class Network:
         total = self.places[0].take(context[:, 0], 0)
         for i in range(1, len(SHIFTS)):
             total += self.places[i].take(context[:, i], 0)
-        return np.tanh(total).T
+        return np.tanh(np.ascontiguousarray(total.T))
 
     @staticmethod
     def by_group(group: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -138,10 +154,9 @@ class Network:
             order = i + np.argsort(own[i:i + BATCH], kind="stable")
             group, place = np.divmod(own[order], GROUP)
             hidden = self.hidden(context[order])
-            logs = log_softmax(hidden, self.groups, self.group_bias)[group, np.arange(len(order))]
+            logs = log_of(group, scores(hidden, self.groups, self.group_bias))
             for g, at in self.by_group(group):
-                inner = log_softmax(hidden[:, at], self.within[g], self.bias[g])
-                logs[at] += inner[place[at], np.arange(inner.shape[1])]
+                logs[at] += log_of(place[at], scores(hidden[:, at], self.within[g], self.bias[g]))
             out[order] = logs
         return out
 
@@ -151,13 +166,11 @@ class Network:
         context, (group, place) = context[order], np.divmod(own[order], GROUP)
         made = Network(np.zeros_like(self.flat))
         hidden = self.hidden(context)
-        error = np.exp(log_softmax(hidden, self.groups, self.group_bias))
-        error[group, np.arange(len(own))] -= 1
+        error = errors(group, scores(hidden, self.groups, self.group_bias))
         made.groups[:], made.group_bias[:] = error @ hidden.T, error.sum(1)
         back = self.groups.T @ error
         for g, at in self.by_group(group):
-            error = np.exp(log_softmax(hidden[:, at], self.within[g], self.bias[g]))
-            error[place[at], np.arange(error.shape[1])] -= 1
+            error = errors(place[at], scores(hidden[:, at], self.within[g], self.bias[g]))
             made.within[g], made.bias[g] = error @ hidden[:, at].T, error.sum(1)
             back[:, at] += self.within[g].T @ error
         back = (back * (1 - hidden ** 2)).astype(np.float64)
