@@ -8,8 +8,9 @@ Korean characters. The corpus's most frequent tokens are told apart; the others
 share SHARED tokens by their last bytes. So the network's size is fixed, while the
 token counts and windows it learns from are those of all texts.
 
-In each of ROUNDS rounds, every partition of a share of the texts trains a copy
-of the network, and Spark averages the copies; each text belongs to one round.
+In each of ROUNDS rounds, the partitions of a share of the texts train copies of the
+network, as many as the corpus has work for, and Spark averages them; each text
+belongs to one round.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ FREQUENT = TOKENS - SHARED - 1
 BOUNDARY = TOKENS - 1  # stands before and after each text
 HIDDEN = 16
 ROUNDS, BATCH = 3, 16_384
-# A copy trains for at least so many steps a round, by more passes where its texts are few.
+# A copy trains for at least so many steps a round. Small partitions share one copy, so
+# only the texts of a small corpus are passed over more than once.
 LEAST_STEPS = 40
 # Copies are averaged in pieces of so many weights, and at most so many copies at a time at first.
 PIECE, COPIES = 1 << 14, 256
@@ -220,8 +222,8 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return saved(counted.groupBy("token", "shared").agg(F.sum("n").alias("n")), "token-counts")
 
 
-def start(texts: DataFrame) -> Model:
-    """The vocabulary of a corpus, and a network that knows only how frequent each token is."""
+def start(texts: DataFrame) -> tuple[Model, int]:
+    """The vocabulary of a corpus with a network that knows only how frequent each token is; and the number of all tokens."""
     counted = count_tokens(texts)
     top = counted.orderBy(F.desc("n"), "token").limit(FREQUENT).collect()
     counts = np.zeros(TOKENS)
@@ -232,7 +234,7 @@ def start(texts: DataFrame) -> Model:
         counts[FREQUENT + r.shared] -= r.n
     hashes = np.array([r.token for r in top], np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    return Model(Vocabulary(hashes[order], order), Network.start(counts))
+    return Model(Vocabulary(hashes[order], order), Network.start(counts)), int(counts.sum())
 
 
 def average(copies: DataFrame) -> np.ndarray | None:
@@ -258,7 +260,8 @@ def learn(docs: DataFrame, text: str = "text") -> Model:
     """
     texts = docs.select(F.col(quoted(text)).alias("text"))
     ship(docs.sparkSession)
-    model = start(texts)
+    model, total = start(texts)
+    copies = 1 + total // (ROUNDS * LEAST_STEPS * BATCH)
     for turn in range(ROUNDS):
         vocabulary, weights = model.vocabulary, model.network.flat
 
@@ -281,7 +284,7 @@ def learn(docs: DataFrame, text: str = "text") -> Model:
                      pa.array([seen] * len(pieces), pa.int64()), pa.array(pieces, pa.binary())],
                     names=["piece", "copy", "n", "weights"])
 
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).coalesce(copies)
         mean = average(map_batches(share, train, "piece int, copy int, n long, weights binary"))
         if mean is not None:
             model = Model(vocabulary, Network(mean))
