@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.geo import EARTH_RADIUS_KM
 from roadpulse.functions.timecols import event_time
+from roadpulse.operators.legs import with_nearest_leg
 from roadpulse.operators.ordered import with_previous
 from roadpulse.operators.routes import ranked_points, roads
+from roadpulse.session import stored_once
 
 # Zones are looked up by grid cell: in tenths of a degree, and those over one degree wide in tens of degrees.
 FINE, COARSE = 10.0, 0.1
 MARGIN = 1e-9  # degrees added around a zone, far above rounding errors
+SPREAD = 8  # places that share the fixes of one road, so that a busy road is the work of several tasks
 
 
 def zone_edges(zones: DataFrame) -> DataFrame:
@@ -93,26 +95,28 @@ def road_legs(files: DataFrame) -> DataFrame:
     return placed.select("path", "road", legs.alias("legs"))
 
 
-def distance_to_legs(lat: Column, lon: Column, legs: Column) -> Column:
-    """Kilometres from a position to the nearest point of any leg, on the plane
-    that touches the earth at the position's latitude."""
-    east, north = EARTH_RADIUS_KM * F.cos(F.radians(lat)), F.lit(EARTH_RADIUS_KM)
-    flat = F.transform(legs, lambda g: F.struct(
-        (east * F.radians(g["lon1"] - lon)).alias("x"), (north * F.radians(g["lat1"] - lat)).alias("y"),
-        (east * F.radians(g["lon2"] - g["lon1"])).alias("dx"), (north * F.radians(g["lat2"] - g["lat1"])).alias("dy")))
-    # How far along the leg, from 0 to 1, its nearest point lies; a leg of no length has one point only.
-    along = F.transform(flat, lambda g: F.struct(g.alias("g"), F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(
-        -(g["x"] * g["dx"] + g["y"] * g["dy"]), g["dx"] * g["dx"] + g["dy"] * g["dy"]))).alias("t")))
-    return F.array_min(F.transform(along, lambda a: F.hypot(a["g"]["x"] + a["t"] * a["g"]["dx"],
-                                                            a["g"]["y"] + a["t"] * a["g"]["dy"])))
+def single_legs(roads_with_legs: DataFrame) -> DataFrame:
+    """One row per leg, with its road's other columns."""
+    others = [c for c in roads_with_legs.columns if c != "legs"]
+    return roads_with_legs.select(*others, F.explode("legs").alias("leg")).select(*others, "leg.*")
 
 
 def route_deviation(fixes: DataFrame, assignments: DataFrame, files: DataFrame) -> DataFrame:
     """Distance of each usable fix to every road its vehicle is assigned to at
-    that time; null when the road is unknown or has fewer than two points."""
-    roads_of = assignments.join(road_legs(files), ["path", "road"], "left")
+    that time; null when the road is unknown or has fewer than two points.
+
+    Fixes meet the assignments first and the road's legs only then, so legs are
+    not repeated for every fix. A road's fixes are spread over SPREAD places.
+    """
+    known = stored_once(road_legs(files).withColumn("number", F.monotonically_increasing_id()), "road-legs")
+    roads_of = assignments.join(known.select("path", "road", "number"), ["path", "road"], "left")
     at = event_time(F.col("ts"))
     in_force = (F.col("assigned_from") <= at) & (F.col("assigned_to").isNull() | (at < F.col("assigned_to")))
-    joined = fixes.join(roads_of, "vehicle_id").where(in_force)
-    return joined.select("seq", "assignment_id", "vehicle_id", "ts", "path", "road",
-                         distance_to_legs(F.col("lat"), F.col("lon"), F.col("legs")).alias("deviation_km"))
+    share = F.pmod(F.xxhash64("seq"), F.lit(SPREAD))
+    # Places below zero have no legs.
+    place = F.coalesce(F.col("number") * SPREAD + share, -1 - F.pmod(F.xxhash64("seq"), F.lit(1_000_000)))
+    rows = fixes.join(roads_of, "vehicle_id").where(in_force).select(
+        "seq", "assignment_id", "vehicle_id", "ts", "path", "road", place.alias("place"), "lat", "lon")
+    shares = F.explode(F.sequence(F.col("number") * SPREAD, F.col("number") * SPREAD + SPREAD - 1))
+    found = with_nearest_leg(rows, single_legs(known.withColumn("place", shares)))
+    return found.select("seq", "assignment_id", "vehicle_id", "ts", "path", "road", F.col("distance_km").alias("deviation_km"))
