@@ -3,32 +3,37 @@
 Roads are cut into legs, and legs are entered in the cells of a grid around
 them. A position looks at the legs of its own cell only. All legs within a cell's
 width of it are among these, so a nearest leg within that distance is the nearest of
-all. Positions without one look again in a grid of wider cells.
+all. Positions without one look again in a grid of wider cells. The denser the
+roads, the narrower the first cells, so that a position meets few legs.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import EARTH_RADIUS_KM
-from roadpulse.operators.places import road_legs
+from roadpulse.operators.legs import with_nearest_leg
+from roadpulse.operators.places import road_legs, single_legs
 from roadpulse.session import stored_once
 
-# Cell widths in degrees. The last cell holds the whole earth.
-WIDTHS = (0.1, 0.8, 6.4, 51.2, 720.0)
+# Cell widths in degrees: each grid is STEP times as wide as the one before, and after WIDEST comes a cell for all.
+STEP, WIDEST, WHOLE_EARTH = 4, 60.0, 720.0
+LEGS_NEAR = 50  # legs that a position should meet in the first grid
+LEGS_HELD = 100_000  # legs that one place of a wide grid should hold
 
 
 def cell(degrees: Column, width: float) -> Column:
     return F.floor(degrees / width)
 
 
-def single_legs(files: DataFrame) -> DataFrame:
+def ordered_legs(files: DataFrame) -> DataFrame:
     """One row per leg, from its lesser end to the greater, so that a reversed road has the same legs."""
-    leg = road_legs(files).select("path", "road", F.explode("legs").alias("leg"))
-    ends = F.sort_array(F.array(F.struct(F.col("leg.lat1").alias("lat"), F.col("leg.lon1").alias("lon")),
-                                F.struct(F.col("leg.lat2").alias("lat"), F.col("leg.lon2").alias("lon"))))
-    return leg.select("path", "road", ends.alias("e")).select(
+    ends = F.sort_array(F.array(F.struct(F.col("lat1").alias("lat"), F.col("lon1").alias("lon")),
+                                F.struct(F.col("lat2").alias("lat"), F.col("lon2").alias("lon"))))
+    return single_legs(road_legs(files)).select("path", "road", ends.alias("e")).select(
         "path", "road", F.col("e")[0]["lat"].alias("lat1"), F.col("e")[0]["lon"].alias("lon1"),
         F.col("e")[1]["lat"].alias("lat2"), F.col("e")[1]["lon"].alias("lon2"))
 
@@ -48,17 +53,10 @@ def in_cells(legs: DataFrame, width: float) -> DataFrame:
     return cut.withColumn("row", around("lat")).withColumn("column", around("lon")).drop("n", "i")
 
 
-def distance_to_leg() -> Column:
-    """Kilometres from (lat, lon) to the leg of the same row, on the plane that touches the earth at lat.
-
-    Plain column arithmetic, which Spark compiles: this runs for every pair."""
-    c, north = F.col, F.lit(EARTH_RADIUS_KM)
-    east = north * F.cos(F.radians("lat"))
-    x, y = east * F.radians(c("lon1") - c("lon")), north * F.radians(c("lat1") - c("lat"))
-    dx, dy = east * F.radians(c("lon2") - c("lon1")), north * F.radians(c("lat2") - c("lat1"))
-    # How far along the leg, from 0 to 1, its nearest point lies; a leg of no length has one point only.
-    t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(-(x * dx + y * dy), dx * dx + dy * dy)))
-    return F.hypot(x + t * dx, y + t * dy)
+def first_width(legs: DataFrame, n_legs: int) -> float:
+    """Cell width at which a position meets about LEGS_NEAR legs: the denser the roads, the narrower."""
+    cells = legs.select(cell(F.col("lat1"), 0.1), cell(F.col("lon1"), 0.1)).distinct().count()
+    return min(1.0, 0.1 / 3 * math.sqrt(LEGS_NEAR * max(1, cells) / max(1, n_legs)))
 
 
 def match_roads(fixes: DataFrame, files: DataFrame) -> DataFrame:
@@ -67,18 +65,29 @@ def match_roads(fixes: DataFrame, files: DataFrame) -> DataFrame:
     Equal distances go to the least (path, road). Without any road all three are
     null. Fixes at one position are matched once.
     """
-    legs = stored_once(single_legs(files), "road-legs")
-    waiting, matched = stored_once(fixes.select("lat", "lon").distinct(), "positions"), None
-    for width in WIDTHS:
-        here = waiting.withColumn("row", cell(F.col("lat"), width)).withColumn("column", cell(F.col("lon"), width))
-        nearest = (here.join(in_cells(legs, width), ["row", "column"]).groupBy("lat", "lon")
-                   .agg(F.min(F.struct(distance_to_leg().alias("distance_km"), "path", "road")).alias("nearest")))
+    legs = stored_once(ordered_legs(files), "road-legs")
+    n_legs, matched = legs.count(), None
+    waiting = stored_once(fixes.select("lat", "lon").distinct(), "positions")
+    width = first_width(legs, n_legs)
+    while matched is None or not waiting.isEmpty():
+        width = width if width < WIDEST else WHOLE_EARTH
+        # Wide cells may hold very many legs: these are dealt to several places, and positions look at each of them.
+        parts = max(1, math.ceil(n_legs / LEGS_HELD)) if width >= 1 else 1
+        place = (F.col("row") * 2**30 + F.col("column")) * parts + F.col("part")
+        here = (waiting.withColumn("row", cell(F.col("lat"), width)).withColumn("column", cell(F.col("lon"), width))
+                .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+        near = in_cells(legs, width).withColumn("part", F.pmod(F.xxhash64("lat1", "lon1", "lat2", "lon2"), F.lit(parts)))
+        looked = with_nearest_leg(here.select(place.alias("place"), "lat", "lon"),
+                                  near.select(place.alias("place"), "lat1", "lon1", "lat2", "lon2", "path", "road"),
+                                  ["path", "road"])
+        nearest = F.when(F.col("distance_km").isNotNull(), F.struct("distance_km", "path", "road"))
+        looked = (looked.select("lat", "lon", nearest.alias("nearest")) if parts == 1
+                  else looked.groupBy("lat", "lon").agg(F.min(nearest).alias("nearest")))
+        looked = stored_once(looked, "looked-up-positions")
         within = EARTH_RADIUS_KM * F.cos(F.radians("lat")) * F.radians(F.lit(width)) * (1 - 1e-9)
-        certain = F.lit(True) if width == WIDTHS[-1] else F.col("nearest.distance_km") <= within
-        found = stored_once(nearest.where(certain), "matched-positions")
+        certain = F.lit(True) if width == WHOLE_EARTH else F.coalesce(F.col("nearest.distance_km") <= within, F.lit(False))
+        found = looked.where(certain)
         matched = found if matched is None else matched.unionByName(found)
-        waiting = stored_once(waiting.join(found, ["lat", "lon"], "left_anti"), "positions")
-        if waiting.isEmpty():
-            break
+        waiting, width = looked.where(~certain).select("lat", "lon"), width * STEP
     return fixes.join(matched, ["lat", "lon"], "left").select(
         *fixes.columns, "nearest.path", "nearest.road", "nearest.distance_km")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from roadpulse.operators.road_matching import match_roads
+from roadpulse.operators.road_matching import LEGS_NEAR, first_width, in_cells, match_roads
 from roadpulse.plans.places import road_matching
 from roadpulse.sources.tables import SCHEMAS
 
@@ -55,3 +55,13 @@ def test_ties_long_legs_and_no_roads(spark):
     assert match_roads(fixes, files.limit(0)).where(F.col("road").isNull() & F.col("distance_km").isNull()).count() == 5
     plan = match_roads(fixes, files)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoop" not in plan
+
+
+def test_dense_roads_are_met_few_at_a_time(spark):
+    """10,000 short legs within half a degree: a position meets about as many as among few roads."""
+    place = F.col("id")
+    legs = spark.range(10_000).select((place % 100 * 0.005).alias("lat1"), (F.floor(place / 100) * 0.005).alias("lon1")).select(
+        "lat1", "lon1", (F.col("lat1") + 0.001).alias("lat2"), F.col("lon1").alias("lon2"))
+    width = first_width(legs, 10_000)
+    cells = in_cells(legs, width).groupBy("row", "column").count()
+    assert cells.agg(F.max("count")).first()[0] <= 4 * LEGS_NEAR
