@@ -1,10 +1,11 @@
-"""Exact BM25 search: sharded inverted indexes with block-max pruning.
+"""Exact BM25 search over sharded inverted indexes.
 
-Each shard holds some documents, ordered by length and cut into blocks, and
-for every term its postings and its greatest score within each block. A query
-first adds up these block maxima. No document of a block scores more than that
-bound, so blocks are opened from the highest bound down, and the rest of the
-shard is skipped once the bound can't reach the query's k-th best score.
+Each shard holds some documents and the postings of their words. Queries are
+whole texts, so much of the work lies in words that many documents share:
+these form a table of words by documents, and one matrix product adds them up
+for many queries at once. Postings add the other words. The product is rounded,
+so it only tells which documents may be among the best; their scores are then
+computed in full precision.
 
 Scores use the document frequencies and average length of the whole corpus,
 so the best of all shards' best are exactly the best of the corpus.
@@ -13,10 +14,11 @@ so the best of all shards' best are exactly the best of the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,8 +26,11 @@ from roadpulse.llm.common import map_batches, quoted, saved, slices
 from roadpulse.llm.words import PUNCTUATION, hashed_words
 
 K1, B = 1.2, 0.75
-SHARD_BYTES = 32_000_000  # text per shard; one longer text is a shard of its own
-BLOCK = 64
+SHARD_BYTES = 12_000_000  # text per shard; one longer text is a shard of its own
+COMMON_SHARE, COMMON_TERMS = 0.08, 512  # words in more than this share of a shard's documents; at most so many
+QUERIES_AT_ONCE = 64
+GROUP = 64  # documents of which only the best one counts in the first look at the scores
+ROUGHNESS = 1e-4  # share of a score far above the rounding errors of the matrix product
 # Queries are sent to the shards in blocks of about so many terms (12 bytes each), one block after another,
 # so that the driver's memory doesn't grow with their number.
 QUERY_TERMS = 1_000_000
@@ -50,12 +55,9 @@ def build_shards(docs: DataFrame) -> DataFrame:
     def index(ids: list[pa.Array], hashed: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         ids, words, lengths = pa.concat_arrays(ids), *map(np.concatenate, zip(*hashed))
         terms, doc, counts = postings(words, lengths)
-        by_length = np.argsort(lengths, kind="stable")
-        place = np.empty_like(by_length)
-        place[by_length] = np.arange(len(place))
         terms, starts = np.unique(terms, return_index=True)
-        arrays = (ids.to_numpy()[by_length], lengths[by_length].astype(np.int32), terms, starts.astype(np.int32),
-                  place[doc].astype(np.int32), counts.astype(np.int32))
+        arrays = (ids.to_numpy(), lengths.astype(np.int32), terms, starts.astype(np.int32), doc.astype(np.int32),
+                  counts.astype(np.int32))
         return pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays], names=SHARD)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,57 +76,78 @@ def build_shards(docs: DataFrame) -> DataFrame:
 
 
 class Shard:
-    """An inverted index with block maxima, ready for queries."""
+    """An inverted index whose postings hold what each word adds to a document's score.
 
-    def __init__(self, row: dict[str, bytes], average: float):
+    ``terms`` are all words asked for, in ascending order, with their ``weights``.
+    """
+
+    def __init__(self, row: dict[str, pa.Buffer], average: float, terms: np.ndarray, weights: np.ndarray):
         kinds = (np.int64, np.int32, np.uint64, np.int32, np.int32, np.int32)
-        self.ids, lengths, self.terms, starts, docs, counts = (np.frombuffer(row[c], k) for c, k in zip(SHARD, kinds))
-        self.starts = np.append(starts, len(docs)).astype(np.int64)
-        term = np.repeat(np.arange(len(self.terms)), np.diff(self.starts))
-        order = np.argsort(term * len(self.ids) + docs, kind="stable")
-        self.docs = docs[order]
-        counts = counts[order].astype(np.float64)
-        self.gains = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.docs] / average))
-        self.n_blocks = -(-len(self.ids) // BLOCK)
-        key = term * self.n_blocks + self.docs // BLOCK
-        self.entries = np.flatnonzero(np.diff(key, prepend=-1))  # first posting of each (term, block)
-        self.entry_block = self.docs[self.entries] // BLOCK
-        self.entry_max = np.maximum.reduceat(self.gains, self.entries) if len(key) else np.zeros(0)
-        self.entry_starts = np.searchsorted(self.entries, self.starts)
-        self.entries = np.append(self.entries, len(docs))
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents but ``skip``; ties by id."""
-        at = np.searchsorted(self.terms, terms)
-        at[at == len(self.terms)] = 0
-        there = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        at, weights = at[there], weights[there]
-        first, n = self.entry_starts[at], self.entry_starts[at + 1] - self.entry_starts[at]
-        entries, of = ranges(first, n)
-        weight = weights[of]
-        bounds = np.bincount(self.entry_block[entries], self.entry_max[entries] * weight, self.n_blocks)
-        order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
-        ids, scores, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 2
-        while done < len(order) and (len(scores) < k or bounds[order[done]] >= scores[-1] - 1e-9):
-            opened = np.zeros(self.n_blocks, bool)
-            opened[order[done:done + step]] = True
-            own = opened[self.entry_block[entries]]
-            start = self.entries[entries[own]]
-            found, of_entry = ranges(start, self.entries[entries[own] + 1] - start)
-            total = np.bincount(self.docs[found], self.gains[found] * weight[own][of_entry], len(self.ids))
-            hit = np.flatnonzero(total)
-            hit = hit[self.ids[hit] != skip]
-            ids, scores = np.append(ids, self.ids[hit]), np.append(scores, total[hit])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores, done, step = ids[best], scores[best], done + step, 2 * step
-        return ids, scores
-
-
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions of the given ranges, and the range of each."""
-    of = np.repeat(np.arange(len(sizes)), sizes)
-    return np.arange(len(of)) + (starts - np.cumsum(sizes) + sizes)[of], of
+        self.ids, lengths, own, starts, docs, counts = (np.frombuffer(row[c], k) for c, k in zip(SHARD, kinds))
+        starts = np.append(starts, len(docs)).astype(np.int64)
+        at = np.searchsorted(own, terms)
+        at[at == len(own)] = 0
+        there = own[at] == terms if len(own) else np.zeros(len(terms), bool)
+        self.starts, self.ends = np.zeros((2, len(terms)), np.int64)
+        self.starts[there], self.ends[there] = starts[at[there]], starts[at[there] + 1]
+        weight = np.zeros(len(own))
+        weight[at[there]] = weights[there]
+        # Document and gain side by side, so that one look-up fetches both.
+        self.postings = np.empty((len(docs), 2))
+        self.postings.view(np.int64)[:, 0] = docs
+        gains = (K1 * (1 - B + B * lengths / average))[docs]
+        gains += counts
+        np.divide(counts, gains, out=gains)
+        np.multiply(gains, np.repeat(weight * (K1 + 1), np.diff(starts)), out=self.postings[:, 1])
+        size = self.ends - self.starts
+        common = np.argsort(-size, kind="stable")[:COMMON_TERMS]
+        common = common[size[common] > len(self.ids) * COMMON_SHARE]
+        self.column = np.full(len(terms), -1)  # of the table of common words
+        self.column[common] = np.arange(len(common))
+        self.table = np.zeros((len(self.ids), len(common)))
+        for i, t in enumerate(common):
+            found = slice(self.starts[t], self.ends[t])
+            self.table[docs[found], i] = self.postings[found, 1]
+
+    def search(self, queries: list[tuple[int, np.ndarray]], k: int,
+               before: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and scores of the k best documents for each query (its own id, which it doesn't find, and its
+        words as positions in ``terms``), among this shard's and those found ``before``; ties by id."""
+        rough, n = self.table.T.astype(np.float32, order="C"), len(self.ids)
+        held, groups_at = set(self.ids.tolist()), np.arange(0, n, GROUP)
+        for first in range(0, len(queries), QUERIES_AT_ONCE):
+            some, known = (x[first:first + QUERIES_AT_ONCE] for x in (queries, before))
+            asked = np.zeros((len(some), len(rough)), np.float32)
+            for i, (_, words) in enumerate(some):
+                columns = self.column[words]
+                asked[i, columns[columns >= 0]] = 1
+            for (own, words), (ids, scores), total in zip(some, known, asked @ rough):
+                rare = words[(self.column[words] < 0) & (self.ends[words] > self.starts[words])]
+                starts, sizes = self.starts[rare], self.ends[rare] - self.starts[rare]
+                at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+                at += np.arange(len(at))
+                found = self.postings.take(at, axis=0)
+                docs, gains = found.view(np.int64)[:, 0], found[:, 1]
+                total = total + np.bincount(docs, gains, n)
+                if own in held:
+                    total[self.ids == own] = 0
+                # The k-th best of the groups' best documents is no better than the k-th best document.
+                groups = np.maximum.reduceat(total, groups_at)
+                least = np.partition(groups, -k)[-k] if len(groups) >= k else 0.0
+                least = max(least, scores[-1]) if len(scores) == k else least
+                near = np.flatnonzero(total >= least * (1 - ROUGHNESS) if least > 0 else total)
+                # Gains are added in order of word, so that equal texts get equal scores in every shard.
+                is_near = np.zeros(n, bool)
+                is_near[near] = True
+                kept, often = np.flatnonzero(is_near[docs]), words[self.column[words] >= 0]
+                word = np.append(rare[np.searchsorted(np.cumsum(sizes), kept, side="right")], np.tile(often, len(near)))
+                order = np.argsort(word, kind="stable")
+                doc = np.append(docs[kept], np.repeat(near, len(often)))[order]
+                gain = np.append(gains[kept], self.table[np.ix_(near, self.column[often])])[order]
+                scores = np.append(scores, np.bincount(doc, gain, n)[near])
+                ids = np.append(ids, self.ids[near])
+                best = np.lexsort((ids, -scores))[:k]
+                yield ids[best], scores[best]
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -165,11 +188,13 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id: str = "doc_
     asked = saved(asked, "search-queries")
     blocks = max(1, -(-asked.count() // QUERY_TERMS))
     average = max(1.0, (lengths or 0) / max(1, totals))
-    found = None
+    # A task keeps the best of all its shards, so the rows found grow with the queries only.
+    dealt, found = shards.coalesce(docs.sparkSession.sparkContext.defaultParallelism), None
     for block in range(blocks):
         own = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
-        part = saved(map_batches(shards, searcher(own, average, k), "query_id long, doc_id long, score double"),
-                     "search-found")
+        with one_row_a_batch(docs.sparkSession):
+            part = saved(map_batches(dealt, searcher(own, average, k), "query_id long, doc_id long, score double"),
+                         "search-found")
         found = part if found is None else found.union(part)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
@@ -181,21 +206,35 @@ def shard_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.int64())], names=["words"])
 
 
+@contextmanager
+def one_row_a_batch(spark: SparkSession) -> Iterator[None]:
+    """Has Spark send rows to Python one by one: each is a whole shard."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def searcher(asked: pa.Table, average: float, k: int):
-    """Answers a block of queries on every shard of a task."""
+    """Answers a block of queries from all shards of a task together."""
     ids, terms, weights = (asked.column(c).to_numpy() for c in ("id", "term", "weight"))
-    order = np.lexsort((terms, ids))
+    terms, first, words = np.unique(terms.view(np.uint64), return_index=True, return_inverse=True)
+    order, weights = np.lexsort((words, ids)), weights[first]
     ids, starts = np.unique(ids[order], return_index=True)
-    terms, weights = terms[order].view(np.uint64), weights[order]
-    ends = np.append(starts[1:], len(terms))
+    queries = list(zip(ids.tolist(), np.split(words[order], starts[1:])))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
         for batch in batches:
-            for row in batch.to_pylist():
-                shard = Shard(row, average)
-                found = [shard.search(terms[a:b], weights[a:b], k, i) for i, a, b in zip(ids, starts, ends)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids, [len(d) for d, _ in found])),
-                     pa.array(np.concatenate([d for d, _ in found] or [np.zeros(0, np.int64)])),
-                     pa.array(np.concatenate([s for _, s in found] or [np.zeros(0)]))], names=["query_id", "doc_id", "score"])
+            for i in range(batch.num_rows):
+                shard = Shard({c: batch.column(c)[i].as_buffer() for c in SHARD}, average, terms, weights)
+                best = list(shard.search(queries, k, best))
+                del shard
+        if any(len(d) for d, _ in best):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(ids, [len(d) for d, _ in best])), pa.array(np.concatenate([d for d, _ in best])),
+                 pa.array(np.concatenate([s for _, s in best]))], names=["query_id", "doc_id", "score"])
     return run

@@ -274,3 +274,37 @@ def test_pipeline_stages_take_effect(spark, data_root):
     once = corpus_pipeline.drop_near_duplicates(spark, docs, "").where("doc_id IS NOT NULL")
     assert once.count() == once.select("doc_id").distinct().count() < docs.count()
     assert "token_ids" in corpus_pipeline.run(spark, f"{data_root}/odd").columns
+
+
+def test_search_ranks_common_and_rare_words_exactly():
+    """Texts made up for the test: words from very common to rare, and a group of copies that tie."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{int(i)}" for i in rng.zipf(1.3, 60) % 5_000) for _ in range(700)] + ["w1 w2 w77 copy"] * 150
+    hashed, lengths = search.hashed_words(pa.array(texts), search.PUNCTUATION)
+    terms, doc, counts = search.postings(hashed, lengths)
+    own, starts, df = np.unique(terms, return_index=True, return_counts=True)
+    row = dict(zip(search.SHARD, (pa.py_buffer(a.tobytes()) for a in (
+        np.arange(len(texts)), lengths.astype(np.int32), own, starts.astype(np.int32), doc.astype(np.int32), counts.astype(np.int32)))))
+    weights = np.log1p((len(texts) - df + 0.5) / (df + 0.5))
+    full = np.zeros((len(texts), len(own)))
+    full[doc, np.searchsorted(own, terms)] = counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths[doc] / lengths.mean()))
+    shard = search.Shard(row, lengths.mean(), own, weights)
+    assert 0 < shard.table.shape[1] < len(own)
+    asked = [(i, np.searchsorted(own, terms[doc == i])) for i in range(0, len(texts), 7)]
+    nothing = [(np.zeros(0, np.int64), np.zeros(0))] * len(asked)
+    for (i, words), (ids, scores) in zip(asked, shard.search(asked, 10, nothing), strict=True):
+        plain = (full[:, words] * weights[words]).sum(axis=1).round(9)
+        plain[i] = 0
+        best = np.lexsort((np.arange(len(texts)), -plain))[:10]
+        assert np.allclose(scores, plain[best]) and (i < 700 or list(ids) == list(best) and len(set(scores)) == 1)
+
+
+def test_search_orders_copies_by_id_across_shards(spark, monkeypatch):
+    """Texts made up for the test: each comes five times, with other texts beside it in every shard."""
+    monkeypatch.setattr(search, "SHARD_BYTES", 20_000)
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{int(i)}" for i in rng.zipf(1.2, 80) % 2_000) for _ in range(60)]
+    rows = [(i, texts[i % 60] if i % 4 else " ".join(rng.permutation(texts[i % 60].split()))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    found = search.search(docs, docs.where("doc_id < 60"), k=4).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.doc_id) for r in found] == [(q, q + 60 * c) for q in range(60) for c in range(1, 5)]
